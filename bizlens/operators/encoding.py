@@ -7,7 +7,6 @@ columns; that list is bounded by ``max_levels`` and collected once.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -59,6 +58,14 @@ def wide_indicators(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> list:
     ]
 
 
-def safe_name(name: str) -> str:
-    """A column name without characters that storage formats reject."""
-    return re.sub(r"[ ,;{}()\n\t=.]", "_", name)
+def storable_names(names: list[str]) -> list[str]:
+    """Names kept exact, except that a name equal to an earlier one when case is
+    ignored (``Alcohol_None`` after ``Alcohol_none``) gets a ``__2``, ``__3``...
+    suffix, since columnar writers compare names case-insensitively."""
+    seen: dict[str, int] = {}
+    out = []
+    for n in names:
+        key = n.lower()
+        seen[key] = seen.get(key, 0) + 1
+        out.append(n if seen[key] == 1 else f"{n}__{seen[key]}")
+    return out
