@@ -30,11 +30,12 @@ def stream_table(
 ) -> DataFrame:
     """Read input ``name`` as a stream of Parquet files at ``path``.
 
-    ``path`` is a folder that files keep arriving in, or a single file.  The
+    ``path`` is a folder that files keep arriving in (subfolders included), or
+    a single file.  The
     declared schema is required (no inference); entirely empty rows are dropped
     as in the batch jobs.
     """
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return drop_empty_rows(reader.parquet(exact_glob(path)))
@@ -45,9 +46,12 @@ def exact_glob(path: str) -> str:
 
     The file source treats a plain path as the partition base folder, which
     must be a folder; a glob lifts that requirement, so a single file works as
-    well as a folder of arriving files.
+    well as a folder of arriving files.  Paths that already hold glob
+    characters are used as given.
     """
     path = path.rstrip("/")
+    if any(ch in path for ch in "*?[{"):
+        return path
     return f"{path[:-1]}[{path[-1]}]"
 
 
