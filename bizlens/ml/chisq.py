@@ -74,41 +74,50 @@ def chi_square_p_value(statistic: float, dof: int) -> float:
 def chi_square_statistics(rows: DataFrame, features: str = "features", label: str = "label") -> DataFrame:
     """Per 0-based slot position: Pearson statistic and degrees of freedom.
 
-    ``features`` is an array of doubles of equal length on every row.  Each
-    distinct slot value is a category; each distinct label value a class.
+    One aggregation counts every (slot, value) pair per class, combined inside
+    each task before the shuffle; per-slot class totals (one row per slot) are
+    collected and the statistic is summed per slot from the counted pairs.
     """
-    cells = (
-        rows.select(F.posexplode(features).alias("position", "value"), F.col(label).alias("y"))
-        .groupBy("position", "value", "y")
-        .agg(F.count(F.lit(1)).alias("o"))
-    )
-    classes = cells.groupBy("position", "y").agg(F.sum("o").alias("c"))
-    values = cells.groupBy("position", "value").agg(F.sum("o").alias("r"))
-    totals = values.groupBy("position").agg(F.sum("r").alias("n"), F.count(F.lit(1)).alias("n_values"))
-    n_classes = classes.groupBy("position").agg(F.count(F.lit(1)).alias("n_classes"))
-    # Every (value, class) cell, observed or not: expected count r * c / n.
-    grid = (
-        values.join(classes, "position")
-        .join(totals, "position")
-        .join(cells, ["position", "value", "y"], "left")
-        .withColumn("e", F.col("r") * F.col("c") / F.col("n"))
-        .withColumn("o", F.coalesce(F.col("o"), F.lit(0)))
-    )
-    per_slot = grid.groupBy("position").agg(
-        F.sum(
-            F.when(F.col("e") > 0, (F.col("o") - F.col("e")) ** 2 / F.col("e")).otherwise(0.0)
-        ).alias("statistic")
-    )
-    scored = (
-        per_slot.join(totals, "position")
-        .join(n_classes, "position")
-        .withColumn("dof", ((F.col("n_values") - 1) * (F.col("n_classes") - 1)).cast("int"))
-    )
-    return scored.select(
-        F.col("position").cast("int").alias("position"),
-        F.when(F.col("dof") > 0, F.col("statistic")).otherwise(0.0).alias("statistic"),
-        "dof",
+    spark = rows.sparkSession
+    classes = [r[0] for r in rows.select(F.col(label)).where(F.col(label).isNotNull()).distinct().collect()]
+    classes.sort()
+    pairs = rows.where(F.col(label).isNotNull()).select(
+        F.posexplode(features).alias("position", "value"), F.col(label).alias("y")
     )
+    cells = pairs.groupBy("position", "value").agg(
+        *[F.count_if(F.col("y") == F.lit(c)).alias(f"o{i}") for i, c in enumerate(classes)]
+    ).persist()
+    totals = cells.groupBy("position").agg(
+        F.count(F.lit(1)).alias("n_values"),
+        *[F.sum(f"o{i}").alias(f"c{i}") for i in range(len(classes))],
+    ).collect()
+    per_slot = {r["position"]: r for r in totals}
+    if not per_slot:
+        cells.unpersist()
+        return spark.createDataFrame([], "position int, statistic double, dof int")
+
+    def slot_map(field: str):
+        return F.create_map(*[x for p, r in per_slot.items() for x in (F.lit(p), F.lit(r[field]))])
+
+    class_totals = [F.element_at(slot_map(f"c{i}"), F.col("position")) for i in range(len(classes))]
+    n = sum(class_totals[1:], class_totals[0])
+    r = sum([F.col(f"o{i}") for i in range(1, len(classes))], F.col("o0"))
+    terms = []
+    for i, c_total in enumerate(class_totals):
+        e = r * c_total / n
+        terms.append(F.when(e > 0, (F.col(f"o{i}") - e) ** 2 / e).otherwise(0.0))
+    contribution = sum(terms[1:], terms[0])
+    stats = {
+        row["position"]: float(row["statistic"] or 0.0)
+        for row in cells.groupBy("position").agg(F.sum(contribution).alias("statistic")).collect()
+    }
+    cells.unpersist()
+    n_classes = {p: sum(1 for i in range(len(classes)) if (r[f"c{i}"] or 0) > 0) for p, r in per_slot.items()}
+    out = []
+    for p, r in per_slot.items():
+        dof = (int(r["n_values"]) - 1) * (n_classes[p] - 1)
+        out.append((int(p), stats[p] if dof > 0 else 0.0, int(dof)))
+    return spark.createDataFrame(out, "position int, statistic double, dof int")
 
 
 def chi_square_scores(rows: DataFrame, features: str = "features", label: str = "label") -> list[dict]:

@@ -60,26 +60,52 @@ def curve_areas(df: DataFrame, score: str, label: str = "label") -> dict:
     the PR curve starts at (0, first precision).  No negatives gives 1 for both,
     no positives 0.
     """
+    one = df.withColumn("_g", F.lit(0))
+    return curve_areas_by(one, "_g", score, label).get(0, {"n": 0, "n_pos": 0, "area_roc": 0.0, "area_pr": 0.0})
+
+
+def curve_areas_by(df: DataFrame, group: str, score: str, label: str = "label") -> dict:
+    """``curve_areas`` for every value of ``group`` in one ordered pass.
+
+    Points are ordered by group, then score descending, and accumulated with
+    range-parallel running sums; a group's counts start where the previous
+    group's end.  The number of groups must be small (their totals are
+    collected); the rows and points per group are not limited.
+    """
     points = (
         df.where(F.col(score).isNotNull())
-        .groupBy(F.col(score).alias("s"))
+        .groupBy(F.col(group).alias("g"), F.col(score).alias("s"))
         .agg(
             F.count_if(F.col(label) == 1).alias("pos"),
             F.count_if(F.col(label) != 1).alias("neg"),
         )
     )
-    cum = running_totals(points, [("s", False)], ["pos", "neg"])
-    totals = points.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N")).first()
-    P, N = int(totals["P"] or 0), int(totals["N"] or 0)
-    if P == 0 or N == 0:
-        area = 1.0 if P > 0 else 0.0
-        return {"n": P + N, "n_pos": P, "area_roc": area, "area_pr": area}
-    tp, fp = F.col("pos_cum"), F.col("neg_cum")
+    per_group = {
+        r["g"]: (int(r["P"]), int(r["N"]))
+        for r in points.groupBy("g").agg(F.sum("pos").alias("P"), F.sum("neg").alias("N")).collect()
+    }
+    cum, _ = running_totals(points, [("g", True), ("s", False)], ["pos", "neg"])
+    before, acc = {}, (0, 0)
+    for g in sorted(per_group):
+        before[g] = acc
+        acc = (acc[0] + per_group[g][0], acc[1] + per_group[g][1])
+    start_pos = F.element_at(F.create_map(*[x for g, v in before.items() for x in (F.lit(g), F.lit(v[0]))]), F.col("g"))
+    start_neg = F.element_at(F.create_map(*[x for g, v in before.items() for x in (F.lit(g), F.lit(v[1]))]), F.col("g"))
+    tp, fp = F.col("pos_cum") - start_pos, F.col("neg_cum") - start_neg
     tp0, fp0 = tp - F.col("pos"), fp - F.col("neg")
     precision = tp / (tp + fp)
     precision0 = F.when((tp0 + fp0) > 0, tp0 / (tp0 + fp0)).otherwise(precision)
-    row = cum.agg(
-        F.sum((F.col("neg") / F.lit(N)) * ((tp + tp0) / F.lit(2.0 * P))).alias("roc"),
-        F.sum((F.col("pos") / F.lit(P)) * ((precision + precision0) / 2.0)).alias("pr"),
-    ).first()
-    return {"n": P + N, "n_pos": P, "area_roc": float(row["roc"]), "area_pr": float(row["pr"])}
+    sums = cum.groupBy("g").agg(
+        F.sum(F.col("neg") * (tp + tp0)).alias("roc"),
+        F.sum(F.col("pos") * (precision + precision0)).alias("pr"),
+    ).collect()
+    out = {}
+    for r in sums:
+        P, N = per_group[r["g"]]
+        if P == 0 or N == 0:
+            area_roc = area_pr = 1.0 if P > 0 else 0.0
+        else:
+            area_roc = float(r["roc"]) / (2.0 * P * N)
+            area_pr = float(r["pr"]) / (2.0 * P)
+        out[r["g"]] = {"n": P + N, "n_pos": P, "area_roc": area_roc, "area_pr": area_pr}
+    return out

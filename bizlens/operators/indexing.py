@@ -45,8 +45,12 @@ def _sort_columns(order: Order) -> list[Column]:
     ]
 
 
-def _range_of(df: DataFrame, order: Order, max_ranges: int | None) -> tuple[DataFrame, int]:
-    """Attach ``_range``: the index of the order range holding each row."""
+def _range_of(df: DataFrame, order: Order, max_ranges: int | None) -> tuple[DataFrame, int, int | None]:
+    """Attach ``_range``: the index of the order range holding each row.
+
+    Also returns the number of ranges and, when the bounded sample turned out to
+    hold the whole input, its row count (otherwise None).
+    """
     spark = df.sparkSession
     key = _order_key(df, order)
     keyed = df.withColumn("_okey", key)
@@ -61,8 +65,9 @@ def _range_of(df: DataFrame, order: Order, max_ranges: int | None) -> tuple[Data
     if max_ranges is None:
         max_ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     n_ranges = max(1, min(max_ranges, len(sample) // _MIN_SAMPLE_PER_RANGE))
-    if len(sample) < _SAMPLE_ROWS:
-        n_ranges = 1  # the whole input fit in the sample: one range is enough
+    whole = len(sample) if len(sample) < _SAMPLE_ROWS else None
+    if whole is not None:
+        n_ranges = 1  # the whole input fit in the sample: one bounded range
     bounds = []
     for j in range(1, n_ranges):
         b = sample[j * len(sample) // n_ranges][0]
@@ -70,7 +75,7 @@ def _range_of(df: DataFrame, order: Order, max_ranges: int | None) -> tuple[Data
             bounds.append(b)
     key_type = keyed.schema["_okey"].dataType
     if not bounds:
-        return keyed.withColumn("_range", F.lit(0)).drop("_okey"), 1
+        return keyed.withColumn("_range", F.lit(0)).drop("_okey"), 1, whole
     lit_bounds = [
         F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(b, key_type.fields)])
         for b in bounds
@@ -78,7 +83,7 @@ def _range_of(df: DataFrame, order: Order, max_ranges: int | None) -> tuple[Data
     range_idx = reduce(
         lambda a, b: a + b, [(F.col("_okey") >= lb).cast("int") for lb in lit_bounds]
     )
-    return keyed.withColumn("_range", range_idx).drop("_okey"), len(bounds) + 1
+    return keyed.withColumn("_range", range_idx).drop("_okey"), len(bounds) + 1, whole
 
 
 def _offsets(per_range: dict[int, list], n_ranges: int, width: int) -> list[list]:
@@ -98,9 +103,12 @@ def ordinal_index(
 
     The order should be total (ties are numbered arbitrarily).
     """
-    ranged, n_ranges = _range_of(df, order, max_ranges)
-    counts = {r["_range"]: [r["n"]] for r in ranged.groupBy("_range").agg(F.count("*").alias("n")).collect()}
-    starts = [o[0] for o in _offsets(counts, n_ranges, 1)]
+    ranged, n_ranges, whole = _range_of(df, order, max_ranges)
+    if whole is not None:
+        starts = [0]
+    else:
+        counts = {r["_range"]: [r["n"]] for r in ranged.groupBy("_range").agg(F.count("*").alias("n")).collect()}
+        starts = [o[0] for o in _offsets(counts, n_ranges, 1)]
     start = F.element_at(F.array(*[F.lit(s).cast("long") for s in starts]), F.col("_range") + 1)
     w = Window.partitionBy("_range").orderBy(*_sort_columns(order))
     return ranged.withColumn(name, (F.row_number().over(w) + start).cast("long")).drop("_range")
@@ -113,12 +121,13 @@ def running_totals(
     """Add inclusive running sums of ``columns`` in the given total order.
 
     Each summed column gets ``<column><suffix>``.  Columns must be integral so
-    the running sums are exact.
+    the running sums are exact.  Returns the frame and the column totals.
     """
-    ranged, n_ranges = _range_of(df, order, max_ranges)
+    ranged, n_ranges, _ = _range_of(df, order, max_ranges)
     sums = ranged.groupBy("_range").agg(*[F.sum(F.col(c)).alias(c) for c in columns]).collect()
     per_range = {r["_range"]: [r[c] for c in columns] for r in sums}
     offsets = _offsets(per_range, n_ranges, len(columns))
+    totals = [sum((v[i] or 0) for v in per_range.values()) for i in range(len(columns))]
     w = (
         Window.partitionBy("_range")
         .orderBy(*_sort_columns(order))
@@ -130,4 +139,4 @@ def running_totals(
             F.array(*[F.lit(o[i]).cast("long") for o in offsets]), F.col("_range") + 1
         )
         out = out.withColumn(f"{c}{suffix}", F.sum(F.col(c)).over(w) + start)
-    return out.drop("_range")
+    return out.drop("_range"), dict(zip(columns, totals))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlens.functions.dates import leading_year, parse_event_time, parse_leading_date
-from bizlens.plans.features import ROLLUP_COLUMNS, feature_table
+from bizlens.plans.features import ROLLUP_COLUMNS, feature_table_snapshot
 from bizlens.sources.tables import load_inputs
 
 
@@ -163,5 +163,4 @@ def approx_star_quantiles_by_state_job(spark: SparkSession, base_dir: str) -> Da
 
 def feature_deciles_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate decile boundaries of each rollup feature of the feature table."""
-    i = load_inputs(spark, base_dir, names=("business", "covid", "reviews", "tip", "checkin"))
-    return feature_deciles(feature_table(i))
+    return feature_deciles(feature_table_snapshot(spark, base_dir))

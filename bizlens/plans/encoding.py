@@ -33,6 +33,11 @@ def _cohort(spark: SparkSession, base_dir: str) -> DataFrame:
     return business_cohort(load_inputs(spark, base_dir, names=("business",)).business)
 
 
+def business_cohort_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cohort businesses with category count and the fifteen encoded columns."""
+    return _cohort(spark, base_dir)
+
+
 def entity_one_hot_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per cohort business and encoded column, naming the level set."""
     return entity_one_hot(_cohort(spark, base_dir))

@@ -9,6 +9,7 @@ reuse that partitioning instead of shuffling again.
 from __future__ import annotations
 
 import datetime as _dt
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -123,12 +124,42 @@ def join_coverage(inputs: Inputs) -> DataFrame:
     )
 
 
+_SNAPSHOTS: dict[tuple[str, str], DataFrame] = {}
+_SNAPSHOT_LOCK = threading.Lock()
+
+
+def feature_table_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The feature table of ``base_dir``, materialized once per Spark application.
+
+    The table is written as a reliable checkpoint below ``spark.checkpoint.dir``
+    and every later job of the application (labels, splits, metrics, models,
+    deciles) reads it instead of re-aggregating the event tables.  The write
+    also cuts lineage: a lost executor re-reads the checkpoint.  Call
+    ``forget_snapshots`` after the inputs change.
+    """
+    from bizlens.session import checkpoint_root
+
+    checkpoint_root(spark)
+    key = (spark.sparkContext.applicationId, base_dir)
+    with _SNAPSHOT_LOCK:
+        if key not in _SNAPSHOTS:
+            inputs = load_inputs(spark, base_dir, names=("business", "covid", "reviews", "tip", "checkin"))
+            _SNAPSHOTS[key] = feature_table(inputs).checkpoint(eager=True)
+        return _SNAPSHOTS[key]
+
+
+def forget_snapshots() -> None:
+    """Drop materialized feature tables so the next job rebuilds them."""
+    with _SNAPSHOT_LOCK:
+        _SNAPSHOTS.clear()
+
+
 # Jobs over a folder of raw inputs.
 
 
 def feature_table_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """One feature row per labelled business present in every rollup."""
-    return feature_table(load_inputs(spark, base_dir, names=("business", "covid", "reviews", "tip", "checkin")))
+    return feature_table_snapshot(spark, base_dir)
 
 
 def feature_table_left_job(spark: SparkSession, base_dir: str) -> DataFrame:

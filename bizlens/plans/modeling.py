@@ -26,7 +26,7 @@ from bizlens.ml.prepare import NUM_FOLDS, assemble, fold_of, in_train, reduce_ve
 from bizlens.operators.encoding import collect_levels, indicator_name
 from bizlens.plans.cohort import ENCODED_COLUMNS, business_cohort
 from bizlens.plans.encoding import attribute_levels
-from bizlens.plans.features import FEATURE_COLUMNS, feature_table
+from bizlens.plans.features import FEATURE_COLUMNS, feature_table_snapshot
 from bizlens.session import run_folder
 from bizlens.sources.tables import load_inputs
 
@@ -69,10 +69,9 @@ _CACHE_LOCK = threading.Lock()
 
 def feature_rows(spark: SparkSession, base_dir: str) -> tuple[DataFrame, list[tuple[str, str]]]:
     """Feature table rows with the cohort's encoded columns, and the indicator list."""
-    inputs = load_inputs(spark, base_dir, names=("business", "covid", "reviews", "tip", "checkin"))
-    cohort = business_cohort(inputs.business)
+    cohort = business_cohort(load_inputs(spark, base_dir, names=("business",)).business)
     pairs = collect_levels(attribute_levels(cohort), ENCODED_COLUMNS)
-    rows = feature_table(inputs).join(
+    rows = feature_table_snapshot(spark, base_dir).join(
         cohort.select("business_id", *[F.col(f"`{c}`") for c in ENCODED_COLUMNS]), "business_id"
     )
     return rows, pairs
@@ -136,13 +135,13 @@ def assemble_features_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def train_test_split_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Training/test assignment of every feature row, a hash of its business id."""
-    rows = feature_table(load_inputs(spark, base_dir, names=("business", "covid", "reviews", "tip", "checkin")))
+    rows = feature_table_snapshot(spark, base_dir)
     return rows.select("business_id", in_train(F.col("business_id")).alias("in_train"))
 
 
 def fold_assignment_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cross-validation fold of every training row, independent of the split."""
-    rows = feature_table(load_inputs(spark, base_dir, names=("business", "covid", "reviews", "tip", "checkin")))
+    rows = feature_table_snapshot(spark, base_dir)
     return rows.where(in_train(F.col("business_id"))).select(
         "business_id", fold_of(F.col("business_id")).alias("fold")
     )
@@ -150,7 +149,7 @@ def fold_assignment_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def label_balance_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Feature rows per label value."""
-    rows = feature_table(load_inputs(spark, base_dir, names=("business", "covid", "reviews", "tip", "checkin")))
+    rows = feature_table_snapshot(spark, base_dir)
     return rows.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -218,8 +217,8 @@ def compare_models_job(spark: SparkSession, base_dir: str) -> DataFrame:
         scored = predictions(data, name).persist()
         hard = metrics.hard_areas(**metrics.confusion(scored))
         soft = metrics.curve_areas(scored, "probability")
-        out.append((name, hard["n"], hard["test_error"], hard["area_pr"], hard["area_roc"], soft["area_roc"]))
         scored.unpersist()
+        out.append((name, hard["n"], hard["test_error"], hard["area_pr"], hard["area_roc"], soft["area_roc"]))
     return spark.createDataFrame(
         out,
         "model string, n_test bigint, test_error double, area_pr_hard double, "
@@ -293,11 +292,14 @@ def boosting_round_curve_job(spark: SparkSession, base_dir: str) -> DataFrame:
         F.avg(-(y * F.log(F.col(f"_p{r}")) + (1 - y) * F.log(1 - F.col(f"_p{r}")))).alias(f"l{r}")
         for r in range(1, len(weights) + 1)
     ]).first()
-    test = probs.where("NOT in_train")
-    out = []
-    for r in range(1, len(weights) + 1):
-        area = metrics.curve_areas(test, f"_p{r}")["area_roc"]
-        out.append((r, float(losses[f"l{r}"]), area))
+    rounds = probs.where("NOT in_train").select(
+        "label",
+        F.inline(F.array(*[
+            F.struct(F.lit(r).alias("round"), F.col(f"_p{r}").alias("p")) for r in range(1, len(weights) + 1)
+        ])),
+    )
+    areas = metrics.curve_areas_by(rounds, "round", "p")
+    out = [(r, float(losses[f"l{r}"]), areas[r]["area_roc"]) for r in range(1, len(weights) + 1)]
     probs.unpersist()
     return spark.createDataFrame(out, "round int, train_log_loss double, test_area_roc double")
 
@@ -357,7 +359,7 @@ def tuned_importances_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def hard_prediction_metrics_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Confusion counts, accuracy and hard curve areas of the rule avg_stars >= 4."""
-    rows = feature_table(load_inputs(spark, base_dir, names=("business", "covid", "reviews", "tip", "checkin")))
+    rows = feature_table_snapshot(spark, base_dir)
     rated = rows.where(F.col("avg_stars").isNotNull()).select(
         (F.col("avg_stars") >= 4.0).cast("int").alias("prediction"), "label"
     )
@@ -372,7 +374,7 @@ def hard_prediction_metrics_job(spark: SparkSession, base_dir: str) -> DataFrame
 
 def binary_curve_areas_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact ROC and PR areas of avg_stars as a score of the label."""
-    rows = feature_table(load_inputs(spark, base_dir, names=("business", "covid", "reviews", "tip", "checkin")))
+    rows = feature_table_snapshot(spark, base_dir)
     r = metrics.curve_areas(rows, "avg_stars")
     return spark.createDataFrame(
         [(r["n"], r["n_pos"], r["area_roc"], r["area_pr"])],

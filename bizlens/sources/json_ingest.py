@@ -45,7 +45,7 @@ def _merge_struct(name: str, struct_type: StructType):
 
 
 def read_export(spark: SparkSession, path: str, name: str) -> tuple[DataFrame, DataFrame]:
-    """Read one export: ``(typed rows, quarantined raw lines)``.
+    """Read one export: ``(typed rows, quarantined raw lines, persisted parse)``.
 
     The parse is persisted once so counting, storing and quarantining reuse it.
     """
@@ -60,7 +60,7 @@ def read_export(spark: SparkSession, path: str, name: str) -> tuple[DataFrame, D
     ]
     good = parsed.where(F.col(CORRUPT).isNull()).select(*cols)
     bad = parsed.where(F.col(CORRUPT).isNotNull()).select(F.col(CORRUPT).alias("line"))
-    return good, bad
+    return good, bad, parsed
 
 
 def ingest_exports(spark: SparkSession, exports: dict[str, str], out_dir: str) -> DataFrame:
@@ -70,9 +70,14 @@ def ingest_exports(spark: SparkSession, exports: dict[str, str], out_dir: str) -
     """
     rows = []
     for name, path in exports.items():
-        good, bad = read_export(spark, path, name)
+        good, bad, parsed = read_export(spark, path, name)
+        counts = parsed.agg(
+            F.count_if(F.col(CORRUPT).isNull()).alias("good"),
+            F.count_if(F.col(CORRUPT).isNotNull()).alias("bad"),
+        ).first()
         good.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{name}")
-        bad.write.mode("overwrite").text(f"{out_dir.rstrip('/')}/_quarantine/{name}")
-        stored = spark.read.parquet(f"{out_dir.rstrip('/')}/{name}").count()
-        rows.append((name, stored, bad.count(), len(SCHEMAS[name].fields)))
+        if counts["bad"]:
+            bad.write.mode("overwrite").text(f"{out_dir.rstrip('/')}/_quarantine/{name}")
+        parsed.unpersist()
+        rows.append((name, int(counts["good"]), int(counts["bad"]), len(SCHEMAS[name].fields)))
     return spark.createDataFrame(rows, "table string, n_rows bigint, n_bad bigint, n_columns int")

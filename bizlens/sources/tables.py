@@ -42,12 +42,26 @@ def check_schema(found: StructType, declared: StructType, name: str) -> None:
             )
 
 
+# Paths whose footer already passed validation in this process.
+_VALIDATED: set[tuple[str, str]] = set()
+
+
+def forget_validated() -> None:
+    """Re-check every footer on next read (after tables were replaced in place)."""
+    _VALIDATED.clear()
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str, validate: bool = True) -> DataFrame:
-    """Scan one raw input with its declared schema."""
+    """Scan one raw input with its declared schema.
+
+    The footer check runs once per path and process; later reads of the same
+    path skip it (see ``forget_validated``).
+    """
     declared = SCHEMAS[name]
     path = table_path(base_dir, name)
-    if validate:
+    if validate and (name, path) not in _VALIDATED:
         check_schema(spark.read.parquet(path).schema, declared, name)
+        _VALIDATED.add((name, path))
     return spark.read.schema(declared).parquet(path)
 
 

@@ -23,7 +23,8 @@ def test_ordinal_index_matches_sorted_order(spark, monkeypatch):
 def test_running_totals_match_cumsum(spark, values):
     rows = [(i, s, c) for i, (s, c) in enumerate(values)]
     df = spark.createDataFrame(rows, "id long, s long, c long").repartition(3)
-    got = indexing.running_totals(df, [("s", False), ("id", True)], ["c"], max_ranges=4)
+    got, totals = indexing.running_totals(df, [("s", False), ("id", True)], ["c"], max_ranges=4)
+    assert totals == {"c": sum(r[2] for r in rows)}
     order = sorted(rows, key=lambda r: (-r[1], r[0]))
     cum, want = 0, {}
     for r in order:
