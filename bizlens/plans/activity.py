@@ -120,8 +120,10 @@ def feature_deciles(features: DataFrame, accuracy: int = 10_000) -> DataFrame:
     qs = [round(0.1 * i, 1) for i in range(1, 10)]
     pairs = [F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in ROLLUP_COLUMNS]
     long = features.select(F.inline(F.array(*pairs)))
+    # A feature without any non-null value has no sketch: its nine rows read null.
+    no_values = F.array(*[F.lit(None).cast("double") for _ in qs])
     per_feature = long.groupBy("feature").agg(
-        F.percentile_approx("value", qs, accuracy).alias("_values")
+        F.coalesce(F.percentile_approx("value", qs, accuracy), no_values).alias("_values")
     )
     return per_feature.select(
         "feature",
