@@ -17,6 +17,21 @@ def _q(name: str) -> Column:
     return F.col(f"`{name}`")
 
 
+def table_shape(df: DataFrame) -> DataFrame:
+    """One row: the row count and the number of top-level columns."""
+    return df.agg(F.count(F.lit(1)).alias("n_rows")).withColumn("n_columns", F.lit(len(df.columns)))
+
+
+def columns_by_type(df: DataFrame, dtype: str | None = None, within: Sequence[str] | None = None) -> list[str]:
+    """Column names, optionally only those of SQL type ``dtype`` (``string``...).
+
+    ``within`` restricts the search to the listed columns, in their order.
+    """
+    types = dict(df.dtypes)
+    names = list(within) if within is not None else df.columns
+    return [n for n in names if dtype is None or types[n] == dtype]
+
+
 def unpivot_columns(df: DataFrame, columns: dict[str, Column], name: str, value: str) -> DataFrame:
     """Turn the given columns into (name, value) rows in one pass (no shuffle)."""
     pairs = [F.struct(F.lit(k).alias(name), v.alias(value)) for k, v in columns.items()]

@@ -9,7 +9,7 @@ and of the feature table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlens.functions.flags import exact_flag, text_as_boolean
@@ -159,6 +159,11 @@ def covid_status_clean(covid: DataFrame) -> DataFrame:
     return encode_status(kept_status_rows(covid))
 
 
+def split_target(status: DataFrame, key: str = "business_id", target: str = "label") -> tuple[DataFrame, DataFrame]:
+    """Separate ``(key, target)`` from the other status flags: ``(labels, flags)``."""
+    return status.select(key, target), status.drop(target)
+
+
 def labelled_cohort(cohort: DataFrame, status: DataFrame) -> DataFrame:
     """Cohort businesses that have a status row, with their label and flags.
 
@@ -166,3 +171,22 @@ def labelled_cohort(cohort: DataFrame, status: DataFrame) -> DataFrame:
     execution broadcasts a side only when its measured size is small.
     """
     return cohort.join(status, "business_id", "inner")
+
+
+def covid_status_clean_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Deduplicated, encoded status; writes the label table and the flag table.
+
+    Both tables are written below the checkpoint root from one persisted
+    status frame, so the snapshot is read and deduplicated once.
+    """
+    from bizlens.session import run_folder
+    from bizlens.sources.tables import load_inputs
+
+    status = covid_status_clean(load_inputs(spark, base_dir, names=("covid",)).covid).persist()
+    labels, flags = split_target(status)
+    folder = run_folder(spark, "covid_status_clean")
+    labels.write.mode("overwrite").parquet(f"{folder}/labels")
+    flags.write.mode("overwrite").parquet(f"{folder}/status_flags")
+    return spark.read.parquet(f"{folder}/labels").join(
+        spark.read.parquet(f"{folder}/status_flags"), "business_id"
+    ).select(status.columns)

@@ -158,8 +158,19 @@ def forget_snapshots() -> None:
 
 
 def feature_table_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One feature row per labelled business present in every rollup."""
-    return feature_table_snapshot(spark, base_dir)
+    """One feature row per labelled business present in every rollup.
+
+    Also writes the table with its indicator block (one 0/1 column per level of
+    each encoded cohort column, after ``num_of_categories``) below the
+    checkpoint root.
+    """
+    from bizlens.plans.refresh import with_indicators
+    from bizlens.session import write_result
+
+    table = feature_table_snapshot(spark, base_dir)
+    business = load_inputs(spark, base_dir, names=("business",)).business
+    write_result(with_indicators(table, business), "feature_table")
+    return table
 
 
 def feature_table_left_job(spark: SparkSession, base_dir: str) -> DataFrame:

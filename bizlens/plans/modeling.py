@@ -27,7 +27,7 @@ from bizlens.operators.encoding import collect_levels, indicator_name
 from bizlens.plans.cohort import ENCODED_COLUMNS, business_cohort
 from bizlens.plans.encoding import attribute_levels
 from bizlens.plans.features import FEATURE_COLUMNS, feature_table_snapshot
-from bizlens.session import run_folder
+from bizlens.session import run_folder, write_result
 from bizlens.sources.tables import load_inputs
 
 TOP_K = 50
@@ -219,11 +219,11 @@ def compare_models_job(spark: SparkSession, base_dir: str) -> DataFrame:
         soft = metrics.curve_areas(scored, "probability")
         scored.unpersist()
         out.append((name, hard["n"], hard["test_error"], hard["area_pr"], hard["area_roc"], soft["area_roc"]))
-    return spark.createDataFrame(
+    return write_result(spark.createDataFrame(
         out,
         "model string, n_test bigint, test_error double, area_pr_hard double, "
         "area_roc_hard double, area_roc_score double",
-    )
+    ), "compare_models")
 
 
 def model_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:

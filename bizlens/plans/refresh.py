@@ -27,20 +27,23 @@ from bizlens.sources.tables import load_inputs, load_sources_report
 OUTPUTS = ("feature_table", "adoption_report", "state_review_totals")
 
 
-def feature_table_with_indicators(inputs, as_of: str = AS_OF) -> DataFrame:
-    """The feature table with one 0/1 column per cohort attribute level, named
+def with_indicators(table: DataFrame, business: DataFrame) -> DataFrame:
+    """``table`` with one 0/1 column per cohort attribute level, named
     ``attribute_level``, after ``num_of_categories`` (see ``storable_names``)."""
-    cohort = business_cohort(inputs.business)
+    cohort = business_cohort(business)
     pairs = collect_levels(attribute_levels(cohort), ENCODED_COLUMNS)
-    rows = feature_table(inputs, as_of).join(
-        cohort.select("business_id", *[F.col(f"`{c}`") for c in ENCODED_COLUMNS]), "business_id"
-    )
+    rows = table.join(cohort.select("business_id", *[F.col(f"`{c}`") for c in ENCODED_COLUMNS]), "business_id")
     names = storable_names([indicator_name(a, lv) for a, lv in pairs])
     indicators = [c.alias(n) for c, n in zip(wide_indicators(rows, pairs), names)]
     head = FEATURE_TABLE_COLUMNS[:-1]
     return rows.select(*[F.col(c) for c in head], *indicators, F.col("label"))
 
 
+def feature_table_with_indicators(inputs, as_of: str = AS_OF) -> DataFrame:
+    """The feature table rebuilt from ``inputs``, with its indicator block."""
+    return with_indicators(feature_table(inputs, as_of), inputs.business)
+
+
 def default_run_id(base_dir: str, as_of: str = AS_OF) -> str:
     """A run id fixed by the as-of date and the input folder, so reruns reuse it."""
     digest = hashlib.sha1(base_dir.encode()).hexdigest()[:10]

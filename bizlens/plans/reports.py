@@ -19,6 +19,7 @@ from bizlens.plans.cohort import (
     covid_status_clean,
     labelled_cohort,
 )
+from bizlens.session import write_result
 from bizlens.sources.tables import load_inputs
 
 ADOPTION_COLUMNS = ["state", "n_new", "n_all", "percentage", "rank"]
@@ -183,8 +184,11 @@ def attribute_adoption_lift(members: DataFrame, one_hot: DataFrame) -> DataFrame
 
 
 def adoption_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Flagship report: per state, cohort businesses that began delivery or takeout."""
-    return adoption_report(labelled_members(spark, base_dir))
+    """Flagship report: per state, cohort businesses that began delivery or takeout.
+
+    The report is written below the checkpoint root; the written table is returned.
+    """
+    return write_result(adoption_report(labelled_members(spark, base_dir)), "adoption_report")
 
 
 def adoption_report_keep_zero_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -193,8 +197,8 @@ def adoption_report_keep_zero_job(spark: SparkSession, base_dir: str) -> DataFra
 
 
 def state_review_totals_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """States ranked by listed review totals of their labelled cohort members."""
-    return state_review_totals(labelled_members_with_reviews(spark, base_dir))
+    """States ranked by listed review totals of their labelled cohort members (written)."""
+    return write_result(state_review_totals(labelled_members_with_reviews(spark, base_dir)), "state_review_totals")
 
 
 def labelled_members_with_reviews(spark: SparkSession, base_dir: str) -> DataFrame:

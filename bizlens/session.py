@@ -69,3 +69,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` below the checkpoint root."""
     return f"{checkpoint_root(spark)}/bizlens/{job}/{uuid.uuid4().hex}"
+
+
+def write_result(df, job: str, name: str = "result"):
+    """Write a job's result below the checkpoint root and return the written table."""
+    spark = df.sparkSession
+    path = f"{run_folder(spark, job)}/{name}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

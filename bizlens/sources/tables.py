@@ -143,3 +143,10 @@ def register_views(inputs: Inputs, prefix: str = "") -> None:
     """Expose the cleaned inputs to Spark SQL as session views."""
     for name in inputs.names:
         inputs.get(name).createOrReplaceTempView(f"{prefix}{name}")
+
+
+def sql_over_views(spark: SparkSession, query: str, **tables: DataFrame) -> DataFrame:
+    """Run Spark SQL over DataFrames registered as session views under the given names."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(query)
