@@ -1,12 +1,14 @@
 """Global ordering operators that never move all rows into one task.
 
 A plain ``row_number().over(Window.orderBy(...))`` sends every row to a single
-partition.  These operators instead cut the order into ranges: a bounded,
-hash-chosen sample of the order key fixes range boundaries, each row's range is a
-pure function of its own values, per-range totals (one small row per range) give
-each range its offset, and numbering or running sums happen within ranges in
-parallel.  The result does not depend on how the input is split into files or
-partitions.
+partition.  These operators instead cut the order into ranges: a count sizes a
+deterministic, hash-chosen sample of the order key (about ``2 * _SAMPLE_ROWS``
+keys, whatever the number of tasks), the sorted sample fixes range boundaries,
+each row's range is a pure function of its own values, per-range totals (one
+small row per range) give each range its offset, and numbering or running sums
+happen within ranges in parallel.  Inputs of at most ``_SAMPLE_ROWS`` rows form
+a single range, a proven bound.  The result does not depend on how the input is
+split into files or partitions.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 # An order is a list of (column name, ascending) pairs; nulls sort last.
 Order = Sequence[tuple[str, bool]]
 
-_SAMPLE_ROWS = 4096
+_SAMPLE_ROWS = 16384
 _MIN_SAMPLE_PER_RANGE = 16
 
 
@@ -48,26 +50,23 @@ def _sort_columns(order: Order) -> list[Column]:
 def _range_of(df: DataFrame, order: Order, max_ranges: int | None) -> tuple[DataFrame, int, int | None]:
     """Attach ``_range``: the index of the order range holding each row.
 
-    Also returns the number of ranges and, when the bounded sample turned out to
-    hold the whole input, its row count (otherwise None).
+    Also returns the number of ranges and, when the input is small enough to be
+    one bounded range, its row count (otherwise None).
     """
     spark = df.sparkSession
-    key = _order_key(df, order)
-    keyed = df.withColumn("_okey", key)
-    # Bounded sample: each task keeps at most _SAMPLE_ROWS keys, chosen by hash.
-    sample = (
-        keyed.select("_okey")
-        .orderBy(F.xxhash64("_okey"))
-        .limit(_SAMPLE_ROWS)
-        .orderBy("_okey")
-        .collect()
-    )
+    keyed = df.withColumn("_okey", _order_key(df, order))
+    n = keyed.count()
+    if n <= _SAMPLE_ROWS:
+        return keyed.withColumn("_range", F.lit(0)).drop("_okey"), 1, n
+    # Deterministic sample of about 2 * _SAMPLE_ROWS keys: keep rows whose key
+    # hash falls below a threshold, so no task ever sends more than its share.
+    fraction = min(1.0, 2.0 * _SAMPLE_ROWS / n)
+    cutoff = min(int(fraction * (2**63 - 1)), 2**63 - 1)
+    unsigned_hash = F.shiftrightunsigned(F.xxhash64("_okey"), 1)
+    sample = keyed.where(unsigned_hash <= F.lit(cutoff)).select("_okey").orderBy("_okey").collect()
     if max_ranges is None:
         max_ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     n_ranges = max(1, min(max_ranges, len(sample) // _MIN_SAMPLE_PER_RANGE))
-    whole = len(sample) if len(sample) < _SAMPLE_ROWS else None
-    if whole is not None:
-        n_ranges = 1  # the whole input fit in the sample: one bounded range
     bounds = []
     for j in range(1, n_ranges):
         b = sample[j * len(sample) // n_ranges][0]
@@ -75,7 +74,7 @@ def _range_of(df: DataFrame, order: Order, max_ranges: int | None) -> tuple[Data
             bounds.append(b)
     key_type = keyed.schema["_okey"].dataType
     if not bounds:
-        return keyed.withColumn("_range", F.lit(0)).drop("_okey"), 1, whole
+        return keyed.withColumn("_range", F.lit(0)).drop("_okey"), 1, None
     lit_bounds = [
         F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(b, key_type.fields)])
         for b in bounds
@@ -83,7 +82,7 @@ def _range_of(df: DataFrame, order: Order, max_ranges: int | None) -> tuple[Data
     range_idx = reduce(
         lambda a, b: a + b, [(F.col("_okey") >= lb).cast("int") for lb in lit_bounds]
     )
-    return keyed.withColumn("_range", range_idx).drop("_okey"), len(bounds) + 1, whole
+    return keyed.withColumn("_range", range_idx).drop("_okey"), len(bounds) + 1, None
 
 
 def _offsets(per_range: dict[int, list], n_ranges: int, width: int) -> list[list]:
