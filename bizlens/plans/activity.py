@@ -138,29 +138,29 @@ def feature_deciles(features: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 def monthly_review_volume_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per business and calendar month: review count and mean rating."""
-    return monthly_review_volume(load_inputs(spark, base_dir, names=("reviews",)).reviews)
+    return monthly_review_volume(load_inputs(spark, base_dir, names=("reviews",)).keyed("reviews"))
 
 
 def business_yearly_activity_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per business and year: reviews, tips and check-ins side by side."""
     i = load_inputs(spark, base_dir, names=("reviews", "tip", "checkin"))
-    return business_yearly_activity(i.reviews, i.tip, i.checkin)
+    return business_yearly_activity(i.keyed("reviews"), i.keyed("tip"), i.keyed("checkin"))
 
 
 def checkin_events_exploded_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per readable check-in time."""
-    return checkin_events(load_inputs(spark, base_dir, names=("checkin",)).checkin)
+    return checkin_events(load_inputs(spark, base_dir, names=("checkin",)).keyed("checkin"))
 
 
 def approx_distinct_reviewers_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per business: review rows and estimated distinct reviewers."""
-    return approx_distinct_reviewers(load_inputs(spark, base_dir, names=("reviews",)).reviews)
+    return approx_distinct_reviewers(load_inputs(spark, base_dir, names=("reviews",)).keyed("reviews"))
 
 
 def approx_star_quantiles_by_state_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per state: review rows and rating quartiles."""
     i = load_inputs(spark, base_dir, names=("business", "reviews"))
-    return star_quantiles_by_state(i.business, i.reviews)
+    return star_quantiles_by_state(i.business, i.keyed("reviews"))
 
 
 def feature_deciles_job(spark: SparkSession, base_dir: str) -> DataFrame:

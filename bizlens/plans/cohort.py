@@ -182,7 +182,7 @@ def covid_status_clean_job(spark: SparkSession, base_dir: str) -> DataFrame:
     from bizlens.session import run_folder
     from bizlens.sources.tables import load_inputs
 
-    status = covid_status_clean(load_inputs(spark, base_dir, names=("covid",)).covid).persist()
+    status = covid_status_clean(load_inputs(spark, base_dir, names=("covid",)).keyed("covid")).persist()
     labels, flags = split_target(status)
     folder = run_folder(spark, "covid_status_clean")
     labels.write.mode("overwrite").parquet(f"{folder}/labels")

@@ -63,6 +63,6 @@ def attribute_adoption_lift_job(spark: SparkSession, base_dir: str) -> DataFrame
     """Adoption share per encoded attribute level and its lift over the cohort's."""
     inputs = load_inputs(spark, base_dir, names=("business", "covid"))
     cohort = business_cohort(inputs.business)
-    members = labelled_cohort(cohort, covid_status_clean(inputs.covid))
+    members = labelled_cohort(cohort, covid_status_clean(inputs.keyed("covid")))
     cells = entity_one_hot(cohort.join(members.select("business_id"), "business_id", "left_semi"))
     return attribute_adoption_lift(members, cells)

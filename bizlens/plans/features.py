@@ -56,11 +56,11 @@ def checkin_features(checkin: DataFrame) -> DataFrame:
 
 def feature_blocks(inputs: Inputs, as_of: str | _dt.date = AS_OF) -> dict[str, DataFrame]:
     """The five per-business blocks the feature table joins."""
-    status = covid_status_clean(inputs.covid)
+    status = covid_status_clean(inputs.keyed("covid"))
     return {
-        "checkin": checkin_features(inputs.checkin),
-        "review": review_features(inputs.reviews, as_of),
-        "tip": tip_features(inputs.tip, as_of),
+        "checkin": checkin_features(inputs.keyed("checkin")),
+        "review": review_features(inputs.keyed("reviews"), as_of),
+        "tip": tip_features(inputs.keyed("tip"), as_of),
         "status": status,
         "cohort": business_cohort(inputs.business).select("business_id", "num_of_categories"),
     }
@@ -101,7 +101,7 @@ def join_coverage(inputs: Inputs) -> DataFrame:
     population = (
         business_cohort(inputs.business)
         .select("business_id")
-        .join(covid_status_clean(inputs.covid).select("business_id"), "business_id")
+        .join(covid_status_clean(inputs.keyed("covid")).select("business_id"), "business_id")
     )
 
     def present(df: DataFrame, name: str) -> DataFrame:
@@ -113,9 +113,9 @@ def join_coverage(inputs: Inputs) -> DataFrame:
         )
 
     flags = (
-        population.join(present(inputs.checkin, "has_checkin"), "business_id", "left")
-        .join(present(inputs.reviews, "has_review"), "business_id", "left")
-        .join(present(inputs.tip, "has_tip"), "business_id", "left")
+        population.join(present(inputs.keyed("checkin"), "has_checkin"), "business_id", "left")
+        .join(present(inputs.keyed("reviews"), "has_review"), "business_id", "left")
+        .join(present(inputs.keyed("tip"), "has_tip"), "business_id", "left")
     )
     return (
         flags.select(*[F.coalesce(F.col(c), F.lit(False)).alias(c) for c in ("has_checkin", "has_review", "has_tip")])
@@ -185,14 +185,14 @@ def join_coverage_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def tip_features_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tip age statistics per business."""
-    return tip_features(load_inputs(spark, base_dir, names=("tip",)).tip)
+    return tip_features(load_inputs(spark, base_dir, names=("tip",)).keyed("tip"))
 
 
 def review_features_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Vote totals, rounded mean rating and review recency per business."""
-    return review_features(load_inputs(spark, base_dir, names=("reviews",)).reviews)
+    return review_features(load_inputs(spark, base_dir, names=("reviews",)).keyed("reviews"))
 
 
 def checkin_features_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Check-in count and year range per business."""
-    return checkin_features(load_inputs(spark, base_dir, names=("checkin",)).checkin)
+    return checkin_features(load_inputs(spark, base_dir, names=("checkin",)).keyed("checkin"))

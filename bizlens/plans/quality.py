@@ -104,7 +104,7 @@ def covid_conflicts(covid: DataFrame) -> DataFrame:
 
 def covid_conflicts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Conflicting status businesses; their raw rows are written aside for review."""
-    covid = load_inputs(spark, base_dir, names=("covid",)).covid
+    covid = load_inputs(spark, base_dir, names=("covid",)).keyed("covid")
     conflicts = covid_conflicts(covid)
     aside = covid.join(conflicts.select("business_id"), "business_id", "left_semi")
     aside.write.mode("overwrite").parquet(f"{run_folder(spark, 'covid_conflicts')}/rows")

@@ -22,7 +22,7 @@ from bizlens.plans.encoding import attribute_levels
 from bizlens.plans.features import AS_OF, FEATURE_TABLE_COLUMNS, feature_table
 from bizlens.plans.reports import adoption_report, state_review_totals
 from bizlens.session import run_folder
-from bizlens.sources.tables import load_inputs, load_sources_report
+from bizlens.sources.tables import load_inputs
 
 OUTPUTS = ("feature_table", "adoption_report", "state_review_totals")
 
@@ -54,9 +54,8 @@ def nightly_refresh(spark: SparkSession, base_dir: str, out_dir: str, run_id: st
     """Validate inputs, rebuild the three outputs, publish them; one row per output."""
     run_id = run_id or default_run_id(base_dir)
     out_dir = out_dir.rstrip("/")
-    load_sources_report(spark, base_dir).collect()  # validates every input's schema
-    inputs = load_inputs(spark, base_dir)
-    members = labelled_cohort(business_cohort(inputs.business), covid_status_clean(inputs.covid)).join(
+    inputs = load_inputs(spark, base_dir)  # checks every input's footer against its schema
+    members = labelled_cohort(business_cohort(inputs.business), covid_status_clean(inputs.keyed("covid"))).join(
         inputs.business.select("business_id", "review_count"), "business_id"
     )
     results = {

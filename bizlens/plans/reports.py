@@ -28,7 +28,7 @@ ADOPTION_COLUMNS = ["state", "n_new", "n_all", "percentage", "rank"]
 def labelled_members(spark: SparkSession, base_dir: str) -> DataFrame:
     """The labelled cohort read from ``base_dir``: cohort rows with label and flags."""
     inputs = load_inputs(spark, base_dir, names=("business", "covid"))
-    return labelled_cohort(business_cohort(inputs.business), covid_status_clean(inputs.covid))
+    return labelled_cohort(business_cohort(inputs.business), covid_status_clean(inputs.keyed("covid")))
 
 
 def rank_by_rate(rates: DataFrame, segment: str) -> DataFrame:
@@ -204,21 +204,21 @@ def state_review_totals_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def labelled_members_with_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     """Labelled cohort with each business's listed ``review_count`` attached."""
     inputs = load_inputs(spark, base_dir, names=("business", "covid"))
-    members = labelled_cohort(business_cohort(inputs.business), covid_status_clean(inputs.covid))
+    members = labelled_cohort(business_cohort(inputs.business), covid_status_clean(inputs.keyed("covid")))
     return members.join(inputs.business.select("business_id", "review_count"), "business_id")
 
 
 def adoption_by_category_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Adoption share per business category across the labelled cohort."""
     inputs = load_inputs(spark, base_dir, names=("business", "covid"))
-    members = labelled_cohort(business_cohort(inputs.business), covid_status_clean(inputs.covid))
+    members = labelled_cohort(business_cohort(inputs.business), covid_status_clean(inputs.keyed("covid")))
     return adoption_by_category(members, inputs.business)
 
 
 def adoption_by_city_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Adoption share per state and folded city of the labelled cohort."""
     inputs = load_inputs(spark, base_dir, names=("business", "covid"))
-    members = labelled_cohort(business_cohort(inputs.business), covid_status_clean(inputs.covid))
+    members = labelled_cohort(business_cohort(inputs.business), covid_status_clean(inputs.keyed("covid")))
     return adoption_by_city(members, inputs.business)
 
 
@@ -230,18 +230,18 @@ def covid_flag_rates_by_state_job(spark: SparkSession, base_dir: str) -> DataFra
 def state_segment_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per state: cohort size, adopters, listed review totals, review activity."""
     inputs = load_inputs(spark, base_dir, names=("business", "covid", "reviews"))
-    members = labelled_cohort(business_cohort(inputs.business), covid_status_clean(inputs.covid))
+    members = labelled_cohort(business_cohort(inputs.business), covid_status_clean(inputs.keyed("covid")))
     members = members.join(inputs.business.select("business_id", "review_count"), "business_id")
-    return state_segment_summary(members, inputs.reviews)
+    return state_segment_summary(members, inputs.keyed("reviews"))
 
 
 def category_review_stats_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per business category over all businesses: businesses, reviews, mean rating."""
     inputs = load_inputs(spark, base_dir, names=("business", "reviews"))
-    return category_review_stats(inputs.business, inputs.reviews)
+    return category_review_stats(inputs.business, inputs.keyed("reviews"))
 
 
 def top_reviewed_per_state_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten most-reviewed businesses of each state by review rows."""
     inputs = load_inputs(spark, base_dir, names=("business", "reviews"))
-    return top_reviewed_per_state(inputs.business, inputs.reviews)
+    return top_reviewed_per_state(inputs.business, inputs.keyed("reviews"))

@@ -82,8 +82,9 @@ class Inputs:
     job's inputs are explicit.
     """
 
-    def __init__(self, frames: dict[str, DataFrame]):
+    def __init__(self, frames: dict[str, DataFrame], raw: dict[str, DataFrame] | None = None):
         self._frames = dict(frames)
+        self._raw = dict(raw or frames)
 
     def get(self, name: str) -> DataFrame:
         try:
@@ -91,6 +92,17 @@ class Inputs:
         except KeyError:
             raise KeyError(f"input {name!r} was not loaded") from None
 
+    def keyed(self, name: str, key: str = "business_id") -> DataFrame:
+        """Rows of ``name`` whose ``key`` is not null.
+
+        Equal to dropping entirely empty rows and then null keys (a row with a
+        key is never empty), but the filter names only the key, so the scan
+        reads just the columns a job uses; the empty-row test would make it
+        read every column, long review text included.
+        """
+        self.get(name)
+        return self._raw[name].where(F.col(key).isNotNull())
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
@@ -108,11 +120,12 @@ def load_inputs(
     validate: bool = True,
 ) -> Inputs:
     """Read the named inputs with declared schemas and drop entirely empty rows."""
-    frames = {}
+    frames, raw = {}, {}
     for name in names:
         df = read_table(spark, base_dir, name, validate=validate)
+        raw[name] = df
         frames[name] = df if name in KEEP_EMPTY_ROWS else drop_empty_rows(df)
-    return Inputs(frames)
+    return Inputs(frames, raw)
 
 
 def load_sources_report(spark: SparkSession, base_dir: str) -> DataFrame:
