@@ -41,10 +41,9 @@ def indicator_name(attribute: str, level: str | None) -> str:
 
 def collect_levels(levels: DataFrame, columns: Sequence[str], max_levels: int = 10_000) -> list[tuple[str, str]]:
     """The (attribute, level) pairs in block order, collected once and bounded."""
-    n = levels.count()
-    if n > max_levels:
-        raise ValueError(f"{n} levels exceed max_levels={max_levels}; encode fewer columns")
-    rows = levels.select("attribute", "level", "position").collect()
+    rows = levels.select("attribute", "level", "position").limit(max_levels + 1).collect()
+    if len(rows) > max_levels:
+        raise ValueError(f"more than max_levels={max_levels} levels; encode fewer columns")
     order = {c: i for i, c in enumerate(columns)}
     rows.sort(key=lambda r: (order[r["attribute"]], r["position"]))
     return [(r["attribute"], r["level"]) for r in rows]
