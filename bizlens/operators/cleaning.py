@@ -40,3 +40,10 @@ def first_row_per_key(df: DataFrame, key: str, order_by: Sequence[str] | None =
         F.col(key),
         *[F.col(f"_first.v{positions[c]}").alias(c) for c in others],
     )
+
+
+def fill_missing_text(df: DataFrame, token: str = "Missing", columns: Sequence[str] | None = None) -> DataFrame:
+    """Replace nulls in every text column (or the listed ones) with ``token``."""
+    text = [c for c, t in df.dtypes if t == "string"]
+    subset = [c for c in (columns if columns is not None else text) if c in text]
+    return df.na.fill(token, subset=subset) if subset else df

@@ -139,3 +139,18 @@ def running_totals(
         )
         out = out.withColumn(f"{c}{suffix}", F.sum(F.col(c)).over(w) + start)
     return out.drop("_range"), dict(zip(columns, totals))
+
+
+def zip_by_position(frames: Sequence[DataFrame], order: Order, name: str = "row_index") -> DataFrame:
+    """Bind frames side by side by their position in one total order.
+
+    Each frame is numbered 1..n in ``order`` (columns every frame carries) and
+    the frames are joined on that number; positions missing from a frame drop
+    out, as in an inner join.  Rows sharing a key are better joined on the key.
+    """
+    numbered = [ordinal_index(f, order, name=name) for f in frames]
+    out = numbered[0]
+    order_cols = {c for c, _ in order}
+    for f in numbered[1:]:
+        out = out.join(f.drop(*[c for c in order_cols if c in f.columns]), name)
+    return out

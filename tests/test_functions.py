@@ -51,3 +51,22 @@ def test_flags_and_booleans(spark):
     assert _one(spark, ["TRUE", "true", " TRUE", "True", None, "FALSE"], exact_flag) == [1, 0, 0, 0, 0, 0]
     assert _one(spark, ["True", "False", "None", None, "false"], text_as_boolean) == [True, False, None, None, False]
     assert _one(spark, ["  Juniper Heights ", "   ", None], folded_text) == ["juniper heights", None, None]
+
+
+def test_flag_with_false_values(spark):
+    from functools import partial
+
+    fn = partial(exact_flag, false_values=("FALSE",))
+    assert _one(spark, ["TRUE", "We are open", "FALSE", None], fn) == [1, 1, 0, 0]
+
+
+def test_fill_missing_text_and_zip_by_position(spark):
+    from bizlens.operators.cleaning import fill_missing_text
+    from bizlens.operators.indexing import zip_by_position
+
+    df = spark.createDataFrame([("a", None, 1), (None, "x", None)], "k string, v string, n int")
+    assert [tuple(r) for r in fill_missing_text(df).collect()] == [("a", "Missing", 1), ("Missing", "x", None)]
+    left = spark.createDataFrame([("b", 2), ("a", 1), ("c", 3)], "k string, n int")
+    right = spark.createDataFrame([("c", "z"), ("a", "x"), ("b", "y")], "k string, s string")
+    rows = zip_by_position([left, right], [("k", True)]).orderBy("row_index").collect()
+    assert [(r.row_index, r.k, r.n, r.s) for r in rows] == [(1, "a", 1, "x"), (2, "b", 2, "y"), (3, "c", 3, "z")]
