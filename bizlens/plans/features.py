@@ -18,7 +18,7 @@ from bizlens.operators.rollups import activity_span, engagement_rollup, event_ag
 from bizlens.plans.cohort import STATUS_FLAGS, business_cohort, covid_status_clean
 from bizlens.sources.tables import Inputs, load_inputs
 
-# Reference date for ages and recency: the day the status snapshot was taken.
+# As-of date for ages and recency: the day the status snapshot was taken.
 AS_OF = "2021-04-15"
 
 CHECKIN_COLUMNS = ["count_checkin", "min_year", "max_year", "checkin_diff"]
