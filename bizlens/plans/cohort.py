@@ -185,8 +185,8 @@ def covid_status_clean_job(spark: SparkSession, base_dir: str) -> DataFrame:
     status = covid_status_clean(load_inputs(spark, base_dir, names=("covid",)).keyed("covid")).persist()
     labels, flags = split_target(status)
     folder = run_folder(spark, "covid_status_clean")
-    labels.write.mode("overwrite").parquet(f"{folder}/labels")
-    flags.write.mode("overwrite").parquet(f"{folder}/status_flags")
+    labels.write.parquet(f"{folder}/labels")
+    flags.write.parquet(f"{folder}/status_flags")
     return spark.read.parquet(f"{folder}/labels").join(
         spark.read.parquet(f"{folder}/status_flags"), "business_id"
     ).select(status.columns)

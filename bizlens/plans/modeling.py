@@ -113,7 +113,7 @@ def fitted_model(data: ModelingData, name: str):
             if "indexer" not in data.fitted:
                 data.fitted["indexer"] = models.slot_indexer(data.reduced)
             model = models.fit(data.fitted["indexer"], models.LEARNERS[name](), data.train)
-            model.write().overwrite().save(f"{data.folder}/models/{name}")
+            model.write().save(f"{data.folder}/models/{name}")
             data.fitted[name] = model
         return data.fitted[name]
 
@@ -325,7 +325,7 @@ def _cross_validated(spark: SparkSession, base_dir: str):
                 seed=models.SEED,
             )
             cv_model = cv.fit(data.train)
-            cv_model.bestModel.write().overwrite().save(f"{data.folder}/models/tuned_forest")
+            cv_model.bestModel.write().save(f"{data.folder}/models/tuned_forest")
             data.fitted["cv"] = (cv_model, grid)
         return data, data.fitted["cv"]
 

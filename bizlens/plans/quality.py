@@ -107,7 +107,7 @@ def covid_conflicts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     covid = load_inputs(spark, base_dir, names=("covid",)).keyed("covid")
     conflicts = covid_conflicts(covid)
     aside = covid.join(conflicts.select("business_id"), "business_id", "left_semi")
-    aside.write.mode("overwrite").parquet(f"{run_folder(spark, 'covid_conflicts')}/rows")
+    aside.write.parquet(f"{run_folder(spark, 'covid_conflicts')}/rows")
     return conflicts
 
 
@@ -147,7 +147,7 @@ def bad_dates_quarantine_job(spark: SparkSession, base_dir: str) -> DataFrame:
     the feature rollups keep treating them as they always do.
     """
     bad = bad_date_rows(spark, base_dir)
-    bad.write.mode("overwrite").partitionBy("table").parquet(
+    bad.write.partitionBy("table").parquet(
         f"{run_folder(spark, 'bad_dates_quarantine')}/rows"
     )
     return bad.groupBy("table", "business_id", "date").agg(F.count(F.lit(1)).alias("n_rows"))

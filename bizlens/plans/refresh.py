@@ -1,17 +1,19 @@
 """The nightly refresh: rebuild and publish the feature table and state reports.
 
-Outputs are published atomically per run.  Each output is written to its own
-run folder ``<out>/<output>/run=<run_id>`` (overwritten whole if the run is
-repeated), and only after every output is complete is the run's manifest
-written to ``<out>/_manifests/run=<run_id>``.  Readers resolve outputs through
-the newest manifest, so they never see a partial output, and a run stopped
-part-way and started again with the same run id rewrites the same folders
-without duplicates.
+Outputs are published atomically per run.  Each attempt writes every output to
+a new folder ``<out>/<output>/run=<run_id>/attempt=<time>-<uuid>``, and only
+after every output is complete is the attempt's manifest written to
+``<out>/_manifests/run=<run_id>/attempt=...``.  Readers resolve outputs through
+the newest manifest, so they never see a partial output; a run stopped
+part-way leaves an unreferenced folder and is simply started again, without
+duplicates and without deleting anything.
 """
 
 from __future__ import annotations
 
 import hashlib
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,21 +65,27 @@ def nightly_refresh(spark: SparkSession, base_dir: str, out_dir: str, run_id: st
         "adoption_report": adoption_report(members),
         "state_review_totals": state_review_totals(members),
     }
+    attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     manifest = []
     for name in OUTPUTS:
-        path = f"{out_dir}/{name}/run={run_id}"
-        results[name].write.mode("overwrite").parquet(path)
+        path = f"{out_dir}/{name}/run={run_id}/attempt={attempt}"
+        results[name].write.parquet(path)
         manifest.append((name, path, spark.read.parquet(path).count()))
-    spark.createDataFrame(manifest, "output string, path string, n_rows bigint").coalesce(1).write.mode(
-        "overwrite"
-    ).json(f"{out_dir}/_manifests/run={run_id}")
+    spark.createDataFrame(manifest, "output string, path string, n_rows bigint").coalesce(1).write.json(
+        f"{out_dir}/_manifests/run={run_id}/attempt={attempt}"
+    )
     return spark.createDataFrame([(n, c) for n, _, c in manifest], "output string, n_rows bigint")
 
 
 def read_published(spark: SparkSession, out_dir: str, output: str) -> DataFrame:
     """The newest published version of ``output``."""
-    manifests = spark.read.json(f"{out_dir.rstrip('/')}/_manifests")
-    latest = manifests.where(F.col("output") == output).orderBy(F.col("run").desc()).first()
+    root = f"{out_dir.rstrip('/')}/_manifests"
+    manifests = spark.read.option("basePath", root).json(root)
+    latest = (
+        manifests.where(F.col("output") == output)
+        .orderBy(F.col("run").cast("string").desc(), F.col("attempt").cast("string").desc())
+        .first()
+    )
     return spark.read.parquet(latest["path"])
 
 

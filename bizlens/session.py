@@ -75,5 +75,5 @@ def write_result(df, job: str, name: str = "result"):
     """Write a job's result below the checkpoint root and return the written table."""
     spark = df.sparkSession
     path = f"{run_folder(spark, job)}/{name}"
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return spark.read.parquet(path)

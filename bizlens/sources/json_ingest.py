@@ -66,7 +66,8 @@ def read_export(spark: SparkSession, path: str, name: str) -> tuple[DataFrame, D
 def ingest_exports(spark: SparkSession, exports: dict[str, str], out_dir: str) -> DataFrame:
     """Store every export as Parquet under ``out_dir/<name>``; quarantine bad lines.
 
-    Returns one row per table: stored rows, quarantined lines, declared width.
+    ``out_dir`` must not hold these tables yet: nothing is overwritten.  Returns
+    one row per table: stored rows, quarantined lines, declared width.
     """
     rows = []
     for name, path in exports.items():
@@ -75,9 +76,9 @@ def ingest_exports(spark: SparkSession, exports: dict[str, str], out_dir: str) -
             F.count_if(F.col(CORRUPT).isNull()).alias("good"),
             F.count_if(F.col(CORRUPT).isNotNull()).alias("bad"),
         ).first()
-        good.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{name}")
+        good.write.parquet(f"{out_dir.rstrip('/')}/{name}")
         if counts["bad"]:
-            bad.write.mode("overwrite").text(f"{out_dir.rstrip('/')}/_quarantine/{name}")
+            bad.write.text(f"{out_dir.rstrip('/')}/_quarantine/{name}")
         parsed.unpersist()
         rows.append((name, int(counts["good"]), int(counts["bad"]), len(SCHEMAS[name].fields)))
     return spark.createDataFrame(rows, "table string, n_rows bigint, n_bad bigint, n_columns int")

@@ -2,16 +2,19 @@
 
 Spark has no transactional upsert sink without an extra table format, so an
 upserted table is kept as a change log: every micro-batch writes the rows it
-changed to its own folder ``batch=<id>``.  A replayed batch (after a failure
-between writing and committing the checkpoint) recomputes the same rows from
-the same source offsets and state, and overwrites the same folder, so no row is
-lost or doubled.  Readers take, per key, the row of the highest batch: an
-aggregation that scales with the table, and that a periodic compaction can fold
-into a single snapshot.
+changed to a new folder ``batch=<id>/attempt=<time>-<uuid>``.  A replayed batch
+(after a failure between writing and committing the checkpoint) recomputes the
+same rows from the same source offsets and state into a newer attempt folder;
+readers use only the latest attempt of each batch, so no row is lost or
+doubled and nothing is ever deleted.  Readers then take, per key, the row of
+the highest batch: an aggregation that scales with the table, and that a
+periodic compaction can fold into a single snapshot.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,13 +70,17 @@ class ChangeLog:
         """Write one batch's changed rows (idempotent for a replayed batch)."""
         if self.schema is None:
             self.schema = rows.schema
-        rows.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
+        attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        rows.write.parquet(f"{self.path}/batch={batch_id}/attempt={attempt}")
 
     def _all(self, spark: SparkSession) -> DataFrame | None:
         try:
-            return spark.read.parquet(self.path)
+            df = spark.read.option("basePath", self.path).parquet(self.path)
         except Exception:
             return None
+        df = df.withColumn("attempt", F.col("attempt").cast("string"))
+        latest = df.groupBy("batch").agg(F.max("attempt").alias("attempt"))
+        return df.join(F.broadcast(latest), ["batch", "attempt"], "left_semi").drop("attempt")
 
     def current(self, spark: SparkSession) -> DataFrame:
         """The latest row of every key."""

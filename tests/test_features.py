@@ -1,4 +1,4 @@
-from conftest import assert_same_rows, duck
+from sqlcheck import assert_same_rows, duck
 
 from bizlens.plans import cohort_sql, features, features_sql
 

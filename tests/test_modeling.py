@@ -1,7 +1,7 @@
 """Laws of the modelling jobs at sf0.01 and model quality at sf0.1."""
 
 import pytest
-from conftest import data_dir
+from sqlcheck import data_dir
 from pyspark.ml.feature import VectorIndexerModel
 
 from bizlens.plans import features, modeling

@@ -2,7 +2,7 @@
 
 import tempfile
 
-from conftest import duck
+from sqlcheck import duck
 
 from bizlens.plans import quality
 from bizlens.plans.refresh import nightly_refresh, read_published

@@ -1,7 +1,7 @@
 """Jobs compared row for row with their SQL statements run in DuckDB."""
 
 import pytest
-from conftest import assert_same_rows, duck
+from sqlcheck import assert_same_rows, duck
 
 from bizlens.plans import (
     activity,
