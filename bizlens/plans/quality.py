@@ -151,3 +151,34 @@ def bad_dates_quarantine_job(spark: SparkSession, base_dir: str) -> DataFrame:
         f"{run_folder(spark, 'bad_dates_quarantine')}/rows"
     )
     return bad.groupBy("table", "business_id", "date").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+def user_review_reconciliation(users: DataFrame, reviews: DataFrame, tip: DataFrame) -> DataFrame:
+    """Per author: listed review total beside the review and tip rows present.
+
+    Rows are counted per author before the join (a prolific author arrives as
+    one row), and the two event counts come from one tagged aggregation.
+    ``gap`` is the listed total minus the review rows present.
+    """
+    events = reviews.select("user_id", F.lit(1).alias("_r"), F.lit(0).alias("_t")).unionByName(
+        tip.select("user_id", F.lit(0).alias("_r"), F.lit(1).alias("_t"))
+    )
+    counts = events.groupBy("user_id").agg(
+        F.sum("_r").cast("long").alias("n_review_rows"), F.sum("_t").cast("long").alias("n_tip_rows")
+    )
+    joined = users.select("user_id", F.col("review_count").alias("listed_review_count")).join(
+        counts, "user_id", "left"
+    )
+    return joined.select(
+        "user_id",
+        "listed_review_count",
+        F.coalesce("n_review_rows", F.lit(0)).alias("n_review_rows"),
+        F.coalesce("n_tip_rows", F.lit(0)).alias("n_tip_rows"),
+        (F.col("listed_review_count") - F.coalesce("n_review_rows", F.lit(0))).alias("gap"),
+    )
+
+
+def user_review_reconciliation_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listed review totals of every author against the review and tip rows present."""
+    i = load_inputs(spark, base_dir, names=("users", "reviews", "tip"))
+    return user_review_reconciliation(i.keyed("users", "user_id"), i.keyed("reviews", "user_id"), i.keyed("tip", "user_id"))

@@ -63,3 +63,13 @@ WHERE NOT (business_id IS NULL AND date IS NULL)
   AND NOT coalesce(regexp_full_match(substr(replace(date, ' ', ''), 1, 4), '\\d{{4}}'), false)
 GROUP BY business_id, date
 """
+
+USER_REVIEW_RECONCILIATION_SQL = """
+WITH r AS (SELECT user_id, count(*) AS n FROM reviews WHERE user_id IS NOT NULL GROUP BY user_id),
+t AS (SELECT user_id, count(*) AS n FROM tip WHERE user_id IS NOT NULL GROUP BY user_id)
+SELECT u.user_id, u.review_count AS listed_review_count,
+       coalesce(r.n, 0) AS n_review_rows, coalesce(t.n, 0) AS n_tip_rows,
+       u.review_count - coalesce(r.n, 0) AS gap
+FROM users u LEFT JOIN r USING (user_id) LEFT JOIN t USING (user_id)
+WHERE u.user_id IS NOT NULL
+"""

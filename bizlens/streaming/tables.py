@@ -80,7 +80,7 @@ class ChangeLog:
             return None
         df = df.withColumn("attempt", F.col("attempt").cast("string"))
         latest = df.groupBy("batch").agg(F.max("attempt").alias("attempt"))
-        return df.join(F.broadcast(latest), ["batch", "attempt"], "left_semi").drop("attempt")
+        return df.join(latest, ["batch", "attempt"], "left_semi").drop("attempt")
 
     def current(self, spark: SparkSession) -> DataFrame:
         """The latest row of every key."""

@@ -33,6 +33,7 @@ CASES = [
     (encoding.entity_one_hot_job, encoding_sql.ENTITY_ONE_HOT_SQL),
     (encoding.attribute_levels_job, encoding_sql.ATTRIBUTE_LEVELS_SQL),
     (encoding.row_index_job, encoding_sql.ROW_INDEX_SQL),
+    (quality.user_review_reconciliation_job, quality_sql.USER_REVIEW_RECONCILIATION_SQL),
 ]
 
 
