@@ -11,7 +11,7 @@ Fitted models are kept in the same session and saved below the checkpoint root.
 
 from __future__ import annotations
 
-import math
+import logging
 import threading
 from dataclasses import dataclass, field
 
@@ -30,6 +30,8 @@ from bizlens.plans.features import FEATURE_COLUMNS, feature_table_snapshot
 from bizlens.session import run_folder, write_result
 from bizlens.sources.tables import load_inputs
 
+log = logging.getLogger(__name__)
+
 TOP_K = 50
 MODEL_NAMES = ("decision_tree", "random_forest", "boosted_trees")
 # The separate boosted model whose importances are reported: default settings.
@@ -129,7 +131,7 @@ def predictions(data: ModelingData, name: str) -> DataFrame:
 def assemble_features_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """One vector of feature values per feature row without nulls, with its label."""
     data = modeling_data(spark, base_dir)
-    print(f"assemble_features: {data.n_left_out} feature rows left out for null values")
+    log.warning("assemble_features: %d feature rows left out for null values", data.n_left_out)
     return data.assembled
 
 

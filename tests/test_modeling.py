@@ -17,11 +17,11 @@ def test_split_and_folds_are_fixed_functions_of_the_key(spark, sf001):
 
 
 def test_assembly_selection_and_slots(spark, sf001):
+    from bizlens.plans.encoding import attribute_levels_job
+
     data = modeling.modeling_data(spark, sf001)
     width = {len(r.features) for r in data.assembled.select("features").collect()}
-    levels = spark.createDataFrame([], "x int")  # placeholder to keep the session warm
-    assert len(width) == 1 and width.pop() == len(data.names)
-    assert len(data.names) == 22 + (len(data.names) - 22)
+    assert width == {22 + attribute_levels_job(spark, sf001).count()} == {len(data.names)}
     sel = modeling.select_top_features_job(spark, sf001).orderBy("selected_index").collect()
     assert len(sel) == min(50, len(data.names))
     assert [r.position for r in sel] == sorted(r.position for r in sel)
@@ -35,7 +35,6 @@ def test_assembly_selection_and_slots(spark, sf001):
     assert {r.selected_index for r in slots} == set(maps)
     for r in slots:
         assert maps[r.selected_index][r.value] == r.category_index
-    del levels
 
 
 def test_compare_models_matches_model_rows(spark, sf001):
@@ -50,7 +49,8 @@ def test_compare_models_matches_model_rows(spark, sf001):
         assert cmp[name].area_roc_score == pytest.approx(metrics.curve_areas(rows, "probability")["area_roc"], abs=1e-9)
     curve = modeling.boosting_round_curve_job(spark, sf001).orderBy("round").collect()
     assert len(curve) == 10
-    assert curve[-1].train_log_loss < curve[0].train_log_loss < 0.6931471805599453 or curve[-1].train_log_loss < 0.6931471805599453
+    assert curve[-1].train_log_loss < curve[0].train_log_loss
+    assert curve[-1].train_log_loss < 0.6931471805599453
     assert curve[-1].test_area_roc == pytest.approx(cmp["boosted_trees"].area_roc_score, abs=1e-9)
     summary = {r.model: r for r in modeling.model_summary_job(spark, sf001).collect()}
     assert summary["decision_tree"].num_trees == 1 and summary["random_forest"].num_trees == 10
