@@ -7,7 +7,7 @@ segment with map-side partial counts); ranks are assigned with
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlens.functions.text import clean_items, folded_text
@@ -153,8 +153,6 @@ def top_reviewed_per_state(business: DataFrame, reviews: DataFrame, k: int = 10)
     rows are shuffled by state, so a crowded state never gathers all of its
     businesses in one task.
     """
-    from pyspark.sql import Window
-
     counts = review_activity(reviews).select("business_id", "n_reviews")
     ranked = business.select("business_id", "state").join(counts, "business_id")
     w = Window.partitionBy("state").orderBy(F.col("n_reviews").desc(), F.col("business_id").asc())

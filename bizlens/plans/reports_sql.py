@@ -4,6 +4,7 @@ Standard SQL over the raw inputs named ``business``, ``covid`` and ``reviews``.
 """
 
 from bizlens.plans.cohort_sql import LABELLED_COHORT_SQL
+from bizlens.plans.encoding_sql import ENTITY_ONE_HOT_SQL
 
 _ITEMS = """
   SELECT DISTINCT business_id, regexp_replace(item, '^\\s+|\\s+$', '', 'g') AS category
@@ -80,44 +81,7 @@ SELECT state, CAST(rank AS INTEGER) AS rank, business_id, n_reviews FROM k WHERE
 
 ATTRIBUTE_ADOPTION_LIFT_SQL = f"""
 WITH m AS ({LABELLED_COHORT_SQL}),
-cells AS (
-  SELECT b.business_id, a.attribute, a.level
-  FROM (SELECT business_id,
-        coalesce(attributes.AcceptsInsurance, 'Missing') AS "AcceptsInsurance",
-        coalesce(attributes.Alcohol, 'Missing') AS "Alcohol",
-        coalesce(attributes.BikeParking, 'Missing') AS "BikeParking",
-        coalesce(attributes.BusinessAcceptsCreditCards, 'Missing') AS "BusinessAcceptsCreditCards",
-        coalesce(attributes.ByAppointmentOnly, 'Missing') AS "AppOnly",
-        coalesce(attributes.Caters, 'Missing') AS "Caters",
-        coalesce(attributes.DietaryRestrictions, 'Missing') AS "Restriction",
-        coalesce(attributes.DriveThru, 'Missing') AS "Drivethru",
-        coalesce(attributes.HappyHour, 'Missing') AS "HappyHour",
-        coalesce(attributes.Open24Hours, 'Missing') AS "24/7",
-        coalesce(attributes.OutdoorSeating, 'Missing') AS "OutdoorSeating",
-        coalesce(attributes.RestaurantsCounterService, 'Missing') AS "CounterService",
-        coalesce(attributes.RestaurantsReservations, 'Missing') AS "Reservation",
-        coalesce(attributes.RestaurantsTableService, 'Missing') AS "TableService",
-        coalesce(state, 'Missing') AS "state"
-        FROM business) b
-  JOIN (UNPIVOT (SELECT business_id,
-        coalesce(attributes.AcceptsInsurance, 'Missing') AS "AcceptsInsurance",
-        coalesce(attributes.Alcohol, 'Missing') AS "Alcohol",
-        coalesce(attributes.BikeParking, 'Missing') AS "BikeParking",
-        coalesce(attributes.BusinessAcceptsCreditCards, 'Missing') AS "BusinessAcceptsCreditCards",
-        coalesce(attributes.ByAppointmentOnly, 'Missing') AS "AppOnly",
-        coalesce(attributes.Caters, 'Missing') AS "Caters",
-        coalesce(attributes.DietaryRestrictions, 'Missing') AS "Restriction",
-        coalesce(attributes.DriveThru, 'Missing') AS "Drivethru",
-        coalesce(attributes.HappyHour, 'Missing') AS "HappyHour",
-        coalesce(attributes.Open24Hours, 'Missing') AS "24/7",
-        coalesce(attributes.OutdoorSeating, 'Missing') AS "OutdoorSeating",
-        coalesce(attributes.RestaurantsCounterService, 'Missing') AS "CounterService",
-        coalesce(attributes.RestaurantsReservations, 'Missing') AS "Reservation",
-        coalesce(attributes.RestaurantsTableService, 'Missing') AS "TableService",
-        coalesce(state, 'Missing') AS "state"
-        FROM business) ON COLUMNS(* EXCLUDE (business_id)) INTO NAME attribute VALUE level) a
-  USING (business_id)
-),
+cells AS ({ENTITY_ONE_HOT_SQL}),
 base AS (SELECT (count(*) FILTER (WHERE label = 1) / count(*)) * 100.0 AS pct FROM m),
 r AS (SELECT attribute, level, count(*) FILTER (WHERE label = 1) AS n_new, count(*) AS n_all
       FROM cells JOIN m USING (business_id) GROUP BY attribute, level)
