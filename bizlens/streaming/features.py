@@ -29,7 +29,7 @@ from bizlens.plans.features import AS_OF, FEATURE_TABLE_COLUMNS
 from bizlens.plans.reports import adoption_report
 from bizlens.session import run_folder
 from bizlens.sources.tables import load_inputs, table_path
-from bizlens.streaming.tables import ChangeLog, run_available, stream_table, upsert_into
+from bizlens.streaming.tables import COMPACT_EVERY, ChangeLog, run_available, stream_table, upsert_into
 
 
 def adoption_report_stream(spark: SparkSession, covid_source: str, business: DataFrame,
@@ -43,6 +43,8 @@ def adoption_report_stream(spark: SparkSession, covid_source: str, business: Dat
 
     def refresh(changed: DataFrame, batch_id: int) -> None:
         statuses.append(changed, batch_id)
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            statuses.compact(spark)
         members = cohort.join(statuses.current(spark), "business_id")
         reports.append(adoption_report(members), batch_id)
 

@@ -27,6 +27,9 @@ from bizlens.sources.tables import drop_empty_rows
 
 BatchFn = Callable[[DataFrame, int], DataFrame | None]
 
+# Suffix of attempt folders that hold a full snapshot rather than changed rows.
+_SNAPSHOT = "-snapshot"
+
 
 def stream_table(
     spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None
@@ -80,8 +83,26 @@ class ChangeLog:
             return None
         df = df.withColumn("attempt", F.col("attempt").cast("string"))
         latest = df.groupBy("batch").agg(F.max("attempt").alias("attempt"))
+        # The newest snapshot holds every key as of its batch: older batches are skipped.
+        floor = latest.where(F.col("attempt").endswith(_SNAPSHOT)).agg(F.max("batch")).first()[0]
+        if floor is not None:
+            latest = latest.where(F.col("batch") >= floor)
         return df.join(latest, ["batch", "attempt"], "left_semi").drop("attempt")
 
+    def compact(self, spark: SparkSession) -> None:
+        """Write the current table as a snapshot of the latest batch.
+
+        The snapshot is a newer attempt of that batch holding every key, so
+        readers use it and skip all earlier batch folders.  Nothing is deleted;
+        older folders can be expired by the storage's retention.
+        """
+        df = self._all(spark)
+        if df is None:
+            return
+        top = df.agg(F.max("batch")).first()[0]
+        attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}{_SNAPSHOT}"
+        self.current(spark).write.parquet(f"{self.path}/batch={top}/attempt={attempt}")
+
     def current(self, spark: SparkSession) -> DataFrame:
         """The latest row of every key."""
         df = self._all(spark)
@@ -101,13 +122,24 @@ class ChangeLog:
         return df.where(F.col("batch") == top).drop("batch")
 
 
-def upsert_into(log: ChangeLog, transform: BatchFn | None = None) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each batch's (transformed) rows to ``log``."""
+COMPACT_EVERY = 100
+
+
+def upsert_into(
+    log: ChangeLog, transform: BatchFn | None = None, compact_every: int | None = COMPACT_EVERY
+) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function writing each batch's (transformed) rows to ``log``.
+
+    Every ``compact_every`` batches the log is compacted, so reads stay bounded
+    by the table size rather than the stream's age.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         out = transform(batch, batch_id) if transform else batch
         if out is not None:
             log.append(out, batch_id)
+            if compact_every and (batch_id + 1) % compact_every == 0:
+                log.compact(batch.sparkSession)
 
     return write
 

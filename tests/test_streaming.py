@@ -75,3 +75,20 @@ def test_daily_counts_stream_counts_late_rows(spark, odd):
     got = events.daily_review_counts_stream(spark, f"{folder}/src/reviews", f"{folder}/o", f"{folder}/c", 1)
     want = events.daily_review_counts(load_inputs(spark, odd, names=("reviews",)).reviews)
     assert _same(got, want)
+
+
+def test_change_log_compaction_keeps_the_current_table(spark, odd):
+    from bizlens.streaming.tables import ChangeLog
+
+    folder = tempfile.mkdtemp(prefix="stream-")
+    src, out, ckpt = f"{folder}/src/tip", f"{folder}/out", f"{folder}/ckpt"
+    _split(spark, odd, "tip", 4, folder, only={0, 1})
+    rollups.tip_rollup_stream(spark, src, out, ckpt, max_files_per_trigger=1)
+    log = ChangeLog(out, ["business_id"])
+    before = log.current(spark)
+    before_rows = sorted(tuple(r) for r in before.collect())
+    log.compact(spark)
+    assert sorted(tuple(r) for r in log.current(spark).collect()) == before_rows
+    _split(spark, odd, "tip", 4, folder, only={2, 3})
+    result = rollups.tip_rollup_stream(spark, src, out, ckpt, max_files_per_trigger=1)
+    assert _same(result, features.tip_features_job(spark, odd))
