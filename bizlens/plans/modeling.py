@@ -49,6 +49,7 @@ class ModelingData:
     selected: list[dict]
     reduced: DataFrame
     folder: str
+    fit_on: str = "all"
     fitted: dict = field(default_factory=dict)
     lock: threading.Lock = field(default_factory=threading.Lock)
 
@@ -79,9 +80,17 @@ def feature_rows(spark: SparkSession, base_dir: str) -> tuple[DataFrame, list[tu
     return rows, pairs
 
 
-def modeling_data(spark: SparkSession, base_dir: str, k: int = TOP_K) -> ModelingData:
-    """Prepare (once per session and folder) the vectors every learner uses."""
-    cache_key = (spark.sparkContext.applicationId, f"{base_dir}|{k}")
+def modeling_data(spark: SparkSession, base_dir: str, k: int = TOP_K, fit_on: str = "all") -> ModelingData:
+    """Prepare (once per session and folder) the vectors every learner uses.
+
+    ``fit_on='all'`` scores and selects slots over every feature row, as the
+    listed jobs require; ``fit_on='train'`` uses only training rows, so the
+    held-out rows never influence selection or the slot indexer (no label
+    leakage into reported test scores).
+    """
+    if fit_on not in ("all", "train"):
+        raise ValueError("fit_on must be 'all' or 'train'")
+    cache_key = (spark.sparkContext.applicationId, f"{base_dir}|{k}|{fit_on}")
     with _CACHE_LOCK:
         if cache_key in _CACHE:
             return _CACHE[cache_key]
@@ -91,7 +100,8 @@ def modeling_data(spark: SparkSession, base_dir: str, k: int = TOP_K) -> Modelin
         vectors = assemble(rows, "business_id", FEATURE_COLUMNS, pairs).checkpoint(eager=True)
         n_left_out = vectors.where("has_null").count()
         assembled = vectors.where("NOT has_null").drop("has_null")
-        scores = chi_square_scores(assembled)
+        scoring = assembled if fit_on == "all" else assembled.where(in_train(F.col("business_id")))
+        scores = chi_square_scores(scoring)
         for s in scores:
             s["feature"] = names[s["position"]]
         selected = top_k_slots(scores, k)
@@ -103,7 +113,7 @@ def modeling_data(spark: SparkSession, base_dir: str, k: int = TOP_K) -> Modelin
             in_train(F.col("business_id")).alias("in_train"),
             fold_of(F.col("business_id")).alias("fold"),
         ).checkpoint(eager=True)
-        data = ModelingData(names, assembled, n_left_out, scores, selected, reduced, folder)
+        data = ModelingData(names, assembled, n_left_out, scores, selected, reduced, folder, fit_on=fit_on)
         _CACHE[cache_key] = data
         return data
 
@@ -113,7 +123,7 @@ def fitted_model(data: ModelingData, name: str):
     with data.lock:
         if name not in data.fitted:
             if "indexer" not in data.fitted:
-                data.fitted["indexer"] = models.slot_indexer(data.reduced)
+                data.fitted["indexer"] = models.slot_indexer(data.reduced if data.fit_on == "all" else data.train)
             model = models.fit(data.fitted["indexer"], models.LEARNERS[name](), data.train)
             model.write().save(f"{data.folder}/models/{name}")
             data.fitted[name] = model

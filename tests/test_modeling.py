@@ -89,3 +89,14 @@ def test_model_quality_on_larger_tables(spark):
     cv = {r.feature_subset_strategy: r for r in modeling.cross_validate_forest_job(spark, sf01).collect()}
     assert sum(r.is_best for r in cv.values()) == 1
     assert max(r.mean_area_roc for r in cv.values()) >= 0.72
+
+
+def test_selection_can_be_fitted_on_training_rows_only(spark, sf001):
+    from bizlens.ml import metrics
+
+    data = modeling.modeling_data(spark, sf001, fit_on="train")
+    assert data is not modeling.modeling_data(spark, sf001)
+    assert len(data.selected) == min(50, len(data.names))
+    rows = modeling.predictions(data, "decision_tree")
+    assert rows.count() == data.test.count()
+    assert 0.0 <= metrics.curve_areas(rows, "probability")["area_roc"] <= 1.0
