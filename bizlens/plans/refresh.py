@@ -57,9 +57,10 @@ def nightly_refresh(spark: SparkSession, base_dir: str, out_dir: str, run_id: st
     run_id = run_id or default_run_id(base_dir)
     out_dir = out_dir.rstrip("/")
     inputs = load_inputs(spark, base_dir)  # checks every input's footer against its schema
+    # Both state reports read the labelled members: build them once for the run.
     members = labelled_cohort(business_cohort(inputs.business), covid_status_clean(inputs.keyed("covid"))).join(
         inputs.business.select("business_id", "review_count"), "business_id"
-    )
+    ).persist()
     results = {
         "feature_table": feature_table_with_indicators(inputs),
         "adoption_report": adoption_report(members),
@@ -71,6 +72,7 @@ def nightly_refresh(spark: SparkSession, base_dir: str, out_dir: str, run_id: st
         path = f"{out_dir}/{name}/run={run_id}/attempt={attempt}"
         results[name].write.parquet(path)
         manifest.append((name, path, spark.read.parquet(path).count()))
+    members.unpersist()
     spark.createDataFrame(manifest, "output string, path string, n_rows bigint").coalesce(1).write.json(
         f"{out_dir}/_manifests/run={run_id}/attempt={attempt}"
     )
