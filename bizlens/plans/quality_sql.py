@@ -73,3 +73,33 @@ SELECT u.user_id, u.review_count AS listed_review_count,
 FROM users u LEFT JOIN r USING (user_id) LEFT JOIN t USING (user_id)
 WHERE u.user_id IS NOT NULL
 """
+
+_EMPTY = {
+    "covid": _NOT_EMPTY_COVID,
+    "reviews": _NOT_EMPTY_REVIEWS,
+    "tip": "NOT (business_id IS NULL AND user_id IS NULL AND text IS NULL AND date IS NULL "
+           "AND compliment_count IS NULL)",
+    "checkin": "NOT (business_id IS NULL AND date IS NULL)",
+    "users": "NOT (user_id IS NULL AND name IS NULL AND review_count IS NULL AND member_since IS NULL "
+             "AND useful IS NULL AND funny IS NULL AND cool IS NULL AND elite IS NULL AND friends IS NULL "
+             "AND fans IS NULL AND average_stars IS NULL)",
+}
+_WIDTH = {"business": 14, "covid": 9, "reviews": 9, "tip": 5, "checkin": 2, "users": 11}
+
+LOAD_SOURCES_SQL = "\nUNION ALL\n".join(
+    [f"SELECT 'business' AS \"table\", count(*) AS n_rows, CAST(0 AS BIGINT) AS n_dropped, 14 AS n_columns FROM business"]
+    + [
+        f"SELECT '{t}', count(*) FILTER (WHERE {cond}), count(*) FILTER (WHERE NOT ({cond})), {_WIDTH[t]} FROM {t}"
+        for t, cond in _EMPTY.items()
+    ]
+)
+
+_KEYS = {"business": "business_id", "covid": "business_id", "reviews": "review_id",
+         "tip": "business_id", "checkin": "business_id", "users": "user_id"}
+
+KEY_UNIQUENESS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS "table", '{k}' AS key_column, CAST(sum(n) AS BIGINT) AS n_rows, count(*) AS n_distinct_rows,
+       count({k}) AS n_keys, count(DISTINCT {k}) AS n_distinct_keys
+FROM (SELECT *, count(*) AS n FROM {t} {('WHERE ' + _EMPTY[t]) if t in _EMPTY else ''} GROUP BY ALL)"""
+    for t, k in _KEYS.items()
+)

@@ -8,6 +8,9 @@ from bizlens.plans import (
     activity_sql,
     encoding,
     encoding_sql,
+    features,
+    modeling,
+    modeling_sql,
     quality,
     quality_sql,
     reports,
@@ -34,6 +37,14 @@ CASES = [
     (encoding.attribute_levels_job, encoding_sql.ATTRIBUTE_LEVELS_SQL),
     (encoding.row_index_job, encoding_sql.ROW_INDEX_SQL),
     (quality.user_review_reconciliation_job, quality_sql.USER_REVIEW_RECONCILIATION_SQL),
+    (quality.load_sources_job, quality_sql.LOAD_SOURCES_SQL),
+    (quality.key_uniqueness_job, quality_sql.KEY_UNIQUENESS_SQL),
+    (encoding.business_cohort_job, encoding_sql.BUSINESS_COHORT_SQL),
+    (modeling.label_balance_job, modeling_sql.LABEL_BALANCE_SQL),
+    (modeling.label_index_job, modeling_sql.LABEL_INDEX_SQL),
+    (features.join_coverage_job, modeling_sql.JOIN_COVERAGE_SQL),
+    (modeling.hard_prediction_metrics_job, modeling_sql.HARD_PREDICTION_METRICS_SQL),
+    (modeling.binary_curve_areas_job, modeling_sql.BINARY_CURVE_AREAS_SQL),
 ]
 
 
