@@ -53,3 +53,19 @@ WHERE regexp_full_match(piece, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}')
   AND CAST(substr(piece, 18, 2) AS INTEGER) < 60
   AND try_strptime(piece, '%Y-%m-%d %H:%M:%S') IS NOT NULL
 """
+
+DAILY_REVIEW_COUNTS_SQL = f"""
+WITH r AS (SELECT business_id, stars, {_REVIEW_TIME} AS ts FROM reviews
+           WHERE {_NOT_EMPTY_REVIEWS} AND business_id IS NOT NULL)
+SELECT business_id, CAST(ts AS DATE) AS day, count(*) AS n_reviews, avg(stars) AS mean_stars
+FROM r WHERE ts IS NOT NULL GROUP BY business_id, CAST(ts AS DATE)
+"""
+
+REVIEW_STREAM_DEDUP_SQL = f"""
+SELECT DISTINCT * FROM reviews WHERE {_NOT_EMPTY_REVIEWS} AND review_id IS NOT NULL
+"""
+
+TIP_STREAM_DEDUP_SQL = """
+SELECT DISTINCT * FROM tip
+WHERE NOT (business_id IS NULL AND user_id IS NULL AND text IS NULL AND date IS NULL AND compliment_count IS NULL)
+"""

@@ -1,6 +1,8 @@
 """SQL statements of the data-quality jobs, for comparison with another engine."""
 
-from bizlens.sources.schemas import ATTRIBUTE_FIELDS
+from pyspark.sql.types import StructType
+
+from bizlens.sources.schemas import ATTRIBUTE_FIELDS, SCHEMAS
 
 _NOT_EMPTY_REVIEWS = (
     "NOT (review_id IS NULL AND user_id IS NULL AND business_id IS NULL AND stars IS NULL "
@@ -103,3 +105,19 @@ KEY_UNIQUENESS_SQL = "\nUNION ALL\n".join(
 FROM (SELECT *, count(*) AS n FROM {t} {('WHERE ' + _EMPTY[t]) if t in _EMPTY else ''} GROUP BY ALL)"""
     for t, k in _KEYS.items()
 )
+
+
+def _null_profile_parts():
+    for table, schema in SCHEMAS.items():
+        for f in schema.fields:
+            yield table, f.name, f'"{f.name}"'
+            if isinstance(f.dataType, StructType):
+                for sub in f.dataType.fields:
+                    yield table, f"{f.name}.{sub.name}", f'"{f.name}"."{sub.name}"'
+
+
+NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS "table", '{name}' AS "column", count(*) FILTER (WHERE {expr} IS NULL) AS n_null, """
+    f"count(*) AS n_rows FROM {t}"
+    for t, name, expr in _null_profile_parts()
+)

@@ -45,6 +45,7 @@ CASES = [
     (features.join_coverage_job, modeling_sql.JOIN_COVERAGE_SQL),
     (modeling.hard_prediction_metrics_job, modeling_sql.HARD_PREDICTION_METRICS_SQL),
     (modeling.binary_curve_areas_job, modeling_sql.BINARY_CURVE_AREAS_SQL),
+    (quality.null_profile_job, quality_sql.NULL_PROFILE_SQL),
 ]
 
 

@@ -92,3 +92,16 @@ def test_change_log_compaction_keeps_the_current_table(spark, odd):
     _split(spark, odd, "tip", 4, folder, only={2, 3})
     result = rollups.tip_rollup_stream(spark, src, out, ckpt, max_files_per_trigger=1)
     assert _same(result, features.tip_features_job(spark, odd))
+
+
+def test_stream_jobs_match_sql(spark, odd):
+    from sqlcheck import assert_same_rows, duck
+
+    from bizlens.plans import activity_sql
+
+    for job, sql in (
+        (events.daily_review_counts_stream_job, activity_sql.DAILY_REVIEW_COUNTS_SQL),
+        (events.review_stream_dedup_job, activity_sql.REVIEW_STREAM_DEDUP_SQL),
+        (events.tip_stream_dedup_job, activity_sql.TIP_STREAM_DEDUP_SQL),
+    ):
+        assert_same_rows(job(spark, odd), duck(odd, sql))
