@@ -105,3 +105,17 @@ def test_stream_jobs_match_sql(spark, odd):
         (events.tip_stream_dedup_job, activity_sql.TIP_STREAM_DEDUP_SQL),
     ):
         assert_same_rows(job(spark, odd), duck(odd, sql))
+
+
+def test_watermarked_windows_emit_each_day_once(spark, odd):
+    folder = tempfile.mkdtemp(prefix="stream-")
+    _split(spark, odd, "reviews", 4, folder)
+    got = events.review_windows_with_watermark(
+        spark, f"{folder}/src/reviews", f"{folder}/o", f"{folder}/c", max_files_per_trigger=1
+    )
+    rows = got.collect()
+    keys = [(r.business_id, r.day) for r in rows]
+    assert len(keys) == len(set(keys))
+    full = {(r.business_id, r.day): r.n_reviews for r in events.daily_review_counts(
+        load_inputs(spark, odd, names=("reviews",)).reviews).collect()}
+    assert rows and all(r.n_reviews <= full[(r.business_id, r.day)] for r in rows)
