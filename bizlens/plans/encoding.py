@@ -6,7 +6,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizlens.operators.encoding import collect_levels, level_table, one_hot_cells, wide_indicators
+from bizlens.operators.encoding import (
+    collect_levels,
+    indicator_name,
+    level_table,
+    one_hot_cells,
+    storable_names,
+    wide_indicators,
+)
 from bizlens.operators.indexing import ordinal_index
 from bizlens.plans.cohort import ENCODED_COLUMNS, business_cohort, covid_status_clean, labelled_cohort
 from bizlens.plans.reports import attribute_adoption_lift
@@ -24,9 +31,15 @@ def attribute_levels(cohort: DataFrame) -> DataFrame:
 
 
 def entity_features(cohort: DataFrame, max_levels: int = 10_000) -> DataFrame:
-    """Key, category count and one 0/1 column per observed level of each encoded column."""
+    """Key, category count and one 0/1 column per observed level of each encoded column.
+
+    Columns are named ``attribute_level``; a name equal to an earlier one when
+    case is ignored gets a ``__2`` suffix so every column can be referenced.
+    """
     pairs = collect_levels(attribute_levels(cohort), ENCODED_COLUMNS, max_levels)
-    return cohort.select("business_id", "num_of_categories", *wide_indicators(cohort, pairs))
+    names = storable_names([indicator_name(a, lv) for a, lv in pairs])
+    cols = [c.alias(n) for c, n in zip(wide_indicators(cohort, pairs), names)]
+    return cohort.select("business_id", "num_of_categories", *cols)
 
 
 def _cohort(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -30,9 +30,14 @@ def test_first_row_per_key_is_stable(spark, rows, parts):
 
 
 def test_each_one_hot_block_sums_to_one(spark, odd):
+    from bizlens.operators.encoding import storable_names
+
     wide = entity_features_job(spark, odd)
-    levels = attribute_levels_job(spark, odd).collect()
-    blocks = {c: [f"{r.attribute}_{r.level}" for r in levels if r.attribute == c] for c in ENCODED_COLUMNS}
+    levels = attribute_levels_job(spark, odd).orderBy("attribute", "position").collect()
+    ordered = [r for c in ENCODED_COLUMNS for r in levels if r.attribute == c]
+    names = storable_names([f"{r.attribute}_{r.level}" for r in ordered])
+    assert wide.columns[2:] == names
+    blocks = {c: [n for n, r in zip(names, ordered) if r.attribute == c] for c in ENCODED_COLUMNS}
     for row in wide.collect():
         for c, cols in blocks.items():
             assert sum(row[x] for x in cols) == 1, (row.business_id, c)
