@@ -70,3 +70,19 @@ def test_fill_missing_text_and_zip_by_position(spark):
     right = spark.createDataFrame([("c", "z"), ("a", "x"), ("b", "y")], "k string, s string")
     rows = zip_by_position([left, right], [("k", True)]).orderBy("row_index").collect()
     assert [(r.row_index, r.k, r.n, r.s) for r in rows] == [(1, "a", 1, "x"), (2, "b", 2, "y"), (3, "c", 3, "z")]
+
+
+def test_cohort_unknown_flags_can_be_kept(spark):
+    from bizlens.plans.cohort import business_cohort
+    from bizlens.sources.schemas import ATTRIBUTE_FIELDS, BUSINESS, HOURS_FIELDS
+
+    def row(bid, delivery, takeout):
+        attrs = tuple({"RestaurantsDelivery": delivery, "RestaurantsTakeOut": takeout}.get(f) for f in ATTRIBUTE_FIELDS)
+        return (bid, "n", "a", "c", "S", "0", 0.0, 0.0, 1.0, 1, 1, attrs, None, tuple(None for _ in HOURS_FIELDS))
+
+    df = spark.createDataFrame(
+        [row("f", "False", None), row("n", "None", "False"), row("t", "True", "False"), row("x", " false ", "no")],
+        BUSINESS,
+    )
+    assert sorted(r.business_id for r in business_cohort(df).collect()) == ["f", "x"]
+    assert sorted(r.business_id for r in business_cohort(df, unknown="keep").collect()) == ["f", "n", "x"]

@@ -81,3 +81,15 @@ def test_p_value_edges():
     assert chi_square_p_value(1e4, 1) == 0.0
     assert chi_square_p_value(3.0, 3) == pytest.approx(0.391625, abs=1e-6)
     assert not math.isnan(chi_square_p_value(30.0, 40))
+
+
+def test_importance_ranking_example(spark):
+    from bizlens.ml.explain import ranked_importances
+
+    top = ranked_importances([0.125, 0.5, 0.375, 0.0], ["a", "b", "c", "d"], 4)
+    df = spark.createDataFrame([(t["rank"], t["feature"], t["importance"]) for t in top], "rank int, f string, i double")
+    rows = df.select("f", F.bround(F.col("i") * 100, 2).alias("pct")).orderBy("rank").collect()
+    assert [(r.f, r.pct) for r in rows] == [("b", 50.0), ("c", 37.5), ("a", 12.5), ("d", 0.0)]
+    assert sum(r.pct for r in rows[:2]) == 87.5
+    assert [t["rank"] for t in ranked_importances([0.5, 0.5, 0.0], ["x", "y", "z"], 2)] == [1, 2]
+    assert [t["feature"] for t in ranked_importances([0.5, 0.5, 0.0], ["x", "y", "z"], 2)] == ["x", "y"]
