@@ -15,13 +15,14 @@ import logging
 import threading
 from dataclasses import dataclass, field
 
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.ml import Pipeline
+from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlens.ml import explain, metrics, models
 from bizlens.ml.chisq import chi_square_scores
+from bizlens.ml.tuning import best_params, cross_validate
 from bizlens.ml.prepare import NUM_FOLDS, assemble, fold_of, in_train, reduce_vector, slot_categories, top_k_slots
 from bizlens.operators.encoding import collect_levels, indicator_name
 from bizlens.plans.cohort import ENCODED_COLUMNS, business_cohort
@@ -323,20 +324,10 @@ def _cross_validated(spark: SparkSession, base_dir: str):
             indexer = data.fitted.get("indexer") or models.slot_indexer(data.reduced)
             data.fitted["indexer"] = indexer
             rf = models.random_forest()
-            from pyspark.ml import Pipeline
-
             pipeline = Pipeline(stages=[indexer, rf])
             grid = ParamGridBuilder().addGrid(rf.featureSubsetStrategy, ["auto", "sqrt"]).build()
-            cv = CrossValidator(
-                estimator=pipeline,
-                estimatorParamMaps=grid,
-                evaluator=BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC", numBins=0),
-                foldCol="fold",
-                numFolds=NUM_FOLDS,
-                parallelism=4,
-                seed=models.SEED,
-            )
-            cv_model = cv.fit(data.train)
+            cv_model = cross_validate(data.train, pipeline, grid, fold_col="fold", num_folds=NUM_FOLDS,
+                                      seed=models.SEED)
             cv_model.bestModel.write().save(f"{data.folder}/models/tuned_forest")
             data.fitted["cv"] = (cv_model, grid)
         return data, data.fitted["cv"]
@@ -345,13 +336,11 @@ def _cross_validated(spark: SparkSession, base_dir: str):
 def cross_validate_forest_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ten-fold choice of the forest's feature-subset strategy and its test ROC area."""
     data, (cv_model, grid) = _cross_validated(spark, base_dir)
-    means = list(cv_model.avgMetrics)
-    best = max(range(len(means)), key=lambda i: (means[i], -i))
     test_area = metrics.curve_areas(models.score(cv_model.bestModel, data.test), "probability")["area_roc"]
-    rows = []
-    for i, pm in enumerate(grid):
-        strategy = [v for p, v in pm.items() if p.name == "featureSubsetStrategy"][0]
-        rows.append((strategy, float(means[i]), i == best, test_area if i == best else None))
+    rows = [
+        (r["params"]["featureSubsetStrategy"], r["mean_metric"], r["is_best"], test_area if r["is_best"] else None)
+        for r in best_params(cv_model, grid)
+    ]
     return spark.createDataFrame(
         rows, "feature_subset_strategy string, mean_area_roc double, is_best boolean, test_area_roc double"
     )

@@ -163,3 +163,28 @@ def sql_over_views(spark: SparkSession, query: str, **tables: DataFrame) -> Data
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
     return spark.sql(query)
+
+
+def nest_flat_fields(df: DataFrame, name: str = "business") -> DataFrame:
+    """Rebuild declared struct columns from flat dotted columns (``attributes.X``).
+
+    Tables exported with flat keys carry one column per struct field, named
+    with a literal dot.  Each declared struct absent from ``df`` is assembled
+    from those columns (null when all of them are null); fields without a
+    column read null.  Other columns keep their declared order.
+    """
+    declared = SCHEMAS[name]
+    present = set(df.columns)
+    cols = []
+    for f in declared.fields:
+        if f.name in present or not isinstance(f.dataType, StructType):
+            cols.append(F.col(f"`{f.name}`") if f.name in present else F.lit(None).cast(f.dataType).alias(f.name))
+            continue
+        parts = [
+            (F.col(f"`{f.name}.{sub.name}`") if f"{f.name}.{sub.name}" in present else F.lit(None))
+            .cast(sub.dataType).alias(sub.name)
+            for sub in f.dataType.fields
+        ]
+        any_set = reduce(lambda a, b: a | b, [p.isNotNull() for p in parts])
+        cols.append(F.when(any_set, F.struct(*parts)).alias(f.name))
+    return df.select(*cols)
