@@ -67,26 +67,49 @@ def review_windows_with_watermark(
     return spark.read.parquet(output)
 
 
+def distinct_rows_stream(stream: DataFrame, output: str, checkpoint: str) -> ChangeLog:
+    """Append each distinct row of ``stream`` to ``output`` once, whenever it arrives.
+
+    A streaming aggregation over the whole row keeps, per distinct row, the
+    first and last micro-batch times it was seen (``current_timestamp`` is the
+    batch's own time, recorded with its offsets, so a replay sees the same
+    value).  A row is new exactly when both are this batch's time.  Unlike
+    ``dropDuplicates``, the aggregation combines copies inside each task before
+    the shuffle, so a large group of identical copies never lands in one task;
+    the state keeps one entry per distinct row across restarts.
+    """
+    columns = stream.columns
+    stamped = stream.withColumn("_seen", F.current_timestamp())
+    seen = stamped.groupBy(*[F.col(f"`{c}`") for c in columns]).agg(
+        F.min("_seen").alias("_first"),
+        F.max("_seen").alias("_last"),
+    )
+    log = ChangeLog(output, columns, stream.schema)
+
+    def new_rows(changed: DataFrame, batch_id: int) -> DataFrame:
+        return changed.where(F.col("_first") == F.col("_last")).select(*[F.col(f"`{c}`") for c in columns])
+
+    writer = seen.writeStream.outputMode("update").foreachBatch(upsert_into(log, new_rows, compact_every=None))
+    run_available(writer, checkpoint)
+    return log
+
+
 def review_stream_dedup(spark: SparkSession, source: str, output: str, checkpoint: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Pass each review id on once; later copies, however late, are dropped.
 
-    The seen ids live in the state store (checkpointed), and the exactly-once
-    file sink appends each first copy.
+    Copies of a review id are identical rows, so distinct rows are distinct ids.
     """
     reviews = stream_table(spark, source, "reviews", max_files_per_trigger)
-    first = reviews.where(F.col("review_id").isNotNull()).dropDuplicates(["review_id"])
-    run_available(first.writeStream.outputMode("append").format("parquet").option("path", output), checkpoint)
-    return spark.read.parquet(output)
+    keyed = reviews.where(F.col("review_id").isNotNull())
+    return distinct_rows_stream(keyed, output, checkpoint).all_rows(spark)
 
 
 def tip_stream_dedup(spark: SparkSession, source: str, output: str, checkpoint: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Pass each distinct tip row on once (all columns equal, nulls equal)."""
     tips = stream_table(spark, source, "tip", max_files_per_trigger)
-    first = tips.dropDuplicates(tips.columns)
-    run_available(first.writeStream.outputMode("append").format("parquet").option("path", output), checkpoint)
-    return spark.read.parquet(output)
+    return distinct_rows_stream(tips, output, checkpoint).all_rows(spark)
 
 
 def _job(spark: SparkSession, base_dir: str, name: str, table: str, fn) -> DataFrame:

@@ -89,6 +89,13 @@ class ChangeLog:
             latest = latest.where(F.col("batch") >= floor)
         return df.join(latest, ["batch", "attempt"], "left_semi").drop("attempt")
 
+    def all_rows(self, spark: SparkSession) -> DataFrame:
+        """Every row written, one attempt per batch (for append-only logs)."""
+        df = self._all(spark)
+        if df is None:
+            return spark.createDataFrame([], self.schema)
+        return df.drop("batch")
+
     def compact(self, spark: SparkSession) -> None:
         """Write the current table as a snapshot of the latest batch.
 

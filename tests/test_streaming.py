@@ -119,3 +119,17 @@ def test_watermarked_windows_emit_each_day_once(spark, odd):
     full = {(r.business_id, r.day): r.n_reviews for r in events.daily_review_counts(
         load_inputs(spark, odd, names=("reviews",)).reviews).collect()}
     assert rows and all(r.n_reviews <= full[(r.business_id, r.day)] for r in rows)
+
+
+def test_dedup_stream_restart_with_copies_arriving_later(spark, odd):
+    folder = tempfile.mkdtemp(prefix="stream-")
+    src, out, ckpt = f"{folder}/src/tip", f"{folder}/o", f"{folder}/c"
+    tips = read_table(spark, odd, "tip")
+    tips.coalesce(1).write.parquet(f"{src}/part-first")
+    first = events.tip_stream_dedup(spark, src, out, ckpt, max_files_per_trigger=1)
+    n_first = first.count()
+    # The whole table arrives again after a stop: every row is a copy by now.
+    tips.coalesce(2).write.parquet(f"{src}/part-again")
+    again = events.tip_stream_dedup(spark, src, out, ckpt, max_files_per_trigger=1)
+    assert again.count() == n_first
+    assert _same(again, load_inputs(spark, odd, names=("tip",)).tip.distinct())
