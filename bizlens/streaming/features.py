@@ -39,7 +39,8 @@ def adoption_report_stream(spark: SparkSession, covid_source: str, business: Dat
     status = covid_status_clean(stream_table(spark, covid_source, "covid", max_files_per_trigger))
     statuses = ChangeLog(f"{output}/status", ["business_id"], status.schema)
     reports = ChangeLog(f"{output}/report", ["state"])
-    cohort = business_cohort(business)
+    # The business side is fixed: derive the cohort once for all micro-batches.
+    cohort = business_cohort(business).persist()
 
     def refresh(changed: DataFrame, batch_id: int) -> None:
         statuses.append(changed, batch_id)
@@ -48,7 +49,10 @@ def adoption_report_stream(spark: SparkSession, covid_source: str, business: Dat
         members = cohort.join(statuses.current(spark), "business_id")
         reports.append(adoption_report(members), batch_id)
 
-    run_available(status.writeStream.outputMode("update").foreachBatch(refresh), checkpoint)
+    try:
+        run_available(status.writeStream.outputMode("update").foreachBatch(refresh), checkpoint)
+    finally:
+        cohort.unpersist()
     return reports.last_batch(spark)
 
 
@@ -132,17 +136,20 @@ def feature_table_stream(spark: SparkSession, sources: dict[str, str], business:
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """The feature table kept current from four streams against the business table."""
     rollups = feature_rollups(_tagged(spark, sources, max_files_per_trigger))
-    cohort = business_cohort(business).select("business_id", "num_of_categories")
+    cohort = business_cohort(business).select("business_id", "num_of_categories").persist()
     log = ChangeLog(output, ["business_id"])
 
     def complete_rows(changed: DataFrame, batch_id: int) -> DataFrame:
         return changed.where("_complete").join(cohort, "business_id").select(*FEATURE_TABLE_COLUMNS)
 
-    run_available(rollups.writeStream.outputMode("update").foreachBatch(upsert_into(log, complete_rows)),
-                  checkpoint)
-    if log.schema is None:
-        log.schema = spark.createDataFrame([], rollups.schema).join(cohort, "business_id").select(
-            *FEATURE_TABLE_COLUMNS).schema
+    try:
+        run_available(rollups.writeStream.outputMode("update").foreachBatch(upsert_into(log, complete_rows)),
+                      checkpoint)
+        if log.schema is None:
+            log.schema = spark.createDataFrame([], rollups.schema).join(cohort, "business_id").select(
+                *FEATURE_TABLE_COLUMNS).schema
+    finally:
+        cohort.unpersist()
     return log.current(spark)
 
 
