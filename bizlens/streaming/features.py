@@ -26,7 +26,7 @@ from bizlens.plans.cohort import (
     covid_status_clean,
 )
 from bizlens.plans.features import AS_OF, FEATURE_TABLE_COLUMNS
-from bizlens.plans.reports import adoption_report
+from bizlens.plans.reports import ADOPTION_COLUMNS, rank_by_rate
 from bizlens.session import run_folder
 from bizlens.sources.tables import load_inputs, table_path
 from bizlens.streaming.tables import COMPACT_EVERY, ChangeLog, run_available, stream_table, upsert_into
@@ -35,19 +35,52 @@ from bizlens.streaming.tables import COMPACT_EVERY, ChangeLog, run_available, st
 def adoption_report_stream(spark: SparkSession, covid_source: str, business: DataFrame,
                            output: str, checkpoint: str,
                            max_files_per_trigger: int | None = None) -> DataFrame:
-    """The state adoption report, replaced after every micro-batch of status rows."""
+    """The state adoption report, replaced after every micro-batch of status rows.
+
+    Each micro-batch is applied as a delta: the businesses whose kept status
+    row changed add their new row and withdraw their previous one (read from
+    the status log as of earlier batches, so a replayed batch computes the same
+    delta), per-state member and adopter counts are updated in their own log,
+    and the small per-state table is ranked into the report.
+    """
     status = covid_status_clean(stream_table(spark, covid_source, "covid", max_files_per_trigger))
     statuses = ChangeLog(f"{output}/status", ["business_id"], status.schema)
+    counts = ChangeLog(f"{output}/counts", ["state"], "state string, n_new bigint, n_all bigint")
     reports = ChangeLog(f"{output}/report", ["state"])
     # The business side is fixed: derive the cohort once for all micro-batches.
-    cohort = business_cohort(business).persist()
-
-    def refresh(changed: DataFrame, batch_id: int) -> None:
-        statuses.append(changed, batch_id)
+    cohort = business_cohort(business).select("business_id", "state").persist()
+
+    def members(rows: DataFrame, sign: int) -> DataFrame:
+        return cohort.join(rows.select("business_id", "label"), "business_id").select(
+            "state", F.lit(sign).alias("d_all"), F.when(F.col("label") == 1, sign).otherwise(0).alias("d_new")
+        )
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        statuses.append(batch, batch_id)
+        changed = statuses.batch_rows(spark, batch_id)
+        previous = statuses.current(spark, before=batch_id).join(
+            changed.select("business_id"), "business_id", "left_semi"
+        )
+        delta = members(changed, 1).unionByName(members(previous, -1)).groupBy("state").agg(
+            F.sum("d_new").alias("d_new"), F.sum("d_all").alias("d_all")
+        )
+        updated = (
+            counts.current(spark, before=batch_id)
+            .join(delta, "state", "full_outer")
+            .select(
+                "state",
+                (F.coalesce("n_new", F.lit(0)) + F.coalesce("d_new", F.lit(0))).cast("long").alias("n_new"),
+                (F.coalesce("n_all", F.lit(0)) + F.coalesce("d_all", F.lit(0))).cast("long").alias("n_all"),
+            )
+        )
+        counts.append(updated.join(delta.select("state"), "state", "left_semi"), batch_id)
+        rates = counts.current(spark, before=batch_id + 1).where(F.col("n_new") > 0).withColumn(
+            "percentage", (F.col("n_new") / F.col("n_all")) * F.lit(100.0)
+        )
+        reports.append(rank_by_rate(rates, "state").select(*ADOPTION_COLUMNS), batch_id)
         if (batch_id + 1) % COMPACT_EVERY == 0:
             statuses.compact(spark)
-        members = cohort.join(statuses.current(spark), "business_id")
-        reports.append(adoption_report(members), batch_id)
+            counts.compact(spark)
 
     try:
         run_available(status.writeStream.outputMode("update").foreachBatch(refresh), checkpoint)

@@ -76,11 +76,13 @@ class ChangeLog:
         attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         rows.write.parquet(f"{self.path}/batch={batch_id}/attempt={attempt}")
 
-    def _all(self, spark: SparkSession) -> DataFrame | None:
+    def _all(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
         try:
             df = spark.read.option("basePath", self.path).parquet(self.path)
         except Exception:
             return None
+        if before is not None:
+            df = df.where(F.col("batch") < before)
         df = df.withColumn("attempt", F.col("attempt").cast("string"))
         latest = df.groupBy("batch").agg(F.max("attempt").alias("attempt"))
         # The newest snapshot holds every key as of its batch: older batches are skipped.
@@ -89,6 +91,13 @@ class ChangeLog:
             latest = latest.where(F.col("batch") >= floor)
         return df.join(latest, ["batch", "attempt"], "left_semi").drop("attempt")
 
+    def batch_rows(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows written by one batch (its latest attempt)."""
+        df = self._all(spark, before=batch_id + 1)
+        if df is None:
+            return spark.createDataFrame([], self.schema)
+        return df.where(F.col("batch") == batch_id).drop("batch")
+
     def all_rows(self, spark: SparkSession) -> DataFrame:
         """Every row written, one attempt per batch (for append-only logs)."""
         df = self._all(spark)
@@ -110,9 +119,9 @@ class ChangeLog:
         attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}{_SNAPSHOT}"
         self.current(spark).write.parquet(f"{self.path}/batch={top}/attempt={attempt}")
 
-    def current(self, spark: SparkSession) -> DataFrame:
-        """The latest row of every key."""
-        df = self._all(spark)
+    def current(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """The latest row of every key (as of batches below ``before`` if given)."""
+        df = self._all(spark, before)
         if df is None:
             return spark.createDataFrame([], self.schema)
         cols = [c for c in df.columns if c != "batch"]

@@ -133,3 +133,29 @@ def test_dedup_stream_restart_with_copies_arriving_later(spark, odd):
     again = events.tip_stream_dedup(spark, src, out, ckpt, max_files_per_trigger=1)
     assert again.count() == n_first
     assert _same(again, load_inputs(spark, odd, names=("tip",)).tip.distinct())
+
+
+def test_report_stream_moves_counts_when_a_kept_row_is_replaced(spark):
+    from bizlens.sources.schemas import ATTRIBUTE_FIELDS, BUSINESS, COVID, HOURS_FIELDS
+
+    def biz(bid, state):
+        attrs = tuple("False" if f in ("RestaurantsDelivery", "RestaurantsTakeOut") else None for f in ATTRIBUTE_FIELDS)
+        return (bid, "n", "a", "c", state, "0", 0.0, 0.0, 1.0, 1, 1, attrs, None, tuple(None for _ in HOURS_FIELDS))
+
+    # Made-up rows for the test.
+    business = spark.createDataFrame([biz("a", "S1"), biz("b", "S1"), biz("c", "S2")], BUSINESS)
+    folder = tempfile.mkdtemp(prefix="stream-")
+    first = [("a", "x", "FALSE", None, None, None, None, None, None),
+             ("b", "x", "TRUE", None, None, None, None, None, None),
+             ("c", "x", "TRUE", None, None, None, None, None, None)]
+    spark.createDataFrame(first, COVID).coalesce(1).write.parquet(f"{folder}/src/p1")
+    out, ckpt = f"{folder}/o", f"{folder}/c"
+    r1 = stream_features.adoption_report_stream(spark, f"{folder}/src", business, out, ckpt, 1)
+    assert sorted((r.state, r.n_new, r.n_all) for r in r1.collect()) == [("S1", 1, 2), ("S2", 1, 1)]
+    # A row for "a" that sorts first ("a" < "x" in highlights) arrives later and flips its label;
+    # a row for "c" that sorts last changes nothing.
+    later = [("a", "a", "TRUE", None, None, None, None, None, None),
+             ("c", "z", "FALSE", None, None, None, None, None, None)]
+    spark.createDataFrame(later, COVID).coalesce(1).write.parquet(f"{folder}/src/p2")
+    r2 = stream_features.adoption_report_stream(spark, f"{folder}/src", business, out, ckpt, 1)
+    assert sorted((r.state, r.n_new, r.n_all, r.rank) for r in r2.collect()) == [("S1", 2, 2, 1), ("S2", 1, 1, 2)]
