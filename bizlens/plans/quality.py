@@ -12,22 +12,18 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from bizlens.functions.dates import leading_year, parse_event_time, parse_leading_date
 from bizlens.operators.profiling import key_audit, null_counts, rows_differing, value_counts
 from bizlens.plans.cohort import COHORT_FLAGS, LABEL_SOURCE
 from bizlens.session import run_folder
 from bizlens.sources.schemas import ATTRIBUTE_FIELDS, COVID_STATUS_COLUMNS, KEYS, SCHEMAS
-from bizlens.sources.tables import load_inputs, load_sources_report, read_table
+from bizlens.sources.tables import load_inputs, load_sources_report, read_table, register_views
 
 
 def load_sources_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validate and load the six inputs; report rows kept, rows dropped, width."""
-    inputs = load_inputs(spark, base_dir)
-    from bizlens.sources.tables import register_views
-
-    register_views(inputs)
+    register_views(load_inputs(spark, base_dir))
     return load_sources_report(spark, base_dir)
 
 
