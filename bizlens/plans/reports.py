@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bizlens.functions.dates import parse_event_time
 from bizlens.functions.text import clean_items, folded_text
 from bizlens.operators.indexing import ordinal_index
 from bizlens.operators.segments import segment_rate
@@ -178,6 +179,23 @@ def attribute_adoption_lift(members: DataFrame, one_hot: DataFrame) -> DataFrame
     return rates.select("attribute", "level", "n_new", "n_all", "percentage", lift.alias("lift"))
 
 
+def state_adoption_trend(members: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Adoption share per state and year of each member's latest readable review.
+
+    Reviews are reduced to one latest time per business before the join;
+    members without a readable review form a null year of their own.
+    """
+    latest = (
+        reviews.where(F.col("business_id").isNotNull())
+        .groupBy("business_id")
+        .agg(F.max(parse_event_time(F.col("date"))).alias("_latest"))
+    )
+    joined = members.select("business_id", "state", "label").join(latest, "business_id", "left")
+    return segment_rate(
+        joined.withColumn("last_review_year", F.year("_latest")), ["state", "last_review_year"], keep_zero=True
+    ).select("state", "last_review_year", "n_new", "n_all", "percentage")
+
+
 # Jobs over a folder of raw inputs.
 
 
@@ -243,3 +261,10 @@ def top_reviewed_per_state_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten most-reviewed businesses of each state by review rows."""
     inputs = load_inputs(spark, base_dir, names=("business", "reviews"))
     return top_reviewed_per_state(inputs.business, inputs.keyed("reviews"))
+
+
+def state_adoption_trend_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Adoption share per state split by the year of each member's latest review."""
+    inputs = load_inputs(spark, base_dir, names=("business", "covid", "reviews"))
+    members = labelled_cohort(business_cohort(inputs.business), covid_status_clean(inputs.keyed("covid")))
+    return state_adoption_trend(members, inputs.keyed("reviews"))

@@ -89,3 +89,18 @@ SELECT attribute, level, n_new, n_all, (n_new / n_all) * 100.0 AS percentage,
        CASE WHEN base.pct <> 0 THEN ((n_new / n_all) * 100.0) / base.pct END AS lift
 FROM r, base
 """
+
+STATE_ADOPTION_TREND_SQL = f"""
+WITH m AS ({LABELLED_COHORT_SQL}),
+r AS (
+  SELECT business_id,
+         max(CASE WHEN regexp_full_match(date, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}')
+                       AND CAST(substr(date, 18, 2) AS INTEGER) < 60
+                  THEN try_strptime(date, '%Y-%m-%d %H:%M:%S') END) AS latest
+  FROM reviews WHERE business_id IS NOT NULL GROUP BY business_id
+)
+SELECT state, CAST(year(latest) AS INTEGER) AS last_review_year,
+       count(*) FILTER (WHERE label = 1) AS n_new, count(*) AS n_all,
+       (count(*) FILTER (WHERE label = 1) / count(*)) * 100.0 AS percentage
+FROM m LEFT JOIN r USING (business_id) GROUP BY state, year(latest)
+"""
