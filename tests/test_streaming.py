@@ -159,3 +159,14 @@ def test_report_stream_moves_counts_when_a_kept_row_is_replaced(spark):
     spark.createDataFrame(later, COVID).coalesce(1).write.parquet(f"{folder}/src/p2")
     r2 = stream_features.adoption_report_stream(spark, f"{folder}/src", business, out, ckpt, 1)
     assert sorted((r.state, r.n_new, r.n_all, r.rank) for r in r2.collect()) == [("S1", 2, 2, 1), ("S2", 1, 1, 2)]
+
+
+def test_report_stream_with_compaction_every_batch(spark, odd, monkeypatch):
+    monkeypatch.setattr(stream_features, "COMPACT_EVERY", 1)
+    folder = tempfile.mkdtemp(prefix="stream-")
+    _split(spark, odd, "covid", 3, folder)
+    business = load_inputs(spark, odd, names=("business",)).business
+    report = stream_features.adoption_report_stream(
+        spark, f"{folder}/src/covid", business, f"{folder}/o", f"{folder}/c", 1
+    )
+    assert _same(report, reports.adoption_report_job(spark, odd))
