@@ -142,19 +142,21 @@ COMPACT_EVERY = 100
 
 
 def upsert_into(
-    log: ChangeLog, transform: BatchFn | None = None, compact_every: int | None = COMPACT_EVERY
+    log: ChangeLog, transform: BatchFn | None = None, compact_every: int | None = -1
 ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing each batch's (transformed) rows to ``log``.
 
-    Every ``compact_every`` batches the log is compacted, so reads stay bounded
-    by the table size rather than the stream's age.
+    Every ``compact_every`` batches (default ``COMPACT_EVERY``, read when a
+    batch runs; ``None`` never) the log is compacted, so reads stay bounded by
+    the table size rather than the stream's age.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         out = transform(batch, batch_id) if transform else batch
         if out is not None:
             log.append(out, batch_id)
-            if compact_every and (batch_id + 1) % compact_every == 0:
+            every = COMPACT_EVERY if compact_every == -1 else compact_every
+            if every and (batch_id + 1) % every == 0:
                 log.compact(batch.sparkSession)
 
     return write

@@ -170,3 +170,16 @@ def test_report_stream_with_compaction_every_batch(spark, odd, monkeypatch):
         spark, f"{folder}/src/covid", business, f"{folder}/o", f"{folder}/c", 1
     )
     assert _same(report, reports.adoption_report_job(spark, odd))
+
+
+def test_feature_table_stream_with_compaction_every_batch(spark, odd, monkeypatch):
+    from bizlens.streaming import tables
+
+    monkeypatch.setattr(tables, "COMPACT_EVERY", 1)
+    folder = tempfile.mkdtemp(prefix="stream-")
+    for n in ("checkin", "reviews", "tip", "covid"):
+        _split(spark, odd, n, 2, folder)
+    sources = {n: f"{folder}/src/{n}" for n in ("checkin", "reviews", "tip", "covid")}
+    business = load_inputs(spark, odd, names=("business",)).business
+    got = stream_features.feature_table_stream(spark, sources, business, f"{folder}/o", f"{folder}/c", 1)
+    assert _same(got, features.feature_table_job(spark, odd))
