@@ -26,8 +26,8 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 #: Bytes of text that are encoded at a time, and chunks whose ids are remembered.
-_SLICE_BYTES = 4 << 20
-_REMEMBERED = 600_000
+_SLICE_BYTES = 2 << 20
+_REMEMBERED = 250_000
 
 
 def byte_characters() -> dict[int, str]:
