@@ -213,6 +213,24 @@ def build_filter(texts: DataFrame, n_tokens: int, max_bytes: int = 64 << 20) ->
     return NgramFilter(bits.reshape(-1), segments)
 
 
+def _frequent_words(counts: DataFrame, most: int) -> dict[str, int]:
+    """The counts of the most frequent words, ``most`` of them or somewhat fewer.
+
+    A histogram of counts, eight steps to a doubling, gives the count from which on words
+    are taken, so that no task and not the driver has to sort all words.
+    """
+    step = F.floor(F.log2("n") * 8)
+    least, taken = None, 0
+    for row in counts.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
+        taken += row["count"]
+        if taken > most:
+            break
+        least = row["step"]
+    if least is None:
+        return {}
+    return {r["word"]: r["n"] for r in counts.where(step >= least).toLocalIterator()}
+
+
 def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", text_column: str = "text",
                 head_words: int = 200_000, max_filter_bytes: int = 64 << 20) -> DataFrame:
     """The log10 probability of every whole text under a model of the training texts.
@@ -233,8 +251,7 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
     n_tokens, n_words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     spark = docs.sparkSession
     grams = spark.sparkContext.broadcast(build_filter(learned, n_tokens, max_filter_bytes))
-    head = counts.orderBy(F.desc("n"), "word").limit(head_words).toPandas()
-    frequent = spark.sparkContext.broadcast(dict(zip(head["word"], head["n"].astype(int), strict=True)))
+    frequent = spark.sparkContext.broadcast(_frequent_words(counts, head_words))
     total = n_tokens + n_words + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
