@@ -34,8 +34,8 @@ PROBES = 3
 #: Weight of word pairs against single words.
 PAIR_WEIGHT = 0.4
 
-_SLICE_BYTES = 2 << 20
-_GRAMS_AT_ONCE = 4_000_000
+_SLICE_BYTES = 1 << 20
+_GRAMS_AT_ONCE = 2_000_000
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
