@@ -13,9 +13,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Exact review/check-in time layout: yyyy-MM-dd HH:mm:ss, nothing around it.
-_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+# ``\z`` is the very end; ``$`` would also match before a final newline.
+_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z"
 # A calendar date at the start of the text, followed by its end, a space or T.
-_LEADING_DATE_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})(?:$|[ T])"
+_LEADING_DATE_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})(?:\z|[ T])"
 # Leading and trailing white space.
 _EDGE_SPACE_PATTERN = r"^\s+|\s+$"
 
@@ -69,7 +70,18 @@ def leading_year(col: Column) -> Column:
     Null when those four characters are not all digits.
     """
     head = F.substring(F.regexp_replace(col, " ", ""), 1, 4)
-    return F.when(head.rlike(r"^\d{4}$"), head.cast("int"))
+    return F.when(head.rlike(r"^\d{4}\z"), head.cast("int"))
+
+
+def as_utc_instant(time: Column) -> Column:
+    """The instant at which clocks in UTC show ``time``, whatever the session's time zone."""
+    seconds = F.unix_date(F.to_date(time)) * F.lit(86400).cast("long")
+    return F.timestamp_seconds(seconds + F.hour(time) * 3600 + F.minute(time) * 60 + F.second(time))
+
+
+def utc_date(instant: Column) -> Column:
+    """The calendar date in UTC at an instant, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86400).cast("int"))
 
 
 def days_before(as_of: str | _dt.date, date_col: Column) -> Column:

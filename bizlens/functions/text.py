@@ -20,6 +20,14 @@ def clean_items(col: Column) -> Column:
     return F.array_distinct(F.filter(items, lambda x: x != F.lit("")))
 
 
+def short_key(col: Column) -> Column:
+    """Text that stands for ``col`` in comparisons but stays short enough to shuffle.
+
+    Over 64 characters, a mark and the SHA-256 of the text; shorter text as it is.
+    """
+    return F.when(F.length(col) > 64, F.concat(F.lit("#"), F.sha2(col, 256))).otherwise(col)
+
+
 def folded_text(col: Column) -> Column:
     """Trimmed, lower-cased text; null when nothing is left."""
     folded = F.lower(F.regexp_replace(col, r"^\s+|\s+$", ""))

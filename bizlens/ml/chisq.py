@@ -10,12 +10,12 @@ lower incomplete gamma function, the way common statistics libraries do.
 from __future__ import annotations
 
 import math
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _EPS = 1e-14
-_MAX_ITER = 100_000
 _TINY = 1e-300
 
 
@@ -24,23 +24,25 @@ def _prefactor(a: float, x: float) -> float:
 
 
 def _lower_series(a: float, x: float) -> float:
-    term = 1.0 / a
-    total = term
-    n = 0.0
-    while abs(term / total) > _EPS and n < _MAX_ITER and not math.isinf(total):
-        n += 1.0
+    """Summed until terms no longer matter; they shrink once n exceeds x - a."""
+    term = total = 1.0 / a
+    for n in count(1):
         term *= x / (a + n)
         total += term
-    return _prefactor(a, x) * total
+        if term <= _EPS * total:
+            return _prefactor(a, x) * total
 
 
 def _upper_fraction(a: float, x: float) -> float:
-    """Upper regularized gamma by a continued fraction (modified Lentz)."""
+    """Upper regularized gamma by a continued fraction (modified Lentz).
+
+    It converges for x above a + 1, after about the square root of a steps at worst.
+    """
     b = x + 1.0 - a
     c = 1.0 / _TINY
-    d = 1.0 / b if b != 0 else 1.0 / _TINY
+    d = 1.0 / b
     h = d
-    for i in range(1, _MAX_ITER):
+    for i in count(1):
         an = -i * (i - a)
         b += 2.0
         d = an * d + b
@@ -51,14 +53,15 @@ def _upper_fraction(a: float, x: float) -> float:
         delta = d * c
         h *= delta
         if abs(delta - 1.0) < _EPS:
-            break
-    return _prefactor(a, x) * h
+            return _prefactor(a, x) * h
 
 
 def regularized_gamma_p(a: float, x: float) -> float:
-    """P(a, x), the regularized lower incomplete gamma function."""
+    """P(a, x), the regularized lower incomplete gamma function, for finite a > 0."""
     if x <= 0:
         return 0.0
+    if math.isinf(x):
+        return 1.0
     if x >= a + 1.0:
         return 1.0 - _upper_fraction(a, x)
     return _lower_series(a, x)
@@ -74,50 +77,30 @@ def chi_square_p_value(statistic: float, dof: int) -> float:
 def chi_square_statistics(rows: DataFrame, features: str = "features", label: str = "label") -> DataFrame:
     """Per 0-based slot position: Pearson statistic and degrees of freedom.
 
-    One aggregation counts every (slot, value) pair per class, combined inside
-    each task before the shuffle; per-slot class totals (one row per slot) are
-    collected and the statistic is summed per slot from the counted pairs.
+    Every (slot, value) pair is counted per class, combined inside each task
+    before the shuffle.  With o the count of a value in a class, r that of the
+    value, c that of the class and n that of the slot, the statistic is
+    n * (sum of o * o / (r * c) - 1), so one more aggregation per slot suffices.
     """
-    spark = rows.sparkSession
-    classes = [r[0] for r in rows.select(F.col(label)).where(F.col(label).isNotNull()).distinct().collect()]
-    classes.sort()
-    pairs = rows.where(F.col(label).isNotNull()).select(
-        F.posexplode(features).alias("position", "value"), F.col(label).alias("y")
-    )
-    cells = pairs.groupBy("position", "value").agg(
-        *[F.count_if(F.col("y") == F.lit(c)).alias(f"o{i}") for i, c in enumerate(classes)]
-    ).persist()
-    totals = cells.groupBy("position").agg(
-        F.count(F.lit(1)).alias("n_values"),
+    labelled = rows.where(F.col(label).isNotNull())
+    classes = sorted(r[0] for r in labelled.select(label).distinct().collect())
+    if not classes:
+        return rows.sparkSession.createDataFrame([], "position int, statistic double, dof int")
+    cells = labelled.select(F.posexplode(features).alias("position", "value"), F.col(label).alias("y")).groupBy(
+        "position", "value"
+    ).agg(F.count("*").alias("r"), *[F.count_if(F.col("y") == c).alias(f"o{i}") for i, c in enumerate(classes)])
+    slots = cells.groupBy("position").agg(
+        F.count("*").alias("n_values"), F.sum("r").alias("n"),
         *[F.sum(f"o{i}").alias(f"c{i}") for i in range(len(classes))],
-    ).collect()
-    per_slot = {r["position"]: r for r in totals}
-    if not per_slot:
-        cells.unpersist()
-        return spark.createDataFrame([], "position int, statistic double, dof int")
-
-    def slot_map(field: str):
-        return F.create_map(*[x for p, r in per_slot.items() for x in (F.lit(p), F.lit(r[field]))])
-
-    class_totals = [F.element_at(slot_map(f"c{i}"), F.col("position")) for i in range(len(classes))]
-    n = sum(class_totals[1:], class_totals[0])
-    r = sum([F.col(f"o{i}") for i in range(1, len(classes))], F.col("o0"))
-    terms = []
-    for i, c_total in enumerate(class_totals):
-        e = r * c_total / n
-        terms.append(F.when(e > 0, (F.col(f"o{i}") - e) ** 2 / e).otherwise(0.0))
-    contribution = sum(terms[1:], terms[0])
-    stats = {
-        row["position"]: float(row["statistic"] or 0.0)
-        for row in cells.groupBy("position").agg(F.sum(contribution).alias("statistic")).collect()
-    }
-    cells.unpersist()
-    n_classes = {p: sum(1 for i in range(len(classes)) if (r[f"c{i}"] or 0) > 0) for p, r in per_slot.items()}
-    out = []
-    for p, r in per_slot.items():
-        dof = (int(r["n_values"]) - 1) * (n_classes[p] - 1)
-        out.append((int(p), stats[p] if dof > 0 else 0.0, int(dof)))
-    return spark.createDataFrame(out, "position int, statistic double, dof int")
+        *[F.sum(F.col(f"o{i}") * F.col(f"o{i}") / F.col("r")).alias(f"s{i}") for i in range(len(classes))],
+    )
+    shares = sum((F.col(f"s{i}") / F.col(f"c{i}") for i in range(len(classes))), F.lit(0.0))
+    dof = (F.col("n_values") - 1) * (len(classes) - 1)
+    return slots.select(
+        "position",
+        F.when(dof > 0, F.greatest(F.col("n") * (shares - 1), F.lit(0.0))).otherwise(0.0).alias("statistic"),
+        dof.cast("int").alias("dof"),
+    )
 
 
 def chi_square_scores(rows: DataFrame, features: str = "features", label: str = "label") -> list[dict]:

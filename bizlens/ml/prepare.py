@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.ml.functions import array_to_vector
 
+from bizlens.operators.encoding import indicator_array, level_slots
+
 # Salts that make the split and the folds independent hashes of the key.
 SPLIT_SALT = "train-test"
 FOLD_SALT = "cv-fold"
@@ -36,22 +38,25 @@ def assemble(
     rows: DataFrame,
     key: str,
     numeric: Sequence[str],
-    indicators: Sequence[tuple[str, str]],
+    encoded: Sequence[str],
+    slots: DataFrame,
+    width: int,
     label: str = "label",
 ) -> DataFrame:
     """``(key, features array<double>, label, has_null)`` for every row.
 
-    Indicators are ``(column, level)`` pairs: 1.0 when the row's column holds
-    that level, else 0.0.  ``has_null`` marks rows with any null feature.
+    The ``numeric`` columns come first, then ``width`` indicators of the levels
+    in the ``encoded`` columns, at the places that ``slots`` gives (attribute,
+    level, slot).  ``has_null`` marks rows with any null feature.
     """
-    parts = [F.col(c).cast("double") for c in numeric]
-    parts += [F.when(F.col(f"`{a}`") == F.lit(lv), 1.0).otherwise(0.0) for a, lv in indicators]
-    feats = F.array(*parts)
-    return rows.select(
+    hot = level_slots(rows, key, encoded, slots)
+    numbers = F.array(*[F.col(c).cast("double") for c in numeric])
+    places = F.coalesce("slots", F.array().cast("array<int>"))
+    return rows.join(hot, key, "left").select(
         F.col(key),
-        feats.alias("features"),
+        F.concat(numbers, indicator_array(places, width)).alias("features"),
         F.col(label).cast("int").alias(label),
-        F.exists(feats, lambda x: x.isNull()).alias("has_null"),
+        F.exists(numbers, lambda x: x.isNull()).alias("has_null"),
     )
 
 

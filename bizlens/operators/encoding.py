@@ -1,19 +1,20 @@
-"""Categorical encoding: sparse indicator cells, level lists and wide 0/1 blocks.
+"""Categorical encoding: sparse indicator cells, level lists and 0/1 blocks.
 
 The sparse form (one row per entity and encoded column) is computed in one pass
-with no shuffle.  The wide form needs the level list on the driver to name its
-columns; that list is bounded by ``max_levels`` and collected once.
+with no shuffle.  A block as an array is filled from the places of an entity's
+levels, so its cost does not depend on one expression per level.  A block as
+columns needs an expression and a name for each level: at ten thousand levels,
+planning it takes a driver with several gigabytes of memory.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-
 def one_hot_cells(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """One row per entity and encoded column: ``(key, attribute, level)``.
 
@@ -39,16 +40,34 @@ def indicator_name(attribute: str, level: str | None) -> str:
     return f"{attribute}_{level}"
 
 
-def collect_levels(levels: DataFrame, columns: Sequence[str], max_levels: int = 10_000) -> list[tuple[str, str]]:
-    """The (attribute, level) pairs in block order, collected once and bounded."""
-    rows = levels.select("attribute", "level", "position").limit(max_levels + 1).collect()
-    if len(rows) > max_levels:
-        raise ValueError(f"more than max_levels={max_levels} levels; encode fewer columns")
+def collect_levels(levels: DataFrame, columns: Sequence[str]) -> list[tuple[str, str]]:
+    """The (attribute, level) pairs in block order, one for each indicator."""
     order = {c: i for i, c in enumerate(columns)}
+    rows = levels.select("attribute", "level", "position").collect()
     rows.sort(key=lambda r: (order[r["attribute"]], r["position"]))
     return [(r["attribute"], r["level"]) for r in rows]
 
 
+def level_slots(df: DataFrame, key: str, columns: Sequence[str], slots: DataFrame) -> DataFrame:
+    """Per entity, ``slots``: the ascending places of its levels in the indicator block.
+
+    ``slots`` lists the block: attribute, level and 0-based slot.  Levels that it does
+    not hold set no indicator; an entity with none of its levels in it has no row.
+    """
+    return one_hot_cells(df, key, columns).join(slots, ["attribute", "level"]).groupBy(key).agg(
+        F.sort_array(F.collect_set("slot")).alias("slots"))
+
+
+def indicator_array(slots: Column, width: int) -> Column:
+    """``width`` doubles: 1 at each of the ascending places ``slots``, else 0."""
+    def up_to(slot: Column, i: Column) -> Column:
+        before = F.coalesce(F.get(slots, i - 1), F.lit(-1))
+        return F.array_append(F.array_repeat(F.lit(0.0), slot - before - 1), F.lit(1.0))
+
+    last = F.coalesce(F.get(slots, F.size(slots) - 1), F.lit(-1))
+    return F.concat(F.flatten(F.transform(slots, up_to)), F.array_repeat(F.lit(0.0), F.lit(width) - last - 1))
+
+
 def wide_indicators(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> list:
     """0/1 indicator columns, one per (attribute, level), named ``attribute_level``."""
     return [
@@ -61,10 +80,13 @@ def storable_names(names: list[str]) -> list[str]:
     """Names kept exact, except that a name equal to an earlier one when case is
     ignored (``Alcohol_None`` after ``Alcohol_none``) gets a ``__2``, ``__3``...
     suffix, since columnar writers compare names case-insensitively."""
-    seen: dict[str, int] = {}
+    taken: set[str] = set()
     out = []
     for n in names:
-        key = n.lower()
-        seen[key] = seen.get(key, 0) + 1
-        out.append(n if seen[key] == 1 else f"{n}__{seen[key]}")
+        name, copy = n, 1
+        while name.lower() in taken:
+            copy += 1
+            name = f"{n}__{copy}"
+        taken.add(name.lower())
+        out.append(name)
     return out

@@ -1,44 +1,26 @@
 """Global ordering operators that never move all rows into one task.
 
 A plain ``row_number().over(Window.orderBy(...))`` sends every row to a single
-partition.  These operators instead cut the order into ranges: a count sizes a
-deterministic, hash-chosen sample of the order key (about ``2 * _SAMPLE_ROWS``
-keys, whatever the number of tasks), the sorted sample fixes range boundaries,
-each row's range is a pure function of its own values, per-range totals (one
-small row per range) give each range its offset, and numbering or running sums
-happen within ranges in parallel.  Inputs of at most ``_SAMPLE_ROWS`` rows form
-a single range, a proven bound.  The result does not depend on how the input is
-split into files or partitions.
+partition.  These operators store their input, so it is computed once, and let
+Spark sort the stored rows into ranges of about equal size.  Each row is stored
+again with the number of its range; the totals of the ranges (one small row
+each) give every range its start, and numbering or running sums happen within
+the ranges in parallel.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bizlens.session import write_result
+
 # An order is a list of (column name, ascending) pairs; nulls sort last.
 Order = Sequence[tuple[str, bool]]
 
-_SAMPLE_ROWS = 16384
-_MIN_SAMPLE_PER_RANGE = 16
-
-
-def _order_key(df: DataFrame, order: Order) -> Column:
-    parts = []
-    types = dict(df.dtypes)
-    for i, (name, ascending) in enumerate(order):
-        col = F.col(f"`{name}`")
-        if not ascending:
-            if types[name] in ("string", "boolean", "date", "timestamp", "timestamp_ntz"):
-                raise ValueError(f"descending order needs a numeric column, got {name}")
-            col = -col
-        parts.append(col.isNull().alias(f"n{i}"))
-        parts.append(col.alias(f"v{i}"))
-    return F.struct(*parts)
-
 
 def _sort_columns(order: Order) -> list[Column]:
     return [
@@ -47,98 +29,52 @@ def _sort_columns(order: Order) -> list[Column]:
     ]
 
 
-def _range_of(df: DataFrame, order: Order, max_ranges: int | None) -> tuple[DataFrame, int, int | None]:
-    """Attach ``_range``: the index of the order range holding each row.
+def _in_ranges(df: DataFrame, order: Order, ranges: int | None) -> DataFrame:
+    """The rows of ``df`` with ``_range``, the number of the order range holding each."""
+    stored = write_result(df, "ordering", "rows")
+    split = [ranges] if ranges else []
+    ranged = stored.repartitionByRange(*split, *_sort_columns(order))
+    return write_result(ranged.withColumn("_range", F.spark_partition_id()), "ordering", "ranges")
 
-    Also returns the number of ranges and, when the input is small enough to be
-    one bounded range, its row count (otherwise None).
-    """
-    spark = df.sparkSession
-    keyed = df.withColumn("_okey", _order_key(df, order))
-    n = keyed.count()
-    if n <= _SAMPLE_ROWS:
-        return keyed.withColumn("_range", F.lit(0)).drop("_okey"), 1, n
-    # Deterministic sample of about 2 * _SAMPLE_ROWS keys: keep rows whose key
-    # hash falls below a threshold, so no task ever sends more than its share.
-    fraction = min(1.0, 2.0 * _SAMPLE_ROWS / n)
-    cutoff = min(int(fraction * (2**63 - 1)), 2**63 - 1)
-    unsigned_hash = F.shiftrightunsigned(F.xxhash64("_okey"), 1)
-    sample = keyed.where(unsigned_hash <= F.lit(cutoff)).select("_okey").orderBy("_okey").collect()
-    if max_ranges is None:
-        max_ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    n_ranges = max(1, min(max_ranges, len(sample) // _MIN_SAMPLE_PER_RANGE))
-    bounds = []
-    for j in range(1, n_ranges):
-        b = sample[j * len(sample) // n_ranges][0]
-        if not bounds or b != bounds[-1]:
-            bounds.append(b)
-    key_type = keyed.schema["_okey"].dataType
-    if not bounds:
-        return keyed.withColumn("_range", F.lit(0)).drop("_okey"), 1, None
-    lit_bounds = [
-        F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(b, key_type.fields)])
-        for b in bounds
-    ]
-    range_idx = reduce(
-        lambda a, b: a + b, [(F.col("_okey") >= lb).cast("int") for lb in lit_bounds]
-    )
-    return keyed.withColumn("_range", range_idx).drop("_okey"), len(bounds) + 1, None
 
-
-def _offsets(per_range: dict[int, list], n_ranges: int, width: int) -> list[list]:
-    running = [0] * width
-    out = []
-    for r in range(n_ranges):
-        out.append(list(running))
-        totals = per_range.get(r, [0] * width)
-        running = [a + (b or 0) for a, b in zip(running, totals)]
-    return out
+def _start_of_range(totals: dict[int, int]) -> Column:
+    """What all ranges before a row's own add up to."""
+    width = max(totals, default=0) + 1
+    starts = accumulate((totals.get(r) or 0 for r in range(width - 1)), initial=0)
+    return F.element_at(F.array(*[F.lit(s).cast("long") for s in starts]), F.col("_range") + 1)
 
 
-def ordinal_index(
-    df: DataFrame, order: Order, name: str = "row_index", max_ranges: int | None = None
-) -> DataFrame:
+def ordinal_index(df: DataFrame, order: Order, name: str = "row_index", ranges: int | None = None) -> DataFrame:
     """Add ``name``: positions 1..n without gaps in the given total order.
 
-    The order should be total (ties are numbered arbitrarily).
+    The order should be total (ties are numbered arbitrarily).  Spark chooses the
+    number of ranges by the size of the input unless ``ranges`` sets it.
     """
-    ranged, n_ranges, whole = _range_of(df, order, max_ranges)
-    if whole is not None:
-        starts = [0]
-    else:
-        counts = {r["_range"]: [r["n"]] for r in ranged.groupBy("_range").agg(F.count("*").alias("n")).collect()}
-        starts = [o[0] for o in _offsets(counts, n_ranges, 1)]
-    start = F.element_at(F.array(*[F.lit(s).cast("long") for s in starts]), F.col("_range") + 1)
+    ranged = _in_ranges(df, order, ranges)
+    counts = {r["_range"]: r["count"] for r in ranged.groupBy("_range").count().collect()}
     w = Window.partitionBy("_range").orderBy(*_sort_columns(order))
-    return ranged.withColumn(name, (F.row_number().over(w) + start).cast("long")).drop("_range")
+    return ranged.withColumn(name, (F.row_number().over(w) + _start_of_range(counts)).cast("long")).drop("_range")
 
 
 def running_totals(
-    df: DataFrame, order: Order, columns: Sequence[str], suffix: str = "_cum",
-    max_ranges: int | None = None,
-) -> DataFrame:
+    df: DataFrame, order: Order, columns: Sequence[str], suffix: str = "_cum", ranges: int | None = None,
+) -> tuple[DataFrame, dict[str, int]]:
     """Add inclusive running sums of ``columns`` in the given total order.
 
     Each summed column gets ``<column><suffix>``.  Columns must be integral so
     the running sums are exact.  Returns the frame and the column totals.
     """
-    ranged, n_ranges, _ = _range_of(df, order, max_ranges)
-    sums = ranged.groupBy("_range").agg(*[F.sum(F.col(c)).alias(c) for c in columns]).collect()
-    per_range = {r["_range"]: [r[c] for c in columns] for r in sums}
-    offsets = _offsets(per_range, n_ranges, len(columns))
-    totals = [sum((v[i] or 0) for v in per_range.values()) for i in range(len(columns))]
+    ranged = _in_ranges(df, order, ranges)
+    sums = ranged.groupBy("_range").agg(*[F.sum(c).alias(c) for c in columns]).collect()
     w = (
         Window.partitionBy("_range")
         .orderBy(*_sort_columns(order))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    out = ranged
-    for i, c in enumerate(columns):
-        start = F.element_at(
-            F.array(*[F.lit(o[i]).cast("long") for o in offsets]), F.col("_range") + 1
-        )
-        out = out.withColumn(f"{c}{suffix}", F.sum(F.col(c)).over(w) + start)
-    return out.drop("_range"), dict(zip(columns, totals))
+    cumulated = {
+        f"{c}{suffix}": F.sum(c).over(w) + _start_of_range({r["_range"]: r[c] for r in sums}) for c in columns
+    }
+    return ranged.withColumns(cumulated).drop("_range"), {c: sum(r[c] or 0 for r in sums) for c in columns}
 
 
 def zip_by_position(frames: Sequence[DataFrame], order: Order, name: str = "row_index") -> DataFrame:

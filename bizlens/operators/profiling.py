@@ -10,7 +10,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
+
+from bizlens.functions.text import short_key
 
 
 def _q(name: str) -> Column:
@@ -43,13 +45,20 @@ def value_counts(df: DataFrame, columns: dict[str, Column], name: str, value: st
     return unpivot_columns(df, columns, name, value).groupBy(name, value).agg(F.count(F.lit(1)).alias(count))
 
 
+def _counted_rows(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Each distinct row with its number of copies; long text goes as a digest."""
+    text = {f.name for f in df.schema.fields if isinstance(f.dataType, StringType)} - {key}
+    return df.groupBy(*[short_key(_q(c)).alias(c) if c in text else _q(c) for c in columns]).agg(
+        F.count(F.lit(1)).alias("_n"))
+
+
 def key_audit(df: DataFrame, key: str) -> DataFrame:
     """Rows, distinct whole rows, non-null keys over distinct rows, distinct keys.
 
     Identical rows are collapsed by a grouping on every column (nulls equal,
     structs compared field by field), with map-side partial counts.
     """
-    distinct_rows = df.groupBy(*[_q(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
+    distinct_rows = _counted_rows(df, key, df.columns)
     return distinct_rows.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("n_rows"),
         F.count(F.lit(1)).alias("n_distinct_rows"),
@@ -85,8 +94,7 @@ def null_counts(df: DataFrame) -> DataFrame:
 
 def rows_differing(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Per key: all rows and distinct whole rows (nulls equal)."""
-    per_row = df.groupBy(*[_q(c) for c in columns]).agg(F.count(F.lit(1)).alias("_n"))
-    return per_row.groupBy(_q(key)).agg(
+    return _counted_rows(df, key, columns).groupBy(_q(key)).agg(
         F.sum("_n").cast("long").alias("n_rows"),
         F.count(F.lit(1)).alias("n_distinct_rows"),
     )

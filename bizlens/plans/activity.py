@@ -59,7 +59,7 @@ def checkin_events(checkin: DataFrame) -> DataFrame:
     return times.where(F.col("checkin_time").isNotNull())
 
 
-def approx_distinct_reviewers(reviews: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_reviewers(reviews: DataFrame, rsd: float = 0.03) -> DataFrame:
     """Per business: exact review rows and a HyperLogLog++ estimate of distinct authors.
 
     Sketches merge map-side, so a hot business costs one small sketch per task.

@@ -176,17 +176,15 @@ def labelled_cohort(cohort: DataFrame, status: DataFrame) -> DataFrame:
 def covid_status_clean_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Deduplicated, encoded status; writes the label table and the flag table.
 
-    Both tables are written below the checkpoint root from one persisted
-    status frame, so the snapshot is read and deduplicated once.
+    The full status is stored first, so the snapshot is read and deduplicated
+    once; both tables are written from it and it is returned.
     """
-    from bizlens.session import run_folder
+    from bizlens.session import write_result
     from bizlens.sources.tables import load_inputs
 
-    status = covid_status_clean(load_inputs(spark, base_dir, names=("covid",)).keyed("covid")).persist()
+    status = write_result(
+        covid_status_clean(load_inputs(spark, base_dir, names=("covid",)).keyed("covid")), "covid_status_clean")
     labels, flags = split_target(status)
-    folder = run_folder(spark, "covid_status_clean")
-    labels.write.parquet(f"{folder}/labels")
-    flags.write.parquet(f"{folder}/status_flags")
-    return spark.read.parquet(f"{folder}/labels").join(
-        spark.read.parquet(f"{folder}/status_flags"), "business_id"
-    ).select(status.columns)
+    write_result(labels, "covid_status_clean", "labels")
+    write_result(flags, "covid_status_clean", "status_flags")
+    return status

@@ -30,13 +30,13 @@ def attribute_levels(cohort: DataFrame) -> DataFrame:
     return level_table(entity_one_hot(cohort)).select("attribute", "level", "n_businesses", "position")
 
 
-def entity_features(cohort: DataFrame, max_levels: int = 10_000) -> DataFrame:
+def entity_features(cohort: DataFrame) -> DataFrame:
     """Key, category count and one 0/1 column per observed level of each encoded column.
 
     Columns are named ``attribute_level``; a name equal to an earlier one when
     case is ignored gets a ``__2`` suffix so every column can be referenced.
     """
-    pairs = collect_levels(attribute_levels(cohort), ENCODED_COLUMNS, max_levels)
+    pairs = collect_levels(attribute_levels(cohort), ENCODED_COLUMNS)
     names = storable_names([indicator_name(a, lv) for a, lv in pairs])
     cols = [c.alias(n) for c, n in zip(wide_indicators(cohort, pairs), names)]
     return cohort.select("business_id", "num_of_categories", *cols)
@@ -75,7 +75,5 @@ def row_index_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def attribute_adoption_lift_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Adoption share per encoded attribute level and its lift over the cohort's."""
     inputs = load_inputs(spark, base_dir, names=("business", "covid"))
-    cohort = business_cohort(inputs.business)
-    members = labelled_cohort(cohort, covid_status_clean(inputs.keyed("covid")))
-    cells = entity_one_hot(cohort.join(members.select("business_id"), "business_id", "left_semi"))
-    return attribute_adoption_lift(members, cells)
+    members = labelled_cohort(business_cohort(inputs.business), covid_status_clean(inputs.keyed("covid")))
+    return attribute_adoption_lift(one_hot_cells(members, "label", ENCODED_COLUMNS))

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlens.operators.rollups import activity_span, engagement_rollup, event_age_stats
-from bizlens.plans.cohort import STATUS_FLAGS, business_cohort, covid_status_clean
-from bizlens.sources.tables import Inputs, load_inputs
+from bizlens.plans.cohort import ENCODED_COLUMNS, STATUS_FLAGS, business_cohort, covid_status_clean
+from bizlens.session import write_result
+from bizlens.sources.tables import Inputs, input_version, load_inputs
 
 # As-of date for ages and recency: the day the status snapshot was taken.
 AS_OF = "2021-04-15"
@@ -62,12 +63,15 @@ def feature_blocks(inputs: Inputs, as_of: str | _dt.date = AS_OF) -> dict[str, D
         "review": review_features(inputs.keyed("reviews"), as_of),
         "tip": tip_features(inputs.keyed("tip"), as_of),
         "status": status,
-        "cohort": business_cohort(inputs.business).select("business_id", "num_of_categories"),
+        "cohort": business_cohort(inputs.business),
     }
 
 
-def feature_table(inputs: Inputs, as_of: str | _dt.date = AS_OF) -> DataFrame:
-    """Rows for businesses present in every block (inner joins), in table order."""
+def encoded_feature_table(inputs: Inputs, as_of: str | _dt.date = AS_OF) -> DataFrame:
+    """The feature table followed by the cohort's encoded columns.
+
+    Rows are the businesses present in every block (inner joins).
+    """
     b = feature_blocks(inputs, as_of)
     joined = (
         b["checkin"]
@@ -76,7 +80,29 @@ def feature_table(inputs: Inputs, as_of: str | _dt.date = AS_OF) -> DataFrame:
         .join(b["status"], "business_id")
         .join(b["cohort"], "business_id")
     )
-    return joined.select(*FEATURE_TABLE_COLUMNS)
+    return joined.select(*FEATURE_TABLE_COLUMNS, *[F.col(f"`{c}`") for c in ENCODED_COLUMNS])
+
+
+def feature_table(inputs: Inputs, as_of: str | _dt.date = AS_OF) -> DataFrame:
+    """Rows for businesses present in every block, in table order."""
+    return encoded_feature_table(inputs, as_of).select(*FEATURE_TABLE_COLUMNS)
+
+
+def scoring_rows(inputs: Inputs, as_of: str | _dt.date = AS_OF) -> DataFrame:
+    """Encoded feature rows of all cohort businesses with events, status row or not.
+
+    Without a status row the flags are 0 and the label is null.
+    """
+    b = feature_blocks(inputs, as_of)
+    joined = (
+        b["checkin"]
+        .join(b["review"], "business_id")
+        .join(b["tip"], "business_id")
+        .join(b["cohort"], "business_id")
+        .join(b["status"], "business_id", "left")
+        .fillna(0, subset=STATUS_FLAGS)
+    )
+    return joined.select(*FEATURE_TABLE_COLUMNS, *[F.col(f"`{c}`") for c in ENCODED_COLUMNS])
 
 
 def feature_table_left(inputs: Inputs, as_of: str | _dt.date = AS_OF) -> DataFrame:
@@ -124,34 +150,32 @@ def join_coverage(inputs: Inputs) -> DataFrame:
     )
 
 
-_SNAPSHOTS: dict[tuple[str, str], DataFrame] = {}
+FEATURE_INPUTS = ("business", "covid", "reviews", "tip", "checkin")
+
+_SNAPSHOTS: dict[tuple, DataFrame] = {}
 _SNAPSHOT_LOCK = threading.Lock()
 
 
-def feature_table_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The feature table of ``base_dir``, materialized once per Spark application.
+def encoded_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The encoded feature table of ``base_dir``, built once for each state of its files.
 
-    The table is written as a reliable checkpoint below ``spark.checkpoint.dir``
-    and every later job of the application (labels, splits, metrics, models,
-    deciles) reads it instead of re-aggregating the event tables.  The write
-    also cuts lineage: a lost executor re-reads the checkpoint.  Call
-    ``forget_snapshots`` after the inputs change.
+    The table is written below ``spark.checkpoint.dir`` and every later job of
+    the application (labels, splits, metrics, models, deciles) reads it instead
+    of re-aggregating the event tables.  The write also cuts lineage: a lost
+    executor re-reads the stored table.  When an input file changes, the next
+    job builds the table anew.
     """
-    from bizlens.session import checkpoint_root
-
-    checkpoint_root(spark)
-    key = (spark.sparkContext.applicationId, base_dir)
+    key = (spark.sparkContext.applicationId, base_dir, input_version(spark, base_dir, FEATURE_INPUTS))
     with _SNAPSHOT_LOCK:
         if key not in _SNAPSHOTS:
-            inputs = load_inputs(spark, base_dir, names=("business", "covid", "reviews", "tip", "checkin"))
-            _SNAPSHOTS[key] = feature_table(inputs).checkpoint(eager=True)
+            inputs = load_inputs(spark, base_dir, names=FEATURE_INPUTS)
+            _SNAPSHOTS[key] = write_result(encoded_feature_table(inputs), "feature_snapshot")
         return _SNAPSHOTS[key]
 
 
-def forget_snapshots() -> None:
-    """Drop materialized feature tables so the next job rebuilds them."""
-    with _SNAPSHOT_LOCK:
-        _SNAPSHOTS.clear()
+def feature_table_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored feature table of ``base_dir`` (see ``encoded_snapshot``)."""
+    return encoded_snapshot(spark, base_dir).select(*FEATURE_TABLE_COLUMNS)
 
 
 # Jobs over a folder of raw inputs.
@@ -165,12 +189,11 @@ def feature_table_job(spark: SparkSession, base_dir: str) -> DataFrame:
     checkpoint root.
     """
     from bizlens.plans.refresh import with_indicators
-    from bizlens.session import write_result
 
-    table = feature_table_snapshot(spark, base_dir)
+    table = encoded_snapshot(spark, base_dir)
     business = load_inputs(spark, base_dir, names=("business",)).business
     write_result(with_indicators(table, business), "feature_table")
-    return table
+    return table.select(*FEATURE_TABLE_COLUMNS)
 
 
 def feature_table_left_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -27,9 +27,9 @@ from bizlens.ml.prepare import NUM_FOLDS, assemble, fold_of, in_train, reduce_ve
 from bizlens.operators.encoding import collect_levels, indicator_name
 from bizlens.plans.cohort import ENCODED_COLUMNS, business_cohort
 from bizlens.plans.encoding import attribute_levels
-from bizlens.plans.features import FEATURE_COLUMNS, feature_table_snapshot
+from bizlens.plans.features import FEATURE_COLUMNS, FEATURE_INPUTS, encoded_snapshot, feature_table_snapshot
 from bizlens.session import run_folder, write_result
-from bizlens.sources.tables import load_inputs
+from bizlens.sources.tables import input_version, load_inputs
 
 log = logging.getLogger(__name__)
 
@@ -67,22 +67,21 @@ class ModelingData:
         return [s["feature"] for s in self.selected]
 
 
-_CACHE: dict[tuple[str, str], ModelingData] = {}
+_CACHE: dict[tuple, ModelingData] = {}
 _CACHE_LOCK = threading.Lock()
 
 
-def feature_rows(spark: SparkSession, base_dir: str) -> tuple[DataFrame, list[tuple[str, str]]]:
-    """Feature table rows with the cohort's encoded columns, and the indicator list."""
+def indicator_slots(spark: SparkSession, base_dir: str) -> tuple[DataFrame, list[str]]:
+    """The indicator block: attribute, level and slot of each indicator, and their names."""
     cohort = business_cohort(load_inputs(spark, base_dir, names=("business",)).business)
     pairs = collect_levels(attribute_levels(cohort), ENCODED_COLUMNS)
-    rows = feature_table_snapshot(spark, base_dir).join(
-        cohort.select("business_id", *[F.col(f"`{c}`") for c in ENCODED_COLUMNS]), "business_id"
-    )
-    return rows, pairs
+    slots = spark.createDataFrame(
+        [(a, lv, i) for i, (a, lv) in enumerate(pairs)], "attribute string, level string, slot int")
+    return slots, [indicator_name(a, lv) for a, lv in pairs]
 
 
 def modeling_data(spark: SparkSession, base_dir: str, k: int = TOP_K, fit_on: str = "all") -> ModelingData:
-    """Prepare (once per session and folder) the vectors every learner uses.
+    """Prepare the vectors every learner uses, once for each state of the input files.
 
     ``fit_on='all'`` scores and selects slots over every feature row, as the
     listed jobs require; ``fit_on='train'`` uses only training rows, so the
@@ -91,14 +90,17 @@ def modeling_data(spark: SparkSession, base_dir: str, k: int = TOP_K, fit_on: st
     """
     if fit_on not in ("all", "train"):
         raise ValueError("fit_on must be 'all' or 'train'")
-    cache_key = (spark.sparkContext.applicationId, f"{base_dir}|{k}|{fit_on}")
+    version = input_version(spark, base_dir, FEATURE_INPUTS)
+    cache_key = (spark.sparkContext.applicationId, base_dir, version, k, fit_on)
     with _CACHE_LOCK:
         if cache_key in _CACHE:
             return _CACHE[cache_key]
         folder = run_folder(spark, "modeling")
-        rows, pairs = feature_rows(spark, base_dir)
-        names = list(FEATURE_COLUMNS) + [indicator_name(a, lv) for a, lv in pairs]
-        vectors = assemble(rows, "business_id", FEATURE_COLUMNS, pairs).checkpoint(eager=True)
+        slots, indicators = indicator_slots(spark, base_dir)
+        names = [*FEATURE_COLUMNS, *indicators]
+        vectors = assemble(
+            encoded_snapshot(spark, base_dir), "business_id", FEATURE_COLUMNS, ENCODED_COLUMNS, slots, len(indicators)
+        ).checkpoint(eager=True)
         n_left_out = vectors.where("has_null").count()
         assembled = vectors.where("NOT has_null").drop("has_null")
         scoring = assembled if fit_on == "all" else assembled.where(in_train(F.col("business_id")))

@@ -16,9 +16,16 @@ from pyspark.sql import functions as F
 from bizlens.functions.dates import leading_year, parse_event_time, parse_leading_date
 from bizlens.operators.profiling import key_audit, null_counts, rows_differing, value_counts
 from bizlens.plans.cohort import COHORT_FLAGS, LABEL_SOURCE
-from bizlens.session import run_folder
+from bizlens.session import write_result
 from bizlens.sources.schemas import ATTRIBUTE_FIELDS, COVID_STATUS_COLUMNS, KEYS, SCHEMAS
-from bizlens.sources.tables import load_inputs, load_sources_report, read_table, register_views
+from bizlens.sources.tables import (
+    check_inputs,
+    load_inputs,
+    load_sources_report,
+    read_table,
+    register_views,
+    table_path,
+)
 
 
 def load_sources_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -42,8 +49,9 @@ def key_uniqueness_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def null_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Nulls in every column and struct field of every raw input (empty rows kept)."""
+    check_inputs(spark, base_dir, tuple(SCHEMAS))
     parts = [
-        null_counts(read_table(spark, base_dir, name)).select(
+        null_counts(read_table(spark, base_dir, name, validate=False)).select(
             F.lit(name).alias("table"), "column", "n_null", "n_rows"
         )
         for name in SCHEMAS
@@ -52,10 +60,14 @@ def null_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def column_types_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every input column with its 1-based position, SQL type and whether it is text."""
+    """Every input column with its 1-based position, SQL type and whether it is text.
+
+    Positions and types are those found in the stored files.
+    """
+    check_inputs(spark, base_dir, tuple(SCHEMAS))
     rows = []
     for name in SCHEMAS:
-        schema = read_table(spark, base_dir, name).schema
+        schema = spark.read.parquet(table_path(base_dir, name)).schema
         for pos, f in enumerate(schema.fields, start=1):
             rows.append((name, f.name, pos, f.dataType.simpleString(), f.dataType.typeName() == "string"))
     return spark.createDataFrame(
@@ -101,9 +113,8 @@ def covid_conflicts(covid: DataFrame) -> DataFrame:
 def covid_conflicts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Conflicting status businesses; their raw rows are written aside for review."""
     covid = load_inputs(spark, base_dir, names=("covid",)).keyed("covid")
-    conflicts = covid_conflicts(covid)
-    aside = covid.join(conflicts.select("business_id"), "business_id", "left_semi")
-    aside.write.parquet(f"{run_folder(spark, 'covid_conflicts')}/rows")
+    conflicts = write_result(covid_conflicts(covid), "covid_conflicts")
+    write_result(covid.join(conflicts.select("business_id"), "business_id", "left_semi"), "covid_conflicts", "rows")
     return conflicts
 
 
@@ -125,27 +136,27 @@ DATE_RULES = {
 
 
 def bad_date_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Event rows whose date yields nothing under their table's rule (null included)."""
+    """Event rows whose date yields nothing under their table's rule (null included).
+
+    A row with a date is never entirely empty, so only rows without one are read
+    with all their columns to tell.
+    """
     inputs = load_inputs(spark, base_dir, names=tuple(DATE_RULES))
-    parts = [
-        inputs.get(name)
-        .where(rule(F.col("date")).isNull())
-        .select(F.lit(name).alias("table"), "business_id", "date")
-        for name, rule in DATE_RULES.items()
-    ]
+    parts = []
+    for name, rule in DATE_RULES.items():
+        unreadable = inputs.keyed(name, "date").where(rule(F.col("date")).isNull())
+        undated = inputs.get(name).where(F.col("date").isNull())
+        parts += [df.select(F.lit(name).alias("table"), "business_id", "date") for df in (unreadable, undated)]
     return reduce(DataFrame.unionByName, parts)
 
 
 def bad_dates_quarantine_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Count unreadable event dates per table, business and raw text.
 
-    The bad rows are also written to a quarantine folder, partitioned by table;
-    the feature rollups keep treating them as they always do.
+    The bad rows are written to a quarantine folder and counted from there; the
+    feature rollups keep treating them as they always do.
     """
-    bad = bad_date_rows(spark, base_dir)
-    bad.write.partitionBy("table").parquet(
-        f"{run_folder(spark, 'bad_dates_quarantine')}/rows"
-    )
+    bad = write_result(bad_date_rows(spark, base_dir), "bad_dates_quarantine", "rows")
     return bad.groupBy("table", "business_id", "date").agg(F.count(F.lit(1)).alias("n_rows"))
 
 

@@ -21,29 +21,28 @@ from pyspark.sql import functions as F
 from bizlens.operators.encoding import collect_levels, indicator_name, storable_names, wide_indicators
 from bizlens.plans.cohort import ENCODED_COLUMNS, business_cohort, covid_status_clean, labelled_cohort
 from bizlens.plans.encoding import attribute_levels
-from bizlens.plans.features import AS_OF, FEATURE_TABLE_COLUMNS, feature_table
+from bizlens.plans.features import AS_OF, FEATURE_TABLE_COLUMNS, encoded_feature_table
 from bizlens.plans.reports import adoption_report, state_review_totals
-from bizlens.session import run_folder
+from bizlens.session import job_folder
 from bizlens.sources.tables import load_inputs
 
 OUTPUTS = ("feature_table", "adoption_report", "state_review_totals")
 
 
 def with_indicators(table: DataFrame, business: DataFrame) -> DataFrame:
-    """``table`` with one 0/1 column per cohort attribute level, named
-    ``attribute_level``, after ``num_of_categories`` (see ``storable_names``)."""
-    cohort = business_cohort(business)
-    pairs = collect_levels(attribute_levels(cohort), ENCODED_COLUMNS)
-    rows = table.join(cohort.select("business_id", *[F.col(f"`{c}`") for c in ENCODED_COLUMNS]), "business_id")
+    """The encoded feature ``table`` with one 0/1 column per cohort attribute level,
+    named ``attribute_level``, in place of the encoded columns and after
+    ``num_of_categories`` (see ``storable_names``)."""
+    pairs = collect_levels(attribute_levels(business_cohort(business)), ENCODED_COLUMNS)
     names = storable_names([indicator_name(a, lv) for a, lv in pairs])
-    indicators = [c.alias(n) for c, n in zip(wide_indicators(rows, pairs), names)]
+    indicators = [c.alias(n) for c, n in zip(wide_indicators(table, pairs), names)]
     head = FEATURE_TABLE_COLUMNS[:-1]
-    return rows.select(*[F.col(c) for c in head], *indicators, F.col("label"))
+    return table.select(*[F.col(c) for c in head], *indicators, F.col("label"))
 
 
 def feature_table_with_indicators(inputs, as_of: str = AS_OF) -> DataFrame:
     """The feature table rebuilt from ``inputs``, with its indicator block."""
-    return with_indicators(feature_table(inputs, as_of), inputs.business)
+    return with_indicators(encoded_feature_table(inputs, as_of), inputs.business)
 
 
 def default_run_id(base_dir: str, as_of: str = AS_OF) -> str:
@@ -85,12 +84,20 @@ def read_published(spark: SparkSession, out_dir: str, output: str) -> DataFrame:
     manifests = spark.read.option("basePath", root).json(root)
     latest = (
         manifests.where(F.col("output") == output)
-        .orderBy(F.col("run").cast("string").desc(), F.col("attempt").cast("string").desc())
+        .orderBy(F.col("attempt").cast("string").desc())
         .first()
     )
     return spark.read.parquet(latest["path"])
 
 
+def published_folder(spark: SparkSession, base_dir: str) -> str:
+    """Where ``nightly_refresh_job`` publishes the outputs of ``base_dir``, run after run."""
+    return job_folder(spark, "nightly_refresh", base_dir)
+
+
 def nightly_refresh_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rebuild and publish the feature table and state reports into a run folder."""
-    return nightly_refresh(spark, base_dir, run_folder(spark, "nightly_refresh"))
+    """Rebuild the feature table and state reports and publish them over the last ones.
+
+    ``read_published`` with ``published_folder`` always finds the newest.
+    """
+    return nightly_refresh(spark, base_dir, published_folder(spark, base_dir))

@@ -164,19 +164,19 @@ def top_reviewed_per_state(business: DataFrame, reviews: DataFrame, k: int = 10)
     )
 
 
-def attribute_adoption_lift(members: DataFrame, one_hot: DataFrame) -> DataFrame:
-    """Adoption share per encoded (attribute, level) and its lift over the cohort's."""
-    # The cohort-wide share is one scalar, computed by one aggregation.
-    base = members.agg(
-        ((F.count_if(F.col("label") == 1) / F.count(F.lit(1))) * F.lit(100.0)).alias("base_pct")
-    ).first()["base_pct"]
-    rates = segment_rate(
-        one_hot.join(members.select("business_id", "label"), "business_id"),
-        ["attribute", "level"],
-        keep_zero=True,
-    )
-    lift = F.col("percentage") / F.lit(base) if base else F.lit(None).cast("double")
-    return rates.select("attribute", "level", "n_new", "n_all", "percentage", lift.alias("lift"))
+def attribute_adoption_lift(cells: DataFrame) -> DataFrame:
+    """Adoption share per encoded (attribute, level) and its lift over the cohort's.
+
+    ``cells`` has label, attribute and level for each member and encoded column.
+    Every member has one level in each column, so the counts of any one column
+    add up to the cohort's.
+    """
+    rates = segment_rate(cells, ["attribute", "level"], keep_zero=True)
+    column = Window.partitionBy("attribute")
+    base = F.sum("n_new").over(column) / F.sum("n_all").over(column) * F.lit(100.0)
+    lift = F.when(F.col("base") > 0, F.col("percentage") / F.col("base"))
+    return rates.withColumn("base", base).select(
+        "attribute", "level", "n_new", "n_all", "percentage", lift.alias("lift"))
 
 
 def state_adoption_trend(members: DataFrame, reviews: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ setting is absent and Spark runs in local mode.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -71,6 +72,12 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/bizlens/{job}/{uuid.uuid4().hex}"
 
 
+def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
+    """The folder of ``job`` over the given input paths: the same on every call."""
+    digest = hashlib.sha256("\n".join(inputs).encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/bizlens/{job}/{digest}"
+
+
 def write_result(df, job: str, name: str = "result"):
     """Write a job's result below the checkpoint root and return the written table."""
     spark = df.sparkSession

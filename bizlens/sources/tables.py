@@ -1,14 +1,16 @@
 """Reading the raw inputs with their declared schemas.
 
 Each input is a Parquet table ``<base_dir>/<name>.parquet`` (a file or a folder
-of part files).  The file footer is checked against the declared schema before
-the scan, so a missing column or a changed type raises instead of reading nulls;
-the scan itself uses the declared schema, so no inference pass runs and Catalyst
-still prunes columns and pushes filters into the Parquet reader.
+of part files).  The footer of every file is checked against the declared schema
+before the scan, so a missing column or a changed type raises instead of reading
+nulls; the scan itself uses the declared schema, so no inference pass runs and
+Catalyst still prunes columns and pushes filters into the Parquet reader.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,27 +44,70 @@ def check_schema(found: StructType, declared: StructType, name: str) -> None:
             )
 
 
-# Paths whose footer already passed validation in this process.
-_VALIDATED: set[tuple[str, str]] = set()
+def input_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Path, length and modification time of every file below ``paths``; contents are not read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+    return files.select("path", "length", "modificationTime")
 
 
-def forget_validated() -> None:
-    """Re-check every footer on next read (after tables were replaced in place)."""
-    _VALIDATED.clear()
+def input_version(spark: SparkSession, base_dir: str, names: Sequence[str]) -> tuple:
+    """A fingerprint of the files of some inputs: it changes when any file does."""
+    digest = F.xxhash64("path", "length", "modificationTime")
+    return tuple(input_files(spark, [table_path(base_dir, n) for n in names]).agg(
+        F.count("*"), F.bit_xor(digest), F.sum(F.shiftrightunsigned(digest, 32))).first())
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str, validate: bool = True) -> DataFrame:
-    """Scan one raw input with its declared schema.
+def file_schemas(files: DataFrame) -> DataFrame:
+    """The different schemas, as JSON, in the footers of the Parquet files listed in ``path``.
 
-    The footer check runs once per path and process; later reads of the same
-    path skip it (see ``forget_validated``).
+    Tasks open the files with pyarrow and read their footers only.
     """
-    declared = SCHEMAS[name]
-    path = table_path(base_dir, name)
-    if validate and (name, path) not in _VALIDATED:
-        check_schema(spark.read.parquet(path).schema, declared, name)
-        _VALIDATED.add((name, path))
-    return spark.read.schema(declared).parquet(path)
+
+    def read_footers(batches):
+        from urllib.parse import quote
+
+        import pyarrow as pa
+        import pyarrow.fs
+        import pyarrow.parquet
+        from pyspark.sql.pandas.types import from_arrow_schema
+
+        for batch in batches:
+            found = []
+            for path in batch.column(0).to_pylist():
+                if path.startswith("file:"):
+                    footer = pa.parquet.read_schema("/" + path.removeprefix("file:").lstrip("/"))
+                else:
+                    store, inside = pa.fs.FileSystem.from_uri(quote(path, safe="/:@"))
+                    footer = pa.parquet.read_schema(inside, filesystem=store)
+                found.append(from_arrow_schema(footer).json())
+            yield pa.RecordBatch.from_pydict({"schema": found})
+
+    return files.select("path").mapInArrow(read_footers, "schema string").distinct()
+
+
+# Inputs whose files all passed the schema check in this process, with their version.
+_VALIDATED: set[tuple] = set()
+
+
+def check_inputs(spark: SparkSession, base_dir: str, names: Sequence[str]) -> None:
+    """Raise unless every file of the named inputs has the declared columns and types.
+
+    Files that have not changed since they last passed are not opened again.
+    """
+    version = (base_dir, tuple(names), input_version(spark, base_dir, names))
+    if version in _VALIDATED:
+        return
+    for name in names:
+        for row in file_schemas(input_files(spark, [table_path(base_dir, name)])).toLocalIterator():
+            check_schema(StructType.fromJson(json.loads(row["schema"])), SCHEMAS[name], name)
+    _VALIDATED.add(version)
+
+
+def read_table(spark: SparkSession, base_dir: str, name: str, validate: bool = True) -> DataFrame:
+    """Scan one raw input with its declared schema, after a check of its files."""
+    if validate:
+        check_inputs(spark, base_dir, [name])
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
 def all_null(columns: list[str]) -> Column:
@@ -120,9 +165,11 @@ def load_inputs(
     validate: bool = True,
 ) -> Inputs:
     """Read the named inputs with declared schemas and drop entirely empty rows."""
+    if validate:
+        check_inputs(spark, base_dir, names)
     frames, raw = {}, {}
     for name in names:
-        df = read_table(spark, base_dir, name, validate=validate)
+        df = read_table(spark, base_dir, name, validate=False)
         raw[name] = df
         frames[name] = df if name in KEEP_EMPTY_ROWS else drop_empty_rows(df)
     return Inputs(frames, raw)
@@ -134,9 +181,10 @@ def load_sources_report(spark: SparkSession, base_dir: str) -> DataFrame:
     Every table is validated against its declared schema first.  The counts come
     from one aggregation per table (a single scan each), unioned into one result.
     """
+    check_inputs(spark, base_dir, tuple(SCHEMAS))
     parts = []
     for name, schema in SCHEMAS.items():
-        raw = read_table(spark, base_dir, name)
+        raw = read_table(spark, base_dir, name, validate=False)
         empty = F.lit(False) if name in KEEP_EMPTY_ROWS else all_null(raw.columns)
         parts.append(
             raw.agg(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizlens.functions.dates import parse_event_time
+from bizlens.functions.dates import as_utc_instant, parse_event_time, utc_date
 from bizlens.session import run_folder
 from bizlens.sources.tables import table_path
 from bizlens.streaming.tables import ChangeLog, run_available, stream_table, upsert_into
@@ -49,7 +49,7 @@ def review_windows_with_watermark(
     """
     reviews = stream_table(spark, source, "reviews", max_files_per_trigger)
     timed = reviews.where(F.col("business_id").isNotNull()).withColumn(
-        "event_time", F.try_to_timestamp(F.col("date"), F.lit("yyyy-MM-dd HH:mm:ss"))
+        "event_time", as_utc_instant(parse_event_time(F.col("date")))
     )
     windows = (
         timed.where(F.col("event_time").isNotNull())
@@ -58,7 +58,7 @@ def review_windows_with_watermark(
         .agg(F.count(F.lit(1)).alias("n_reviews"), F.avg("stars").alias("mean_stars"))
         .select(
             "business_id",
-            F.to_date(F.col("w.start")).alias("day"),
+            utc_date(F.col("w.start")).alias("day"),
             "n_reviews",
             "mean_stars",
         )

@@ -17,6 +17,7 @@ import time
 import uuid
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -79,8 +80,10 @@ class ChangeLog:
     def _all(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
         try:
             df = spark.read.option("basePath", self.path).parquet(self.path)
-        except Exception:
-            return None
+        except AnalysisException as error:
+            if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return None  # no batch has been written yet
+            raise
         if before is not None:
             df = df.where(F.col("batch") < before)
         df = df.withColumn("attempt", F.col("attempt").cast("string"))

@@ -5,7 +5,6 @@ import io
 
 import pytest
 
-from bizlens.operators import indexing
 from bizlens.plans import activity, encoding, features, quality, reports
 
 JOBS = [
@@ -48,9 +47,7 @@ def test_event_rollups_aggregate_before_the_shuffle(spark, sf001):
     assert "ReadSchema: struct<business_id:string,stars:double,useful:bigint,funny:bigint,cool:bigint,date:string>" in plan
 
 
-def test_numbering_avoids_single_partition_above_the_bound(spark, sf001, monkeypatch):
-    monkeypatch.setattr(indexing, "_SAMPLE_ROWS", 32)
-    monkeypatch.setattr(indexing, "_MIN_SAMPLE_PER_RANGE", 4)
+def test_numbering_avoids_a_single_partition(spark, sf001):
     df = encoding.row_index_job(spark, sf001)
     assert "SinglePartition" not in plan_of(df)
     idx = sorted(r.row_index for r in df.collect())

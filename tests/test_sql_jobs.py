@@ -11,6 +11,8 @@ from bizlens.plans import (
     features,
     modeling,
     modeling_sql,
+    profiles,
+    profiles_sql,
     quality,
     quality_sql,
     reports,
@@ -46,6 +48,7 @@ CASES = [
     (modeling.hard_prediction_metrics_job, modeling_sql.HARD_PREDICTION_METRICS_SQL),
     (modeling.binary_curve_areas_job, modeling_sql.BINARY_CURVE_AREAS_SQL),
     (quality.null_profile_job, quality_sql.NULL_PROFILE_SQL),
+    (profiles.hours_features_job, profiles_sql.HOURS_FEATURES_SQL),
     (reports.state_adoption_trend_job, reports_sql.STATE_ADOPTION_TREND_SQL),
 ]
 
