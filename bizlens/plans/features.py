@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from bizlens.operators.rollups import activity_span, engagement_rollup, event_age_stats
 from bizlens.plans.cohort import ENCODED_COLUMNS, STATUS_FLAGS, business_cohort, covid_status_clean
 from bizlens.session import write_result
+from bizlens.sources.json_ingest import ingest_exports
 from bizlens.sources.tables import Inputs, input_version, load_inputs
 
 # As-of date for ages and recency: the day the status snapshot was taken.
@@ -178,6 +179,18 @@ def feature_table_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     return encoded_snapshot(spark, base_dir).select(*FEATURE_TABLE_COLUMNS)
 
 
+def feature_table_from_exports(spark: SparkSession, exports: dict[str, str], out_dir: str) -> DataFrame:
+    """The feature table of raw JSON Lines exports, by way of typed tables in ``out_dir``.
+
+    ``exports`` gives the path of each input's export.  ``out_dir`` gets the tables, the
+    lines that could not be read and the feature table; it must not hold them yet.
+    """
+    ingest_exports(spark, exports, out_dir)
+    path = f"{out_dir.rstrip('/')}/feature_table"
+    feature_table(load_inputs(spark, out_dir, names=FEATURE_INPUTS)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # Jobs over a folder of raw inputs.
 
 

@@ -15,7 +15,7 @@ import logging
 import threading
 from dataclasses import dataclass, field
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ from bizlens.ml.prepare import NUM_FOLDS, assemble, fold_of, in_train, reduce_ve
 from bizlens.operators.encoding import collect_levels, indicator_name
 from bizlens.plans.cohort import ENCODED_COLUMNS, business_cohort
 from bizlens.plans.encoding import attribute_levels
-from bizlens.plans.features import FEATURE_COLUMNS, FEATURE_INPUTS, encoded_snapshot, feature_table_snapshot
+from bizlens.plans.features import FEATURE_COLUMNS, FEATURE_INPUTS, encoded_snapshot, feature_table_snapshot, scoring_rows
 from bizlens.session import run_folder, write_result
 from bizlens.sources.tables import input_version, load_inputs
 
@@ -116,6 +116,9 @@ def modeling_data(spark: SparkSession, base_dir: str, k: int = TOP_K, fit_on: st
             in_train(F.col("business_id")).alias("in_train"),
             fold_of(F.col("business_id")).alias("fold"),
         ).checkpoint(eager=True)
+        slots.write.parquet(f"{folder}/levels")
+        spark.createDataFrame(
+            list(enumerate(positions)), "selected_index int, position int").write.parquet(f"{folder}/selected")
         data = ModelingData(names, assembled, n_left_out, scores, selected, reduced, folder, fit_on=fit_on)
         _CACHE[cache_key] = data
         return data
@@ -138,6 +141,23 @@ def predictions(data: ModelingData, name: str) -> DataFrame:
     return models.score(fitted_model(data, name), data.test)
 
 
+def score_businesses(spark: SparkSession, folder: str, name: str, rows: DataFrame) -> DataFrame:
+    """Predictions of the model ``name`` stored in ``folder`` for encoded feature rows.
+
+    Everything comes from files: the attribute levels and the selected slots lie beside
+    the model, so any later process can score.  Levels that the model does not know set
+    no indicator.  Rows with a null feature are left out.  ``has_status`` says whether
+    the business has a label.
+    """
+    levels = spark.read.parquet(f"{folder}/levels")
+    selected = spark.read.parquet(f"{folder}/selected").orderBy("selected_index").collect()
+    vectors = assemble(rows, "business_id", FEATURE_COLUMNS, ENCODED_COLUMNS, levels, levels.count())
+    reduced = vectors.where("NOT has_null").select(
+        "business_id", reduce_vector(F.col("features"), [s["position"] for s in selected]).alias("features"), "label")
+    scored = models.score(PipelineModel.load(f"{folder}/models/{name}"), reduced)
+    return scored.select("business_id", F.col("label").isNotNull().alias("has_status"), "prediction", "probability")
+
+
 # Jobs over a folder of raw inputs.
 
 
@@ -224,6 +244,14 @@ def boosted_trees_eval_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return predictions(modeling_data(spark, base_dir), "boosted_trees")
 
 
+def score_businesses_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted adoption of all cohort businesses with events, by the stored boosted model."""
+    data = modeling_data(spark, base_dir)
+    fitted_model(data, "boosted_trees")
+    rows = scoring_rows(load_inputs(spark, base_dir, names=FEATURE_INPUTS))
+    return write_result(score_businesses(spark, data.folder, "boosted_trees", rows), "score_businesses")
+
+
 def compare_models_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Test error, hard-prediction areas and score ROC area of the three learners."""
     data = modeling_data(spark, base_dir)

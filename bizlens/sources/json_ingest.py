@@ -13,72 +13,96 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType, VariantType
 
 from bizlens.sources.schemas import SCHEMAS
+from bizlens.sources.tables import table_path
 
 CORRUPT = "_corrupt_record"
 
 
-def _flat_fields(struct_name: str, struct_type: StructType) -> list[StructField]:
-    return [StructField(f"{struct_name}.{f.name}", f.dataType, True) for f in struct_type.fields]
+def _parsed_type(declared: DataType) -> DataType:
+    """Text is parsed as a variant, which remembers whether the value was a string."""
+    if isinstance(declared, StructType):
+        return StructType([StructField(f.name, _parsed_type(f.dataType)) for f in declared.fields])
+    return VariantType() if isinstance(declared, StringType) else declared
 
 
-def reading_schema(name: str) -> StructType:
-    """Declared schema plus flat dotted aliases of struct fields and the corrupt column."""
-    declared = SCHEMAS[name]
-    fields = list(declared.fields)
-    for f in declared.fields:
+def parsing_schema(name: str) -> StructType:
+    """Declared fields, flat dotted aliases of struct fields and the corrupt column."""
+    fields = []
+    for f in SCHEMAS[name].fields:
+        fields.append(StructField(f.name, _parsed_type(f.dataType)))
         if isinstance(f.dataType, StructType):
-            fields += _flat_fields(f.name, f.dataType)
-    return StructType(fields + [StructField(CORRUPT, StringType(), True)])
+            fields += [StructField(f"{f.name}.{sub.name}", _parsed_type(sub.dataType)) for sub in f.dataType.fields]
+    return StructType([*fields, StructField(CORRUPT, StringType())])
 
 
-def _merge_struct(name: str, struct_type: StructType):
-    """Nested value when present, else the flat dotted fields (null when all absent)."""
-    flat = [F.col(f"`{name}.{f.name}`") for f in struct_type.fields]
+def _variants(value: Column, kind: StructType) -> list[Column]:
+    """Every variant in a parsed struct, nested ones included."""
+    found = []
+    for f in kind.fields:
+        if isinstance(f.dataType, VariantType):
+            found.append(value.getField(f.name))
+        elif isinstance(f.dataType, StructType):
+            found += _variants(value.getField(f.name), f.dataType)
+    return found
+
+
+def _typed(value: Column, declared: DataType) -> Column:
+    return F.variant_get(value, "$", "string") if isinstance(declared, StringType) else value
+
+
+def _declared_column(row: Column, field: StructField) -> Column:
+    """One declared column; a struct comes from its object, else from flat dotted keys."""
+    if not isinstance(field.dataType, StructType):
+        return _typed(row.getField(field.name), field.dataType).alias(field.name)
+    subs = field.dataType.fields
+    nested = row.getField(field.name)
+    flat = [_typed(row.getField(f"{field.name}.{s.name}"), s.dataType) for s in subs]
     any_flat = reduce(lambda a, b: a | b, [c.isNotNull() for c in flat])
-    from_flat = F.struct(*[c.alias(f.name) for c, f in zip(flat, struct_type.fields)])
-    return F.coalesce(F.col(f"`{name}`"), F.when(any_flat, from_flat)).alias(name)
+    return F.when(
+        nested.isNotNull(), F.struct(*[_typed(nested.getField(s.name), s.dataType).alias(s.name) for s in subs])
+    ).when(any_flat, F.struct(*[c.alias(s.name) for c, s in zip(flat, subs)])).alias(field.name)
 
 
-def read_export(spark: SparkSession, path: str, name: str) -> tuple[DataFrame, DataFrame]:
-    """Read one export: ``(typed rows, quarantined raw lines, persisted parse)``.
+def parse_export(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """``line``, the parsed ``row`` and whether it ``fits``, for every line that is not blank.
 
-    The parse is persisted once so counting, storing and quarantining reuse it.
+    A line fits when it is one JSON object whose values have the declared types; numbers,
+    booleans and objects are not text.
     """
-    raw = spark.read.schema(reading_schema(name)).option("mode", "PERMISSIVE").option(
-        "columnNameOfCorruptRecord", CORRUPT
-    ).json(path)
-    parsed = raw.persist()
-    declared = SCHEMAS[name]
-    cols = [
-        _merge_struct(f.name, f.dataType) if isinstance(f.dataType, StructType) else F.col(f"`{f.name}`")
-        for f in declared.fields
-    ]
-    good = parsed.where(F.col(CORRUPT).isNull()).select(*cols)
-    bad = parsed.where(F.col(CORRUPT).isNotNull()).select(F.col(CORRUPT).alias("line"))
-    return good, bad, parsed
+    schema = parsing_schema(name)
+    lines = spark.read.text(path).where(F.trim("value") != "").select(F.col("value").alias("line"))
+    parsed = lines.select("line", F.from_json(
+        "line", schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}).alias("row"))
+    row = F.col("row")
+    not_text = F.exists(
+        F.array(*_variants(row, schema)), lambda v: ~F.schema_of_variant(v).isin("STRING", "VOID"))
+    return parsed.select(
+        "line", "row", (row.getField(CORRUPT).isNull() & ~F.coalesce(not_text, F.lit(False))).alias("fits"))
 
 
 def ingest_exports(spark: SparkSession, exports: dict[str, str], out_dir: str) -> DataFrame:
-    """Store every export as Parquet under ``out_dir/<name>``; quarantine bad lines.
+    """Store every export as ``out_dir/<name>.parquet``; quarantine bad lines.
 
-    ``out_dir`` must not hold these tables yet: nothing is overwritten.  Returns
-    one row per table: stored rows, quarantined lines, declared width.
+    The other jobs can take ``out_dir`` as their input folder.  It must not hold these
+    tables yet: nothing is overwritten.  Returns one row per table: stored rows,
+    quarantined lines, declared width.
     """
     rows = []
     for name, path in exports.items():
-        good, bad, parsed = read_export(spark, path, name)
-        counts = parsed.agg(
-            F.count_if(F.col(CORRUPT).isNull()).alias("good"),
-            F.count_if(F.col(CORRUPT).isNotNull()).alias("bad"),
-        ).first()
-        good.write.parquet(f"{out_dir.rstrip('/')}/{name}")
-        if counts["bad"]:
-            bad.write.text(f"{out_dir.rstrip('/')}/_quarantine/{name}")
-        parsed.unpersist()
-        rows.append((name, int(counts["good"]), int(counts["bad"]), len(SCHEMAS[name].fields)))
+        declared = SCHEMAS[name].fields
+        parsed, seen = parse_export(spark, path, name), Observation()
+        table = table_path(out_dir, name)
+        parsed.observe(seen, F.count_if(~F.col("fits")).alias("bad")).where("fits").select(
+            *[_declared_column(F.col("row"), f) for f in declared]).write.parquet(table)
+        n_bad = 0
+        if seen.get["bad"]:
+            quarantine = f"{out_dir.rstrip('/')}/_quarantine/{name}"
+            parsed.where("NOT fits").select("line").write.text(quarantine)
+            n_bad = spark.read.text(quarantine).count()
+        rows.append((name, spark.read.parquet(table).count(), n_bad, len(declared)))
     return spark.createDataFrame(rows, "table string, n_rows bigint, n_bad bigint, n_columns int")
