@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlens.functions.dates import leading_year, parse_event_time, parse_leading_date
+from bizlens.plans.cohort import business_cohort, covid_status_clean, labelled_cohort
 from bizlens.plans.features import ROLLUP_COLUMNS, feature_table_snapshot
-from bizlens.sources.tables import load_inputs
+from bizlens.session import write_result
+from bizlens.sources.tables import Inputs, load_inputs
 
 
 def monthly_review_volume(reviews: DataFrame) -> DataFrame:
@@ -133,6 +135,62 @@ def feature_deciles(features: DataFrame, accuracy: int = 10_000) -> DataFrame:
     )
 
 
+def _members(inputs: Inputs) -> DataFrame:
+    """business_id and label of the labelled cohort."""
+    return labelled_cohort(
+        business_cohort(inputs.business), covid_status_clean(inputs.keyed("covid"))).select("business_id", "label")
+
+
+def adopter_monthly_activity(inputs: Inputs) -> DataFrame:
+    """Per month and label: active businesses, reviews, tips, check-ins and mean rating.
+
+    Events are added up per business and month before the labels are joined, so a busy
+    business is one small row per month in every shuffle.
+    """
+    no_stars = F.lit(None).cast("double").alias("stars")
+    events = reduce(DataFrame.unionByName, [
+        inputs.keyed("reviews").select(
+            "business_id", parse_event_time(F.col("date")).cast("date").alias("day"), F.lit("r").alias("kind"), "stars"),
+        inputs.keyed("tip").select(
+            "business_id", parse_leading_date(F.col("date")).alias("day"), F.lit("t").alias("kind"), no_stars),
+        checkin_events(inputs.keyed("checkin")).select(
+            "business_id", F.col("checkin_time").cast("date").alias("day"), F.lit("c").alias("kind"), no_stars),
+    ]).where(F.col("day").isNotNull())
+    monthly = events.groupBy("business_id", F.substring(F.col("day").cast("string"), 1, 7).alias("month")).agg(
+        F.count_if(F.col("kind") == "r").alias("n_reviews"),
+        F.count_if(F.col("kind") == "t").alias("n_tips"),
+        F.count_if(F.col("kind") == "c").alias("n_checkins"),
+        F.sum("stars").alias("stars"),
+        F.count("stars").alias("n_rated"),
+    )
+    return monthly.join(_members(inputs), "business_id").groupBy("month", "label").agg(
+        F.count("*").alias("n_active"),
+        F.sum("n_reviews").alias("n_reviews"),
+        F.sum("n_tips").alias("n_tips"),
+        F.sum("n_checkins").alias("n_checkins"),
+        F.try_divide(F.sum("stars"), F.sum("n_rated")).alias("mean_stars"),
+    )
+
+
+def review_word_adoption(inputs: Inputs) -> DataFrame:
+    """For each word in reviews, the adoption share of the businesses it is written about.
+
+    A word is a letter and the letters and combining marks that follow it, lower-cased.
+    ``lift`` compares its share with that of all businesses with any word.  Review text
+    stays out of the shuffles: only distinct words per business are exchanged.
+    """
+    words = F.regexp_extract_all("text", F.lit(r"(\p{L}[\p{L}\p{M}]*)"), F.lit(1))
+    used = inputs.keyed("reviews").select(
+        "business_id", F.explode(F.array_distinct(F.transform(words, F.lower))).alias("word")).distinct()
+    found = write_result(used.join(_members(inputs), "business_id"), "review_word_adoption", "words")
+    n_new, n_all = found.select("business_id", "label").distinct().agg(F.sum("label"), F.count("*")).first()
+    overall = n_new / n_all * 100 if n_all else None
+    share = F.col("n_new") / F.col("n_all") * 100
+    return found.groupBy("word").agg(F.sum("label").alias("n_new"), F.count("*").alias("n_all")).select(
+        "word", "n_new", "n_all", share.alias("percentage"),
+        F.try_divide(share, F.lit(overall).cast("double")).alias("lift"))
+
+
 # Jobs over a folder of raw inputs.
 
 
@@ -166,3 +224,14 @@ def approx_star_quantiles_by_state_job(spark: SparkSession, base_dir: str) -> Da
 def feature_deciles_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate decile boundaries of each rollup feature of the feature table."""
     return feature_deciles(feature_table_snapshot(spark, base_dir))
+
+
+def adopter_monthly_activity_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly events and ratings of adopters and non-adopters."""
+    return adopter_monthly_activity(
+        load_inputs(spark, base_dir, names=("business", "covid", "reviews", "tip", "checkin")))
+
+
+def review_word_adoption_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Adoption share and lift of every word used in reviews."""
+    return review_word_adoption(load_inputs(spark, base_dir, names=("business", "covid", "reviews")))

@@ -1,5 +1,7 @@
 """SQL statements of the event activity jobs, for comparison with another engine."""
 
+from bizlens.plans.cohort_sql import LABELLED_COHORT_SQL
+
 _NOT_EMPTY_REVIEWS = (
     "NOT (review_id IS NULL AND user_id IS NULL AND business_id IS NULL AND stars IS NULL "
     "AND useful IS NULL AND funny IS NULL AND cool IS NULL AND text IS NULL AND date IS NULL)"
@@ -69,3 +71,35 @@ TIP_STREAM_DEDUP_SQL = """
 SELECT DISTINCT * FROM tip
 WHERE NOT (business_id IS NULL AND user_id IS NULL AND text IS NULL AND date IS NULL AND compliment_count IS NULL)
 """
+
+ADOPTER_MONTHLY_ACTIVITY_SQL = f"""
+WITH members AS ({LABELLED_COHORT_SQL}),
+trimmed AS (SELECT business_id, regexp_replace(date, '^\\s+|\\s+$', '', 'g') AS date FROM tip),
+events AS (
+  SELECT business_id, {_REVIEW_TIME} AS ts, 'r' AS kind, stars FROM reviews
+  UNION ALL
+  SELECT business_id,
+         CASE WHEN regexp_matches(date, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}($|[ T])')
+              THEN try_strptime(substr(date, 1, 10), '%Y-%m-%d') END, 't', NULL
+  FROM trimmed
+  UNION ALL
+  SELECT business_id, checkin_time, 'c', NULL FROM ({CHECKIN_EVENTS_EXPLODED_SQL})
+)
+SELECT strftime(ts, '%Y-%m') AS month, label, count(DISTINCT business_id) AS n_active,
+       count(*) FILTER (WHERE kind = 'r') AS n_reviews, count(*) FILTER (WHERE kind = 't') AS n_tips,
+       count(*) FILTER (WHERE kind = 'c') AS n_checkins, avg(stars) AS mean_stars
+FROM events JOIN members USING (business_id) WHERE ts IS NOT NULL GROUP BY ALL
+"""
+
+REVIEW_WORD_ADOPTION_SQL = f"""
+WITH members AS ({LABELLED_COHORT_SQL}),
+used AS (
+  SELECT DISTINCT business_id, label, lower(word) AS word
+  FROM (SELECT business_id, unnest(regexp_extract_all(text, '\\p{{L}}[\\p{{L}}\\p{{M}}]*')) AS word FROM reviews)
+  JOIN members USING (business_id)
+),
+overall AS (SELECT sum(label) / count(*) * 100 AS share FROM (SELECT DISTINCT business_id, label FROM used))
+SELECT word, CAST(sum(label) AS BIGINT) AS n_new, count(*) AS n_all, sum(label) / count(*) * 100 AS percentage,
+       sum(label) / count(*) * 100 / nullif(any_value(share), 0) AS lift
+FROM used, overall GROUP BY word
+"""

@@ -29,6 +29,8 @@ CASES = [
     (encoding.attribute_adoption_lift_job, reports_sql.ATTRIBUTE_ADOPTION_LIFT_SQL),
     (activity.monthly_review_volume_job, activity_sql.MONTHLY_REVIEW_VOLUME_SQL),
     (activity.business_yearly_activity_job, activity_sql.BUSINESS_YEARLY_ACTIVITY_SQL),
+    (activity.adopter_monthly_activity_job, activity_sql.ADOPTER_MONTHLY_ACTIVITY_SQL),
+    (activity.review_word_adoption_job, activity_sql.REVIEW_WORD_ADOPTION_SQL),
     (activity.checkin_events_exploded_job, activity_sql.CHECKIN_EVENTS_EXPLODED_SQL),
     (quality.flag_distribution_job, quality_sql.FLAG_DISTRIBUTION_SQL),
     (quality.attribute_value_counts_job, quality_sql.ATTRIBUTE_VALUE_COUNTS_SQL),
