@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlens.functions.dates import as_utc_instant, parse_event_time, utc_date
-from bizlens.session import run_folder
 from bizlens.sources.tables import table_path
-from bizlens.streaming.tables import ChangeLog, run_available, stream_table, upsert_into
+from bizlens.streaming.tables import ChangeLog, run_available, stream_folder, stream_table, upsert_into
 
 
 def daily_review_counts(reviews: DataFrame) -> DataFrame:
@@ -113,8 +112,9 @@ def tip_stream_dedup(spark: SparkSession, source: str, output: str, checkpoint:
 
 
 def _job(spark: SparkSession, base_dir: str, name: str, table: str, fn) -> DataFrame:
-    folder = run_folder(spark, name)
-    return fn(spark, table_path(base_dir, table), f"{folder}/output", f"{folder}/checkpoint")
+    source = table_path(base_dir, table)
+    folder = stream_folder(spark, name, source)
+    return fn(spark, source, f"{folder}/output", f"{folder}/checkpoint")
 
 
 def daily_review_counts_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:

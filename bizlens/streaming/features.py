@@ -27,9 +27,15 @@ from bizlens.plans.cohort import (
 )
 from bizlens.plans.features import AS_OF, FEATURE_TABLE_COLUMNS
 from bizlens.plans.reports import ADOPTION_COLUMNS, rank_by_rate
-from bizlens.session import run_folder
 from bizlens.sources.tables import load_inputs, table_path
-from bizlens.streaming.tables import COMPACT_EVERY, ChangeLog, run_available, stream_table, upsert_into
+from bizlens.streaming.tables import (
+    COMPACT_EVERY,
+    ChangeLog,
+    run_available,
+    stream_folder,
+    stream_table,
+    upsert_into,
+)
 
 
 def adoption_report_stream(spark: SparkSession, covid_source: str, business: DataFrame,
@@ -188,15 +194,17 @@ def feature_table_stream(spark: SparkSession, sources: dict[str, str], business:
 
 def adoption_report_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """State adoption report maintained from the status snapshot read as a stream."""
-    folder = run_folder(spark, "adoption_report_stream")
+    source = table_path(base_dir, "covid")
+    # The report also depends on the fixed business table.
+    folder = stream_folder(spark, "adoption_report_stream", source, table_path(base_dir, "business"))
     business = load_inputs(spark, base_dir, names=("business",)).business
-    return adoption_report_stream(spark, table_path(base_dir, "covid"), business,
+    return adoption_report_stream(spark, source, business,
                                   f"{folder}/output", f"{folder}/checkpoint")
 
 
 def feature_table_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Feature table maintained from the check-in, review, tip and status streams."""
-    folder = run_folder(spark, "feature_table_stream")
-    business = load_inputs(spark, base_dir, names=("business",)).business
     sources = {n: table_path(base_dir, n) for n in ("checkin", "reviews", "tip", "covid")}
+    folder = stream_folder(spark, "feature_table_stream", *sources.values(), table_path(base_dir, "business"))
+    business = load_inputs(spark, base_dir, names=("business",)).business
     return feature_table_stream(spark, sources, business, f"{folder}/output", f"{folder}/checkpoint")

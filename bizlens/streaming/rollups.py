@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 
 from bizlens.plans.cohort import covid_status_clean
 from bizlens.plans.features import checkin_features, review_features, tip_features
-from bizlens.session import run_folder
 from bizlens.sources.tables import table_path
-from bizlens.streaming.tables import ChangeLog, run_available, stream_table, upsert_into
+from bizlens.streaming.tables import ChangeLog, run_available, stream_folder, stream_table, upsert_into
 
 
 def start_rollup(
@@ -63,8 +62,9 @@ def covid_status_stream(spark: SparkSession, source: str, output: str, checkpoin
 
 
 def _job(spark: SparkSession, base_dir: str, name: str, table: str, fn) -> DataFrame:
-    folder = run_folder(spark, name)
-    return fn(spark, table_path(base_dir, table), f"{folder}/output", f"{folder}/checkpoint")
+    source = table_path(base_dir, table)
+    folder = stream_folder(spark, name, source)
+    return fn(spark, source, f"{folder}/output", f"{folder}/checkpoint")
 
 
 def review_rollup_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -24,7 +24,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from bizlens.sources.schemas import SCHEMAS
-from bizlens.sources.tables import drop_empty_rows
+from bizlens.session import job_folder
+from bizlens.sources.tables import drop_empty_rows, input_files
 
 BatchFn = Callable[[DataFrame, int], DataFrame | None]
 
@@ -62,6 +63,18 @@ def exact_glob(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
+def stream_folder(spark: SparkSession, job: str, *sources: str) -> str:
+    """The folder for a stream job's output and checkpoint, the same on every call.
+
+    So a later call goes on where the last one stopped.  A source that is a single file
+    cannot grow, only be replaced; a replaced file gets a new folder and starts afresh.
+    """
+    names = [s.rstrip("/").rsplit("/", 1)[-1] for s in sources]
+    single = input_files(spark, sources).where(F.element_at(F.split("path", "/"), -1).isin(names))
+    versions = single.select(F.concat_ws(" ", "path", "length", F.unix_micros("modificationTime"))).collect()
+    return job_folder(spark, job, *sources, *sorted(v[0] for v in versions))
+
+
 class ChangeLog:
     """An upserted table stored as per-batch change folders."""
 
