@@ -1,9 +1,13 @@
-"""Scoring texts with an n-gram language model held in a Bloom filter.
+"""Scoring texts with an n-gram language model held in Bloom filters.
 
 The counts of words and word pairs are quantised on a logarithmic scale.  An n-gram of
-level L is entered in the filter L times, once with each number from 1 to L; its count is
-read back by asking for 1, 2, 3 ... until an answer is no.  The filter's size has a fixed
-upper bound, so it can be sent to every worker whatever the size of the corpus.
+level L is entered in a filter L times, once with each number from 1 to L; its count is
+read back by asking for 1, 2, 3 ... until an answer is no.
+
+The n-grams are divided into segments by their hashes, each with a filter as large as its
+entries ask for, so counts are read equally well whatever the size of the corpus.  No task
+needs the whole model: texts are taken in groups, each group sends its distinct n-grams to
+their segments, and the levels come back to the group.
 
 Exact word counts, which the baseline score needs, take another way: those of the most
 frequent words go to the workers, the others are joined.
@@ -11,12 +15,10 @@ frequent words go to the workers, the others are joined.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -31,11 +33,15 @@ MAX_LEVEL = 48
 #: The count that stands for each level: one for the first, else the middle of its range.
 LEVEL_COUNTS = np.array([0, 1] + [1.5 * 2 ** (i - 1) - 0.5 for i in range(2, MAX_LEVEL + 1)])
 PROBES = 3
+#: With this many bits for each entry, an answer is wrongly yes in about 1% of cases.
+BITS_PER_ENTRY = 12
 #: Weight of word pairs against single words.
 PAIR_WEIGHT = 0.4
 
-_SLICE_BYTES = 1 << 20
-_GRAMS_AT_ONCE = 2_000_000
+_SLICE_BYTES = 8 << 20
+#: Text that is scored at a time, and text whose n-grams make up a segment.
+_GROUP_BYTES = 4 << 20
+_SEGMENT_BYTES = 16 << 20
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -96,7 +102,7 @@ def ngram_hashes(tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
     return single, _mix(before * _ODD + single)
 
 
-def _text_slices(batch: pa.RecordBatch, column: int, size: int = _SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def _text_slices(batch: pa.RecordBatch, column: int, size: int) -> Iterator[pa.RecordBatch]:
     """A batch in parts of about ``size`` bytes of text, whole texts each."""
     sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy())
     start = 0
@@ -108,35 +114,36 @@ def _text_slices(batch: pa.RecordBatch, column: int, size: int = _SLICE_BYTES) -
 
 
 class NgramFilter(NamedTuple):
-    """The log-frequency Bloom filter, in equal segments; an n-gram lies in one of them."""
+    """A log-frequency Bloom filter."""
 
     bits: np.ndarray
-    segments: int
+
+    @classmethod
+    def of(cls, hashes: np.ndarray, counts: np.ndarray) -> NgramFilter:
+        """Enter distinct n-grams with their counts, which are at least one."""
+        levels = np.minimum(np.frexp(counts)[1], MAX_LEVEL)
+        bits = np.zeros(max(64, BITS_PER_ENTRY * int(levels.sum())), bool)
+        for level in range(1, int(levels.max(initial=0)) + 1):
+            for place in _places(hashes[levels >= level], level, len(bits)):
+                bits[place] = True
+        return cls(bits)
 
     def levels(self, hashes: np.ndarray) -> np.ndarray:
         """The quantised count of each n-gram, 0 for those not in the filter."""
-        distinct, back = np.unique(hashes, return_inverse=True)
-        size = len(self.bits) * 8 // self.segments
-        start = segment_of(distinct, self.segments).astype(np.int64) * size
-        found, alive = np.zeros(len(distinct), np.int8), np.arange(len(distinct))
+        found, alive = np.zeros(len(hashes), np.uint8), np.arange(len(hashes))
         for level in range(1, MAX_LEVEL + 1):
             hit = np.ones(len(alive), bool)
-            for place in _places(distinct[alive], level, size):
-                at = start[alive] + place
-                hit &= (self.bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
+            for place in _places(hashes[alive], level, len(self.bits)):
+                hit &= self.bits[place]
             alive = alive[hit]
             if not len(alive):
                 break
             found[alive] = level
-        return found[back]
-
-
-def segment_of(hashes: np.ndarray, segments: int) -> np.ndarray:
-    return (hashes >> np.uint64(32)) % np.uint64(segments)
+        return found
 
 
 def _places(hashes: np.ndarray, level: int, size: int) -> Iterator[np.ndarray]:
-    """The bits, within a segment of ``size`` bits, of n-grams entered with a level."""
+    """The bits, among ``size``, of n-grams entered with a level."""
     mixed = _mix(hashes + np.uint64(level * int(_ODD) % 2**64))
     step = (mixed >> np.uint64(32)) | np.uint64(1)
     for i in range(PROBES):
@@ -148,7 +155,7 @@ def count_words(texts: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _text_slices(batch, 0, 8 * _SLICE_BYTES):
+            for part in _text_slices(batch, 0, _SLICE_BYTES):
                 tokens = tokenize(part.column(0))
                 n = np.bincount(tokens.codes, minlength=len(tokens.words))
                 yield pa.RecordBatch.from_arrays([tokens.words, pa.array(n)], ["word", "n"])
@@ -156,61 +163,52 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def build_filter(texts: DataFrame, n_tokens: int, max_bytes: int = 64 << 20) -> NgramFilter:
-    """Enter the words and word pairs of the column ``text`` in a filter.
+def _distinct_ngrams(tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes of all words and pairs; the place of each token's word, then pair, in them."""
+    return np.unique(np.concatenate(ngram_hashes(tokens)), return_inverse=True)
+
+
+def _pack(hashes: np.ndarray) -> bytes:
+    """Sorted hashes, highest bytes first: those repeat, so they take little room when compressed."""
+    return hashes.astype(">u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(">u8").ravel().astype(np.uint64)
 
-    The filter has a byte for each of the ``n_tokens`` tokens, up to ``max_bytes``.  Beyond
-    that it fills up and more counts are read too high, but nothing is left out.  Tasks add up
-    counts before the shuffle; each segment is then made from its own n-grams, and there
-    are as many segments as keep those few.
+
+def ngram_levels(groups: DataFrame, segment_bits: int) -> DataFrame:
+    """The levels of the distinct n-grams of each group of texts: group, segment and levels.
+
+    ``groups`` has group, text and training, which says whether to learn from a text.  The
+    first ``segment_bits`` bits of a hash are its segment, so the levels of a group's
+    segments, one after another, are in the order of its sorted hashes.
     """
-    segments = 2 ** max(4, math.ceil(math.log2(max(n_tokens, 1) / 2_000_000)))
-    size = max(64, min(max(n_tokens, 1), max_bytes) // segments)
-
-    def by_segment(parts: list[np.ndarray]) -> pa.RecordBatch:
-        hashes, counts = np.unique(np.concatenate(parts), return_counts=True)
-        segment = segment_of(hashes, segments).astype(np.int32)
-        order = np.argsort(segment, kind="stable")
-        hashes, counts, segment = hashes[order], counts[order].astype(np.uint32), segment[order]
-        own, starts = np.unique(segment, return_index=True)
+
+    def ask(texts: pa.Table) -> pa.Table:
+        tokens = tokenize(texts["text"].combine_chunks())
+        hashes, back = _distinct_ngrams(tokens)
+        learned = texts["training"].to_numpy()[tokens.text]
+        counts = np.bincount(back, np.concatenate((learned, learned)), len(hashes)).astype(np.uint32)
+        own, starts = np.unique(hashes >> np.uint64(64 - segment_bits), return_index=True)
         spans = list(zip(starts, [*starts[1:], len(hashes)], strict=True))
-        return pa.RecordBatch.from_arrays([
-            pa.array(own), pa.array([hashes[a:b].tobytes() for a, b in spans], pa.binary()),
-            pa.array([counts[a:b].tobytes() for a, b in spans], pa.binary())], ["segment", "hashes", "counts"])
+        return pa.table({
+            "group": pa.repeat(texts["group"][0], len(own)), "segment": own.astype(np.int32),
+            "hashes": pa.array([_pack(hashes[a:b]) for a, b in spans], pa.binary()),
+            "counts": pa.array([counts[a:b].tobytes() for a, b in spans], pa.binary())})
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, held = [], 0
-        for batch in batches:
-            for texts in _text_slices(batch, 0):
-                parts += ngram_hashes(tokenize(texts.column(0)))
-                held += 2 * len(parts[-1])
-                if held > _GRAMS_AT_ONCE:
-                    yield by_segment(parts)
-                    parts, held = [], 0
-        if parts:
-            yield by_segment(parts)
-
-    def fill(rows: pd.DataFrame) -> pd.DataFrame:
-        hashes = np.frombuffer(b"".join(rows["hashes"]), np.uint64)
-        order = np.argsort(hashes)
-        hashes = hashes[order]
-        starts = np.flatnonzero(np.concatenate(([True], hashes[1:] != hashes[:-1])))
-        counts = np.add.reduceat(np.frombuffer(b"".join(rows["counts"]), np.uint32)[order].astype(np.int64), starts)
-        hashes = hashes[starts]
-        levels = np.minimum(np.frexp(counts)[1], MAX_LEVEL)
-        bits = np.zeros(size * 8, bool)
-        for level in range(1, int(levels.max()) + 1):
-            for place in _places(hashes[levels >= level], level, size * 8):
-                bits[place] = True
-        return pd.DataFrame({"segment": rows["segment"].iloc[:1], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
+    def answer(rows: pa.Table) -> pa.Table:
+        asked = [_unpack(x) for x in rows["hashes"].to_pylist()]
+        hashes, back = np.unique(np.concatenate(asked), return_inverse=True)
+        counts = np.bincount(back, np.frombuffer(b"".join(rows["counts"].to_pylist()), np.uint32), len(hashes))
+        levels = NgramFilter.of(hashes[counts > 0], counts[counts > 0]).levels(hashes)[back]
+        ends = np.cumsum([len(x) for x in asked])
+        return pa.table({
+            "group": rows["group"], "segment": rows["segment"],
+            "levels": pa.array([x.tobytes() for x in np.split(levels, ends[:-1])], pa.binary())})
 
-    counted = texts.select("text").mapInArrow(count, "segment int, hashes binary, counts binary")
-    filled = write_result(
-        counted.groupBy("segment").applyInPandas(fill, "segment int, bits binary"), "ngram_lm", "filter")
-    bits = np.zeros((segments, size), np.uint8)
-    for row in filled.toLocalIterator():  # ``max_bytes`` at most, or 64 bytes a segment
-        bits[row["segment"]] = np.frombuffer(row["bits"], np.uint8)
-    return NgramFilter(bits.reshape(-1), segments)
+    asked = groups.groupBy("group").applyInArrow(ask, "group long, segment int, hashes binary, counts binary")
+    return asked.groupBy("segment").applyInArrow(answer, "group long, segment int, levels binary")
 
 
 def _frequent_words(counts: DataFrame, most: int) -> dict[str, int]:
@@ -232,7 +230,7 @@ def _frequent_words(counts: DataFrame, most: int) -> dict[str, int]:
 
 
 def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", text_column: str = "text",
-                head_words: int = 200_000, max_filter_bytes: int = 64 << 20) -> DataFrame:
+                head_words: int = 200_000) -> DataFrame:
     """The log10 probability of every whole text under a model of the training texts.
 
     ``training`` says which rows to learn from.  Returns doc_id, n_tokens, n_known (tokens
@@ -250,18 +248,23 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
     counts = write_result(count_words(learned), "ngram_lm", "words")
     n_tokens, n_words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     spark = docs.sparkSession
-    grams = spark.sparkContext.broadcast(build_filter(learned, n_tokens, max_filter_bytes))
     frequent = spark.sparkContext.broadcast(_frequent_words(counts, head_words))
     total = n_tokens + n_words + 1
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in _text_slices(batch, 2):
-                yield _score(part, frequent.value, grams.value, n_tokens, total)
+    n_bytes = source.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    # Ids take part, so that the copies of a text do not all meet in one group.
+    groups = source.select(
+        F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_bytes // _GROUP_BYTES + 1)).alias("group"),
+        "doc_id", F.xxhash64("text").alias("text_key"), "text", "training")
+    levels = ngram_levels(groups, max(4, (n_bytes // _SEGMENT_BYTES).bit_length()))
+
+    def run(texts: pa.Table, levels: pa.Table) -> pa.Table:
+        found = b"".join(levels.sort_by("segment")["levels"].to_pylist())
+        return _score(texts, frequent.value, np.frombuffer(found, np.uint8), total)
 
     id_type = source.schema["doc_id"].dataType.simpleString()
     scored = write_result(
-        source.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
+        groups.groupBy("group").cogroup(levels.groupBy("group")).applyInArrow(
             run, f"doc_id {id_type}, text_key long, n_tokens long, n_known long, base_score double, "
                  "score double, rare array<string>, rare_n array<long>"),
         "ngram_lm", "scored")
@@ -286,20 +289,18 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
         "score")
 
 
-def _score(batch: pa.RecordBatch, frequent: dict[str, int], grams: NgramFilter, n_tokens: int,
-           total: int) -> pa.RecordBatch:
-    rows = batch.num_rows
-    tokens = tokenize(batch.column(2))
+def _score(texts: pa.Table, frequent: dict[str, int], levels: np.ndarray, total: int) -> pa.Table:
+    """Score a group of texts; ``levels`` are those of its distinct n-grams, in order."""
+    rows = texts.num_rows
+    tokens = tokenize(texts["text"].combine_chunks())
     counts = np.array([frequent.get(w, 0) for w in tokens.words.to_numpy(zero_copy_only=False)], np.int64)[tokens.codes]
     known = counts > 0
     base = np.where(known, np.log10((counts + 1) / total), 0)
 
-    single, pair = ngram_hashes(tokens)
+    one, two = np.split(LEVEL_COUNTS[levels[_distinct_ngrams(tokens)[1]]], 2)
     first = np.concatenate(([True], tokens.text[1:] != tokens.text[:-1]))
-    one = LEVEL_COUNTS[grams.levels(single)]
-    ends = LEVEL_COUNTS[grams.levels(word_hashes(pa.array([END])))][0]
-    before = np.where(first, ends, np.concatenate((one[:1], one[:-1])))
-    two = np.minimum(LEVEL_COUNTS[grams.levels(pair)], np.minimum(one, before))
+    before = np.where(first, one[-1], np.concatenate((one[:1], one[:-1])))  # the last token is an end
+    two = np.minimum(two, np.minimum(one, before))
     alone = (one + 1) / total
     likely = np.where(before > 0, PAIR_WEIGHT * two / np.maximum(before, 1) + (1 - PAIR_WEIGHT) * alone, alone)
 
@@ -309,9 +310,9 @@ def _score(batch: pa.RecordBatch, frequent: dict[str, int], grams: NgramFilter,
     width = len(tokens.words)
     rare, times = np.unique(tokens.text[~known] * width + tokens.codes[~known], return_counts=True)
     offsets = pa.array(np.searchsorted(rare, np.arange(rows + 1) * width).astype(np.int32))
-    return pa.RecordBatch.from_arrays([
-        batch.column(0), batch.column(1), pa.array(per_text()), pa.array(per_text(known).astype(np.int64)),
-        pa.array(per_text(base)), pa.array(per_text(np.log10(likely))),
-        pa.ListArray.from_arrays(offsets, tokens.words.take(pa.array(rare % width))),
-        pa.ListArray.from_arrays(offsets, pa.array(times)),
-    ], ["doc_id", "text_key", "n_tokens", "n_known", "base_score", "score", "rare", "rare_n"])
+    return pa.table({
+        "doc_id": texts["doc_id"], "text_key": texts["text_key"], "n_tokens": per_text(),
+        "n_known": per_text(known).astype(np.int64), "base_score": per_text(base),
+        "score": per_text(np.log10(likely)),
+        "rare": pa.ListArray.from_arrays(offsets, tokens.words.take(pa.array(rare % width))),
+        "rare_n": pa.ListArray.from_arrays(offsets, pa.array(times))})

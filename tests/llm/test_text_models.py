@@ -1,5 +1,6 @@
 import base64
 import hashlib
+import itertools
 import math
 import os
 import random
@@ -10,10 +11,11 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import functions as F
 
+from bizlens.llm import ngram_lm
 from bizlens.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, decode_documents, encode_documents
 from bizlens.llm.decontaminate import drop_contaminated, find_overlaps
 from bizlens.llm.jobs import rank_file
-from bizlens.llm.ngram_lm import score_texts
+from bizlens.llm.ngram_lm import LEVEL_COUNTS, PAIR_WEIGHT, NgramFilter, score_texts
 from bizlens.llm.quality_rules import fit_rules, keep_above, score_quality
 
 ODD_TEXTS = [
@@ -70,6 +72,41 @@ def test_language_model_base_score_is_exact(spark):
     assert score_texts(docs, F.lit(False)).where("n_known = 0").count() == len(texts)
 
 
+def test_ngram_filters_of_any_size_read_counts_equally_well():
+    rng = np.random.default_rng(1)
+    for size in (10_000, 1_000_000):
+        hashes = rng.integers(0, 2**64, 2 * size, np.uint64)
+        counts = rng.integers(1, 2000, size)
+        grams = NgramFilter.of(hashes[:size], counts)
+        levels = grams.levels(hashes[:size])
+        assert (levels >= np.frexp(counts)[1]).all()
+        assert (levels > np.frexp(counts)[1]).mean() < 0.02
+        assert (grams.levels(hashes[size:]) > 0).mean() < 0.02
+
+
+def test_language_model_score_follows_the_counts_in_many_groups(spark, monkeypatch):
+    monkeypatch.setattr(ngram_lm, "_GROUP_BYTES", 20_000)
+    monkeypatch.setattr(ngram_lm, "_SEGMENT_BYTES", 5_000)
+    rng = random.Random(8)
+    texts = [" ".join(f"w{int(rng.paretovariate(0.5)) % 50_000}" for _ in range(100)) for _ in range(500)]
+    words = [["\n", *t.split(), "\n"] for t in texts]
+    learned = [w for i, w in enumerate(words) if i % 4]
+    ones = Counter(x for w in learned for x in w[1:])
+    pairs = Counter(p for w in learned for p in itertools.pairwise(w))
+    total = sum(ones.values()) + len(ones) + 1
+
+    def score(own):
+        for a, b in itertools.pairwise(own):
+            before, one, two = (LEVEL_COUNTS[n.bit_length()] for n in (ones[a], ones[b], pairs[a, b]))
+            alone = (one + 1) / total
+            yield math.log10(PAIR_WEIGHT * min(two, one, before) / before + (1 - PAIR_WEIGHT) * alone if before else alone)
+
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") % 4 > 0).collect()}
+    off = [abs(got[i] / sum(score(own)) - 1) for i, own in enumerate(words)]
+    assert max(off) < 0.1 and sum(off) / len(off) < 0.01
+
+
 def test_leaks_are_found_despite_substitutions(spark):
     rng = random.Random(4)
     vocabulary = [hashlib.md5(str(i).encode()).hexdigest()[:6] for i in range(3000)]
