@@ -1,7 +1,7 @@
 """Removal of boilerplate lines by how common they are within their site.
 
 For each site, the share of its pages that hold a line decides: menus, notices and
-footers recur on a large share of a site's pages, prose does not.
+footers recur on many of a site's pages, often on those of one section only; prose does not.
 """
 
 from __future__ import annotations
@@ -52,7 +52,7 @@ def boilerplate_lines(pages: DataFrame, site_column: str, text_column: str,
 
 
 def drop_boilerplate_lines(pages: DataFrame, site_column: str = "source",
-                           text_column: str = "text", max_ratio: float = 0.1,
+                           text_column: str = "text", max_ratio: float = 0.01,
                            min_pages: int = 5) -> DataFrame:
     """Every page without the lines found on over ``max_ratio`` of its site's pages.
 

@@ -100,3 +100,15 @@ def test_lines_go_where_a_site_repeats_them(spark):
     assert [found[i].text for i in (60, 61, 62, 63)] == ["Menu", None, "", ""]
     assert got.count() == len(rows)
     assert drop_boilerplate_lines(pages.limit(0)).count() == 0
+
+
+def test_a_footer_of_one_section_goes_and_prose_stays(spark):
+    rows = []
+    for i in range(2000):
+        lines = [f"story {i}", f"shared by two: {i // 2}"]
+        lines += ["Thank you."] * (i % 200 == 0)  # on 10 pages, half a percent
+        lines += ["All rights reserved."] * (i % 20 == 0)  # on 5% of the pages
+        rows.append((i, "large", "\n".join(lines)))
+    pages = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    got = {r.doc_id: r.text for r in drop_boilerplate_lines(pages).collect()}
+    assert got == {i: text.replace("\nAll rights reserved.", "") for i, _, text in rows}
