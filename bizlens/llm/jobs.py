@@ -84,11 +84,12 @@ def near_duplicates_job(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def token_ids_job(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Encode every document, decode the ids again, and fingerprint both."""
-    encoded = byte_bpe.encode_documents(table(spark, input_dir, "documents"), rank_file(), offsets=False)
+    """Encode every document, decode the ids again, and fingerprint ids, offsets and text."""
+    encoded = byte_bpe.encode_documents(table(spark, input_dir, "documents"), rank_file())
     return byte_bpe.decode_documents(encoded, rank_file()).select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.sha2("char_starts", 256).alias("char_starts_sha256"))
 
 
 def benchmark_leaks_job(spark: SparkSession, input_dir: str) -> DataFrame:

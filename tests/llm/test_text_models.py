@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from bizlens.llm import ngram_lm
 from bizlens.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, decode_documents, encode_documents
 from bizlens.llm.decontaminate import drop_contaminated, find_overlaps
-from bizlens.llm.jobs import rank_file
+from bizlens.llm.jobs import rank_file, table, token_ids_job
 from bizlens.llm.ngram_lm import LEVEL_COUNTS, PAIR_WEIGHT, NgramFilter, score_texts
 from bizlens.llm.quality_rules import fit_rules, keep_above, score_quality
 
@@ -42,6 +42,18 @@ def test_token_ids_equal_those_of_tiktoken_and_decode_back(spark):
     assert encode_documents(docs.limit(0), rank_file()).count() == 0
 
 
+def test_token_fingerprints_cover_the_offsets(spark, sf0001):
+    with open(rank_file(), "rb") as file:
+        coder = ByteBpe(file.read())
+    got = {r.doc_id: r.char_starts_sha256 for r in token_ids_job(spark, sf0001).collect()}
+    for row in table(spark, sf0001, "documents").limit(20).collect():
+        starts, at = [], 0
+        for token in coder.encode(pa.array([row.text or ""]))[0]:
+            starts.append(len((row.text or "").encode()[:at].decode("utf-8", "ignore")))
+            at += len(coder.decode(np.array([token])))
+        assert got[row.doc_id] == hashlib.sha256(np.array(starts, "<u4").tobytes()).hexdigest()
+
+
 def test_a_run_of_tokens_may_split_a_character():
     with open(rank_file(), "rb") as file:
         coder = ByteBpe(file.read())
