@@ -2,7 +2,8 @@
 
 A seed is a fixed mask over a window of words that ignores some positions.  Windows of
 test items and of documents that agree at the mask's other positions meet in an equality
-join, also when a word in between was changed.  Around each hit the two texts are then
+join, also when a word in between was changed.  Texts shorter than a mask meet windows of
+their own length that agree in all words.  Around each hit the two texts are then
 compared word by word, and substitutions are tolerated as long as matches prevail.
 """
 
@@ -47,14 +48,14 @@ def _context(words: Column, at: Column) -> tuple[Column, Column]:
 
 
 def _windows(texts: DataFrame, masks: Sequence[str]) -> DataFrame:
-    """A row for each word of each text and each mask: id, words, at and the seed hash.
+    """A row for each word of each text and each mask: id, words, at, mask and the seed hash.
 
     The outer form keeps Spark from splitting each text again to see whether it has words.
     """
     words = texts.select("id", _words(F.col("text")).alias("words"))
     each = words.select("id", "words", F.posexplode_outer("words").alias("at", "word"))
     seeds = F.array(*[_seed(F.col("words"), F.col("at"), m, i) for i, m in enumerate(masks)])
-    return each.select("id", "words", "at", F.explode(seeds).alias("seed"))
+    return each.select("id", "words", "at", F.posexplode(seeds).alias("mask", "seed"))
 
 
 def _extent(a: str, b: str) -> Column:
@@ -81,8 +82,9 @@ def find_overlaps(docs: DataFrame, tests: DataFrame, id_column: str = "doc_id",
 
     ``tests`` has item_id and text.  Returns doc_id, item_id and matching_words, the length
     of the longest common passage without its substituted words, for each pair with at
-    least ``min_words``.  Items shorter than that ask for all their words but one, and need
-    as many words as a mask is long.  Case and punctuation do not count.  Null and empty
+    least ``min_words``.  Items shorter than that ask for all their words but one, and items
+    shorter than a mask for all of them in a row, so an item of one word is found wherever
+    that word is.  Case and punctuation do not count.  Null and empty
     texts match nothing, and an empty ``tests`` finds nothing; repeated rows give one pair.
     Other columns are ignored.
 
@@ -90,11 +92,16 @@ def find_overlaps(docs: DataFrame, tests: DataFrame, id_column: str = "doc_id",
     of the documents before any shuffle.
     """
     after, before = _context(F.col("words"), F.col("at"))
-    items = _windows(tests.select(F.col("item_id").alias("id"), "text"), masks)
+    tests = tests.select(F.col("item_id").alias("id"), "text")
+    shortest, size = min(map(len, masks)), F.size("words")
+    lengths = [n for n, in tests.select(F.size(_words(F.col("text")))).distinct().collect() if n and n < shortest]
+    spaced, masks = len(masks), [*masks, *("1" * n for n in lengths)]
+    mask_length = F.get(F.array(*[F.lit(len(m)) for m in masks]), F.col("mask"))
+    items = _windows(tests, masks).where((F.col("mask") < spaced) | (size == mask_length))
     wanted = write_result(
         items.where("seed IS NOT NULL").select(
             F.col("id").alias("item_id"), after.alias("item_after"), before.alias("item_before"),
-            F.least(F.lit(min_words), F.size("words") - 1).alias("needed"), "seed"),
+            F.least(F.lit(min_words), F.when(size < shortest, size).otherwise(size - 1)).alias("needed"), "seed"),
         "decontaminate", "seeds")
     bloom = BlockedBloomFilter.of(wanted, "seed")
     source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))

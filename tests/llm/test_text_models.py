@@ -146,6 +146,19 @@ def test_leaks_are_found_despite_substitutions(spark):
     assert find_overlaps(table, tests.limit(0)).count() == find_overlaps(table.limit(0), tests).count() == 0
 
 
+def test_short_items_are_found_when_copied_whole(spark):
+    docs = spark.createDataFrame([
+        (1, "He asked: what is the capital of Peru? Nobody knew."), (2, "What is the capital city of Peru?"),
+        (3, "The capital of Peru"), (4, "one two three four five six seven eight nine"), (5, "Lima"), (6, "")],
+        "doc_id long, text string")
+    tests = spark.createDataFrame([
+        (1, "What is the capital of Peru?"), (2, "one two three four five six seven eight nine"), (3, "lima!"),
+        (4, "one two three four five six seven eight nine ten"), (5, "?")], "item_id long, text string")
+    found = {tuple(r) for r in find_overlaps(docs, tests).collect()}
+    assert found == {(1, 1, 6), (4, 2, 9), (5, 3, 1)}
+    assert {r.doc_id for r in drop_contaminated(docs, tests).collect()} == {2, 3, 6}
+
+
 def test_quality_rules_separate_held_out_texts(spark):
     rng = random.Random(6)
 
