@@ -4,14 +4,15 @@ A seed is a fixed mask over a window of words that ignores some positions.  Wind
 test items and of documents that agree at the mask's other positions meet in an equality
 join, also when a word in between was changed.  Texts shorter than a mask meet windows of
 their own length that agree in all words.  Around each hit the two texts are then
-compared word by word, and substitutions are tolerated as long as matches prevail.
+compared word by word, and substitutions are tolerated as long as matches prevail.  A first
+comparison of the nearby words sorts out chance hits; the others are followed to their end.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bizlens.llm.bloom import BlockedBloomFilter
@@ -19,7 +20,7 @@ from bizlens.session import write_result
 
 #: Windows of ten words, of which seven count; no two masks ignore the same places.
 MASKS = ("1101100111", "1011011011", "1110111001")
-#: How far a hit is followed to either side, in words.
+#: How far a hit is followed to either side at first, in words.
 REACH = 50
 #: Matching words that outweigh one substitution.
 MATCHES_PER_SUBSTITUTION = 4
@@ -38,27 +39,27 @@ def _seed(words: Column, at: Column, mask: str, number: int) -> Column:
     return F.when(inside.isNotNull(), F.xxhash64(F.lit(number), *picked))
 
 
-def _context(words: Column, at: Column) -> tuple[Column, Column]:
-    """The words from a position on, and those before it, nearest first."""
-    length = F.least(at, F.lit(REACH))
+def _context(words: Column, at: Column, reach: Column) -> tuple[Column, Column]:
+    """Up to ``reach`` words from a position on, and as many before it, nearest first."""
+    length = F.least(at, reach)
     return (
-        F.slice(words, at + 1, F.lit(REACH)),
+        F.slice(words, at + 1, reach),
         F.reverse(F.slice(words, at - length + 1, length)),
     )
 
 
 def _windows(texts: DataFrame, masks: Sequence[str]) -> DataFrame:
-    """A row for each word of each text and each mask: id, words, at, mask and the seed hash.
+    """A row for each word of each text and each mask: id, key, words, at, mask and the seed hash.
 
     The outer form keeps Spark from splitting each text again to see whether it has words.
     """
-    words = texts.select("id", _words(F.col("text")).alias("words"))
-    each = words.select("id", "words", F.posexplode_outer("words").alias("at", "word"))
+    words = texts.select("id", F.xxhash64("text").alias("key"), _words(F.col("text")).alias("words"))
+    each = words.select("id", "key", "words", F.posexplode_outer("words").alias("at", "word"))
     seeds = F.array(*[_seed(F.col("words"), F.col("at"), m, i) for i, m in enumerate(masks)])
-    return each.select("id", "words", "at", F.posexplode(seeds).alias("mask", "seed"))
+    return each.select("id", "key", "words", "at", F.posexplode(seeds).alias("mask", "seed"))
 
 
-def _extent(a: str, b: str) -> Column:
+def _extent(a: Column | str, b: Column | str) -> Column:
     """Matching words of the best run that starts two aligned word lists."""
     same = F.zip_with(a, b, lambda x, y: F.coalesce(x == y, F.lit(False)))
     start = F.struct(*[F.lit(0).alias(n) for n in ("score", "matches", "best", "length")])
@@ -75,6 +76,33 @@ def _extent(a: str, b: str) -> Column:
     return F.aggregate(same, start, step, lambda run: run["length"])
 
 
+def _passages(hits: DataFrame, docs: DataFrame, items: DataFrame) -> DataFrame:
+    """doc_text, item_text and matching_words of the longest passage around their hits.
+
+    ``hits`` has doc_text and item_text, the hashes of two texts, and doc_at and item_at.
+    Neighbouring hits of one alignment lie in the same passage, so the first stands for all.
+    """
+    aligned = Window.partitionBy("doc_text", "item_text", F.col("doc_at") - F.col("item_at")).orderBy("doc_at")
+    first = hits.select("doc_text", "item_text", "doc_at", "item_at").distinct().withColumn(
+        "last", F.lag("doc_at").over(aligned)).where("last IS NULL OR last < doc_at - 1")
+
+    def words_of(texts: DataFrame, key: str, name: str) -> DataFrame:
+        # The filter leaves few texts to shuffle; copies of one are merged before that.
+        met = BlockedBloomFilter.of(hits.select(key).distinct(), key).may_contain(F.col(key))
+        keyed = texts.select(F.xxhash64("text").alias(key), "text").where(met)
+        return keyed.dropDuplicates([key]).select(key, _words(F.col("text")).alias(name))
+
+    both = first.join(words_of(items, "item_text", "item_words"), "item_text").join(
+        words_of(docs, "doc_text", "doc_words"), "doc_text")
+    reach = F.size("item_words")
+    doc_after, doc_before = _context(F.col("doc_words"), F.col("doc_at"), reach)
+    item_after, item_before = _context(F.col("item_words"), F.col("item_at"), reach)
+    return both.select(
+        "doc_text", "item_text",
+        (_extent(doc_after, item_after) + _extent(doc_before, item_before)).alias("matching_words"),
+    ).groupBy("doc_text", "item_text").agg(F.max("matching_words").alias("matching_words"))
+
+
 def find_overlaps(docs: DataFrame, tests: DataFrame, id_column: str = "doc_id",
                   text_column: str = "text", min_words: int = 13,
                   masks: Sequence[str] = MASKS) -> DataFrame:
@@ -91,7 +119,7 @@ def find_overlaps(docs: DataFrame, tests: DataFrame, id_column: str = "doc_id",
     A Bloom filter of the test items' seeds, of bounded size, discards nearly all windows
     of the documents before any shuffle.
     """
-    after, before = _context(F.col("words"), F.col("at"))
+    after, before = _context(F.col("words"), F.col("at"), F.lit(REACH))
     tests = tests.select(F.col("item_id").alias("id"), "text")
     shortest, size = min(map(len, masks)), F.size("words")
     lengths = [n for n, in tests.select(F.size(_words(F.col("text")))).distinct().collect() if n and n < shortest]
@@ -100,19 +128,22 @@ def find_overlaps(docs: DataFrame, tests: DataFrame, id_column: str = "doc_id",
     items = _windows(tests, masks).where((F.col("mask") < spaced) | (size == mask_length))
     wanted = write_result(
         items.where("seed IS NOT NULL").select(
-            F.col("id").alias("item_id"), after.alias("item_after"), before.alias("item_before"),
+            F.col("id").alias("item_id"), F.col("key").alias("item_text"), F.col("at").alias("item_at"), after.alias("item_after"), before.alias("item_before"),
             F.least(F.lit(min_words), F.when(size < shortest, size).otherwise(size - 1)).alias("needed"), "seed"),
         "decontaminate", "seeds")
     bloom = BlockedBloomFilter.of(wanted, "seed")
     source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     hits = _windows(source, masks).where(bloom.may_contain(F.col("seed"))).select(
-        F.col("id").alias("doc_id"), after.alias("doc_after"), before.alias("doc_before"), "seed")
-    aligned = hits.join(wanted, "seed").select(
-        "doc_id", "item_id", "needed",
-        (_extent("doc_after", "item_after") + _extent("doc_before", "item_before"))
-        .alias("matching_words"))
-    return aligned.where("matching_words >= needed").groupBy("doc_id", "item_id").agg(
-        F.max("matching_words").alias("matching_words"))
+        F.col("id").alias("doc_id"), F.col("key").alias("doc_text"), F.col("at").alias("doc_at"),
+        after.alias("doc_after"), before.alias("doc_before"), "seed")
+    near = _extent("doc_after", "item_after") + _extent("doc_before", "item_before")
+    met = write_result(
+        hits.join(wanted, "seed").where(near >= F.least("needed", F.lit(REACH // 2))).select(
+            "doc_id", "doc_text", "doc_at", "item_id", "item_text", "item_at", "needed"),
+        "decontaminate", "met")
+    pairs = met.select("doc_id", "doc_text", "item_id", "item_text", "needed").distinct()
+    return pairs.join(_passages(met, source, tests), ["doc_text", "item_text"]).where(
+        "matching_words >= needed").groupBy("doc_id", "item_id").agg(F.max("matching_words").alias("matching_words"))
 
 
 def drop_contaminated(docs: DataFrame, tests: DataFrame, text_column: str = "text",

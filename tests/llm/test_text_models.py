@@ -146,6 +146,17 @@ def test_leaks_are_found_despite_substitutions(spark):
     assert find_overlaps(table, tests.limit(0)).count() == find_overlaps(table.limit(0), tests).count() == 0
 
 
+def test_long_passages_are_measured_to_their_end(spark):
+    item = [f"w{i}" for i in range(400)]
+    changed = ["other" if i % 40 == 20 else w for i, w in enumerate(item)]
+    docs = spark.createDataFrame(
+        [(1, " ".join(["before", *item, "after"])), (2, " ".join(changed)), (3, " ".join(item[100:250])), (4, " ".join(item[:90]))],
+        "doc_id long, text string")
+    tests = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    assert {tuple(r) for r in find_overlaps(docs, tests).collect()} == {(1, 7, 400), (2, 7, 390), (3, 7, 150), (4, 7, 90)}
+    assert {r.doc_id for r in find_overlaps(docs, tests, min_words=120).collect()} == {1, 2, 3}
+
+
 def test_short_items_are_found_when_copied_whole(spark):
     docs = spark.createDataFrame([
         (1, "He asked: what is the capital of Peru? Nobody knew."), (2, "What is the capital city of Peru?"),
