@@ -1,11 +1,10 @@
 """Global ordering operators that never move all rows into one task.
 
 A plain ``row_number().over(Window.orderBy(...))`` sends every row to a single
-partition.  These operators store their input, so it is computed once, and let
-Spark sort the stored rows into ranges of about equal size.  Each row is stored
-again with the number of its range; the totals of the ranges (one small row
-each) give every range its start, and numbering or running sums happen within
-the ranges in parallel.
+partition.  These operators let Spark deal the rows to ranges of about equal size
+and store each row once, with the number of its range.  The totals of the ranges
+(one small row each) give every range its start, and numbering or running sums
+happen within the ranges in parallel.
 """
 
 from __future__ import annotations
@@ -31,9 +30,8 @@ def _sort_columns(order: Order) -> list[Column]:
 
 def _in_ranges(df: DataFrame, order: Order, ranges: int | None) -> DataFrame:
     """The rows of ``df`` with ``_range``, the number of the order range holding each."""
-    stored = write_result(df, "ordering", "rows")
     split = [ranges] if ranges else []
-    ranged = stored.repartitionByRange(*split, *_sort_columns(order))
+    ranged = df.repartitionByRange(*split, *_sort_columns(order))
     return write_result(ranged.withColumn("_range", F.spark_partition_id()), "ordering", "ranges")
 
 
