@@ -13,6 +13,7 @@ from bizlens.llm import (
     line_dedup,
     ngram_lm,
     quality_rules,
+    sharding,
     simhash,
     vector_search,
     warc,
@@ -102,3 +103,13 @@ def line_dedup_job(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every document without the lines that are common within its source."""
     cleaned = line_dedup.drop_boilerplate_lines(table(spark, input_dir, "documents"))
     return cleaned.select("doc_id", "source", "text", "line_dedup.n_lines", "line_dedup.n_dropped")
+
+
+def document_shards_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """All documents in 40 shards of nearly equal size, equal texts together."""
+    placed = sharding.shard_documents(table(spark, input_dir, "documents"), shards=40)
+    text = F.coalesce("document.text", F.lit(""))
+    return placed.select(
+        "document.doc_id", (F.octet_length(text) + 16).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"), F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
