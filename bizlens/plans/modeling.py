@@ -125,14 +125,18 @@ def modeling_data(spark: SparkSession, base_dir: str, k: int = TOP_K, fit_on: st
 
 
 def fitted_model(data: ModelingData, name: str):
-    """The learner ``name`` fitted on the shared training rows (once per session)."""
+    """The learner ``name`` fitted on the shared training rows (once per session).
+
+    The stored model comes back.  A freshly fitted forest refers to its session through its
+    training summary and cannot be sent to tasks once that session has observed metrics.
+    """
     with data.lock:
         if name not in data.fitted:
             if "indexer" not in data.fitted:
                 data.fitted["indexer"] = models.slot_indexer(data.reduced if data.fit_on == "all" else data.train)
             model = models.fit(data.fitted["indexer"], models.LEARNERS[name](), data.train)
             model.write().save(f"{data.folder}/models/{name}")
-            data.fitted[name] = model
+            data.fitted[name] = PipelineModel.load(f"{data.folder}/models/{name}")
         return data.fitted[name]
 
 

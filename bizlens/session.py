@@ -48,23 +48,25 @@ def build_session(
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared folder for checkpoints and written tables.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder).  When it
-    is unset and Spark runs locally, a fresh folder is created and registered;
-    on a cluster an unset value is an error, because a machine-local folder is
-    not visible to executors and does not survive their loss.
+    Reads ``spark.checkpoint.dir``, else the folder set with ``setCheckpointDir``.
+    When there is neither and Spark runs locally, a folder is created and registered
+    once per session; on a cluster that is an error, because a machine-local folder
+    is not visible to executors and does not survive their loss.
     """
     sc = spark.sparkContext
     root = spark.conf.get(_CHECKPOINT_KEY, None) or sc.getConf().get(_CHECKPOINT_KEY, None)
-    if not root:
+    if root:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
+        return root.rstrip("/")
+    if sc.getCheckpointDir() is None:
         if not sc.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at shared storage "
                 "before running jobs that persist tables"
             )
-        root = tempfile.mkdtemp(prefix="bizlens-")
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(root)
-    return root.rstrip("/")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="bizlens-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:

@@ -5,15 +5,15 @@ business export may name attribute and hours fields either as nested objects
 (``"attributes": {"Alcohol": ...}``) or as flat dotted keys
 (``"attributes.Alcohol": ...``); both are read into the declared nested
 structs.  Lines that are not JSON objects or whose values do not fit the
-declared types are written, as raw text, to a quarantine folder instead of the
-table.
+declared types, or that go on after the object, are written, as raw text, to a
+quarantine folder instead of the table.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType, VariantType
 
@@ -68,21 +68,36 @@ def _declared_column(row: Column, field: StructField) -> Column:
     ).when(any_flat, F.struct(*[c.alias(s.name) for c, s in zip(flat, subs)])).alias(field.name)
 
 
+def _is_one_value(line: Column) -> Column:
+    """True when a line is a single JSON value and nothing follows it.
+
+    A parser stops at the end of the first value.  Set in brackets or braces, the line
+    has to go on as a list or an object would, and no text can pass for both.
+    """
+    listed = F.json_array_length(F.concat(F.lit("["), line, F.lit("]")))
+    named = F.json_object_keys(F.concat(F.lit('{"line":'), line, F.lit("}")))
+    return F.coalesce((listed == 1) & named.isNotNull(), F.lit(False))
+
+
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(path).where(F.trim("value") != "").select(F.col("value").alias("line"))
+
+
 def parse_export(spark: SparkSession, path: str, name: str) -> DataFrame:
     """``line``, the parsed ``row`` and whether it ``fits``, for every line that is not blank.
 
-    A line fits when it is one JSON object whose values have the declared types; numbers,
-    booleans and objects are not text.
+    A line fits when it is one JSON object and nothing else, and its values have the declared
+    types; numbers, booleans and objects are not text.
     """
     schema = parsing_schema(name)
-    lines = spark.read.text(path).where(F.trim("value") != "").select(F.col("value").alias("line"))
-    parsed = lines.select("line", F.from_json(
+    parsed = _lines(spark, path).select("line", F.from_json(
         "line", schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}).alias("row"))
     row = F.col("row")
     not_text = F.exists(
         F.array(*_variants(row, schema)), lambda v: ~F.schema_of_variant(v).isin("STRING", "VOID"))
     return parsed.select(
-        "line", "row", (row.getField(CORRUPT).isNull() & ~F.coalesce(not_text, F.lit(False))).alias("fits"))
+        "line", "row",
+        (row.getField(CORRUPT).isNull() & ~F.coalesce(not_text, F.lit(False)) & _is_one_value(F.col("line"))).alias("fits"))
 
 
 def ingest_exports(spark: SparkSession, exports: dict[str, str], out_dir: str) -> DataFrame:
@@ -95,14 +110,12 @@ def ingest_exports(spark: SparkSession, exports: dict[str, str], out_dir: str) -
     rows = []
     for name, path in exports.items():
         declared = SCHEMAS[name].fields
-        parsed, seen = parse_export(spark, path, name), Observation()
+        parsed = parse_export(spark, path, name)
         table = table_path(out_dir, name)
-        parsed.observe(seen, F.count_if(~F.col("fits")).alias("bad")).where("fits").select(
-            *[_declared_column(F.col("row"), f) for f in declared]).write.parquet(table)
-        n_bad = 0
-        if seen.get["bad"]:
-            quarantine = f"{out_dir.rstrip('/')}/_quarantine/{name}"
-            parsed.where("NOT fits").select("line").write.text(quarantine)
-            n_bad = spark.read.text(quarantine).count()
-        rows.append((name, spark.read.parquet(table).count(), n_bad, len(declared)))
+        parsed.where("fits").select(*[_declared_column(F.col("row"), f) for f in declared]).write.parquet(table)
+        n_rows = spark.read.parquet(table).count()
+        n_bad = _lines(spark, path).count() - n_rows
+        if n_bad:
+            parsed.where("NOT fits").select("line").write.text(f"{out_dir.rstrip('/')}/_quarantine/{name}")
+        rows.append((name, n_rows, n_bad, len(declared)))
     return spark.createDataFrame(rows, "table string, n_rows bigint, n_bad bigint, n_columns int")

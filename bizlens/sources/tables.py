@@ -1,7 +1,7 @@
 """Reading the raw inputs with their declared schemas.
 
 Each input is a Parquet table ``<base_dir>/<name>.parquet`` (a file or a folder
-of part files).  The footer of every file is checked against the declared schema
+of part files).  The files' own schemas are checked against the declared one
 before the scan, so a missing column or a changed type raises instead of reading
 nulls; the scan itself uses the declared schema, so no inference pass runs and
 Catalyst still prunes columns and pushes filters into the Parquet reader.
@@ -9,9 +9,9 @@ Catalyst still prunes columns and pushes filters into the Parquet reader.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from functools import reduce
+from multiprocessing.pool import ThreadPool
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,32 +57,16 @@ def input_version(spark: SparkSession, base_dir: str, names: Sequence[str]) -> t
         F.count("*"), F.bit_xor(digest), F.sum(F.shiftrightunsigned(digest, 32))).first())
 
 
-def file_schemas(files: DataFrame) -> DataFrame:
-    """The different schemas, as JSON, in the footers of the Parquet files listed in ``path``.
+def written_schemas(spark: SparkSession, path: str) -> list[StructType]:
+    """The schemas of the Parquet files below ``path``: one for each write that left files there.
 
-    Tasks open the files with pyarrow and read their footers only.
+    Spark names the files of one write alike and gives them one schema, so it suffices to
+    read the footer of one of them.  Files with other names are read one by one.
     """
-
-    def read_footers(batches):
-        from urllib.parse import quote
-
-        import pyarrow as pa
-        import pyarrow.fs
-        import pyarrow.parquet
-        from pyspark.sql.pandas.types import from_arrow_schema
-
-        for batch in batches:
-            found = []
-            for path in batch.column(0).to_pylist():
-                if path.startswith("file:"):
-                    footer = pa.parquet.read_schema("/" + path.removeprefix("file:").lstrip("/"))
-                else:
-                    store, inside = pa.fs.FileSystem.from_uri(quote(path, safe="/:@"))
-                    footer = pa.parquet.read_schema(inside, filesystem=store)
-                found.append(from_arrow_schema(footer).json())
-            yield pa.RecordBatch.from_pydict({"schema": found})
-
-    return files.select("path").mapInArrow(read_footers, "schema string").distinct()
+    write = F.regexp_replace("path", r"part-\d+-(.+)-c\d+\.", "$1.")
+    one_each = input_files(spark, [path]).groupBy(write).agg(F.min("path").alias("path")).select("path")
+    with ThreadPool(8) as pool:
+        return pool.map(lambda row: spark.read.parquet(row.path).schema, one_each.toLocalIterator())
 
 
 # Inputs whose files all passed the schema check in this process, with their version.
@@ -98,8 +82,8 @@ def check_inputs(spark: SparkSession, base_dir: str, names: Sequence[str]) -> No
     if version in _VALIDATED:
         return
     for name in names:
-        for row in file_schemas(input_files(spark, [table_path(base_dir, name)])).toLocalIterator():
-            check_schema(StructType.fromJson(json.loads(row["schema"])), SCHEMAS[name], name)
+        for found in written_schemas(spark, table_path(base_dir, name)):
+            check_schema(found, SCHEMAS[name], name)
     _VALIDATED.add(version)
 
 

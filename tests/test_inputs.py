@@ -41,7 +41,9 @@ def test_every_part_file_is_checked(spark, tmp_path, odd_part):
 def test_exports_keep_text_and_reject_other_types(spark, tmp_path):
     # Made-up lines for the test: good, blank, an array, numbers and objects as text, a broken one.
     good = [{"business_id": "a", "date": " é\n\"x\" "}, {"business_id": "b"}, {"business_id": "", "date": None}]
-    bad = ['[{"business_id": "c"}]', '{"business_id": 5}', '{"business_id": "d", "date": {"y": 1}}', '{"business_id"', "7"]
+    bad = ['[{"business_id": "c"}]', '{"business_id": 5}', '{"business_id": "d", "date": {"y": 1}}', '{"business_id"', "7",
+           '{"business_id": "e"} {"business_id": "f"}', '{"business_id": "g"}, {}', '{"business_id": "h"} and more',
+           '{"business_id": "i"}]', '{"business_id": "j"}}', '{"business_id": "k"}] []', '{"business_id": "l"}, "m": {}']
     export = tmp_path / "checkin.json"
     export.write_text("\n".join([*map(json.dumps, good), "", *bad]))
     report = ingest_exports(spark, {"checkin": str(export)}, f"{tmp_path}/out").first()
@@ -52,6 +54,13 @@ def test_exports_keep_text_and_reject_other_types(spark, tmp_path):
     assert kept == set(bad)
 
 
+def test_inputs_are_read_by_any_address_that_spark_knows(spark, sf0001):
+    # A view of the local disk: only Spark's readers resolve this kind of address.
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.tests.link./data", f"file://{sf0001}")
+    base = "viewfs://tests/data"
+    assert read_table(spark, base, "checkin").count() == read_table(spark, sf0001, "checkin").count()
+
+
 def test_nested_and_flat_business_exports_agree(spark, tmp_path):
     # Made-up businesses for the test.
     (tmp_path / "nested.json").write_text('{"business_id": "a", "stars": 4, "attributes": {"WiFi": "no"}}')

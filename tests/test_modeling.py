@@ -3,6 +3,8 @@
 import pytest
 from sqlcheck import data_dir
 from pyspark.ml.feature import VectorIndexerModel
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from bizlens.plans import features, modeling
 
@@ -57,6 +59,13 @@ def test_compare_models_matches_model_rows(spark, sf001):
     assert all(r.max_depth <= 5 and r.total_nodes >= r.num_trees for r in summary.values())
 
 
+def test_models_score_in_a_session_that_has_observed_metrics(spark, sf001):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("n")).collect()
+    assert seen.get["n"] == 3
+    assert modeling.random_forest_eval_job(spark, sf001).count() > 0
+
+
 def test_importances(spark, sf001):
     ranking = modeling.gbt_importance_ranking_job(spark, sf001).orderBy("rank").collect()
     assert [r.rank for r in ranking] == list(range(1, 16))
