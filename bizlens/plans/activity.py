@@ -141,14 +141,10 @@ def _members(inputs: Inputs) -> DataFrame:
         business_cohort(inputs.business), covid_status_clean(inputs.keyed("covid"))).select("business_id", "label")
 
 
-def adopter_monthly_activity(inputs: Inputs) -> DataFrame:
-    """Per month and label: active businesses, reviews, tips, check-ins and mean rating.
-
-    Events are added up per business and month before the labels are joined, so a busy
-    business is one small row per month in every shuffle.
-    """
+def dated_events(inputs: Inputs) -> DataFrame:
+    """business_id, day, kind (r, t or c) and stars of every review, tip and check-in with a readable date."""
     no_stars = F.lit(None).cast("double").alias("stars")
-    events = reduce(DataFrame.unionByName, [
+    return reduce(DataFrame.unionByName, [
         inputs.keyed("reviews").select(
             "business_id", parse_event_time(F.col("date")).cast("date").alias("day"), F.lit("r").alias("kind"), "stars"),
         inputs.keyed("tip").select(
@@ -156,7 +152,15 @@ def adopter_monthly_activity(inputs: Inputs) -> DataFrame:
         checkin_events(inputs.keyed("checkin")).select(
             "business_id", F.col("checkin_time").cast("date").alias("day"), F.lit("c").alias("kind"), no_stars),
     ]).where(F.col("day").isNotNull())
-    monthly = events.groupBy("business_id", F.substring(F.col("day").cast("string"), 1, 7).alias("month")).agg(
+
+
+def adopter_monthly_activity(inputs: Inputs) -> DataFrame:
+    """Per month and label: active businesses, reviews, tips, check-ins and mean rating.
+
+    Events are added up per business and month before the labels are joined, so a busy
+    business is one small row per month in every shuffle.
+    """
+    monthly = dated_events(inputs).groupBy("business_id", F.substring(F.col("day").cast("string"), 1, 7).alias("month")).agg(
         F.count_if(F.col("kind") == "r").alias("n_reviews"),
         F.count_if(F.col("kind") == "t").alias("n_tips"),
         F.count_if(F.col("kind") == "c").alias("n_checkins"),

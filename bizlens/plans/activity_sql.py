@@ -72,19 +72,19 @@ SELECT DISTINCT * FROM tip
 WHERE NOT (business_id IS NULL AND user_id IS NULL AND text IS NULL AND date IS NULL AND compliment_count IS NULL)
 """
 
+DATED_EVENTS_SQL = f"""
+SELECT business_id, {_REVIEW_TIME} AS ts, 'r' AS kind, stars FROM reviews
+UNION ALL
+SELECT business_id,
+       CASE WHEN regexp_matches(date, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}($|[ T])')
+            THEN try_strptime(substr(date, 1, 10), '%Y-%m-%d') END, 't', NULL
+FROM (SELECT business_id, regexp_replace(date, '^\\s+|\\s+$', '', 'g') AS date FROM tip)
+UNION ALL
+SELECT business_id, checkin_time, 'c', NULL FROM ({CHECKIN_EVENTS_EXPLODED_SQL})
+"""
+
 ADOPTER_MONTHLY_ACTIVITY_SQL = f"""
-WITH members AS ({LABELLED_COHORT_SQL}),
-trimmed AS (SELECT business_id, regexp_replace(date, '^\\s+|\\s+$', '', 'g') AS date FROM tip),
-events AS (
-  SELECT business_id, {_REVIEW_TIME} AS ts, 'r' AS kind, stars FROM reviews
-  UNION ALL
-  SELECT business_id,
-         CASE WHEN regexp_matches(date, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}($|[ T])')
-              THEN try_strptime(substr(date, 1, 10), '%Y-%m-%d') END, 't', NULL
-  FROM trimmed
-  UNION ALL
-  SELECT business_id, checkin_time, 'c', NULL FROM ({CHECKIN_EVENTS_EXPLODED_SQL})
-)
+WITH members AS ({LABELLED_COHORT_SQL}), events AS ({DATED_EVENTS_SQL})
 SELECT strftime(ts, '%Y-%m') AS month, label, count(DISTINCT business_id) AS n_active,
        count(*) FILTER (WHERE kind = 'r') AS n_reviews, count(*) FILTER (WHERE kind = 't') AS n_tips,
        count(*) FILTER (WHERE kind = 'c') AS n_checkins, avg(stars) AS mean_stars

@@ -188,3 +188,10 @@ def covid_status_clean_job(spark: SparkSession, base_dir: str) -> DataFrame:
     write_result(labels, "covid_status_clean", "labels")
     write_result(flags, "covid_status_clean", "status_flags")
     return status
+
+
+def flat_business_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every business with its attributes and hours as plain columns, for tools without structs."""
+    from bizlens.sources.tables import load_inputs
+
+    return flatten_business(load_inputs(spark, base_dir, names=("business",)).business)

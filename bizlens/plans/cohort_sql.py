@@ -5,6 +5,15 @@ read from the raw inputs.  They restate what the DataFrame jobs compute so the
 results can be compared row for row with an independent SQL engine.
 """
 
+from bizlens.plans.cohort import ATTRIBUTE_NAMES
+from bizlens.sources.schemas import HOURS_FIELDS
+
+_FLAT_FIELDS = ", ".join([
+    *[f'attributes."{source}" AS "{name}"' for source, name in ATTRIBUTE_NAMES.items()],
+    *[f'hours."{day}" AS "hours_{day}"' for day in HOURS_FIELDS],
+])
+FLAT_BUSINESS_SQL = f"SELECT business.* EXCLUDE (attributes, hours), {_FLAT_FIELDS} FROM business"
+
 # The labelled cohort: cohort businesses with their deduplicated, encoded status.
 LABELLED_COHORT_SQL = """
 WITH cohort AS (

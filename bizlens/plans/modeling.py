@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import logging
 import threading
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -25,9 +26,17 @@ from bizlens.ml.chisq import chi_square_scores
 from bizlens.ml.tuning import best_params, cross_validate
 from bizlens.ml.prepare import NUM_FOLDS, assemble, fold_of, in_train, reduce_vector, slot_categories, top_k_slots
 from bizlens.operators.encoding import collect_levels, indicator_name
-from bizlens.plans.cohort import ENCODED_COLUMNS, business_cohort
+from bizlens.plans.cohort import ENCODED_COLUMNS, STATUS_FLAGS, business_cohort
 from bizlens.plans.encoding import attribute_levels
-from bizlens.plans.features import FEATURE_COLUMNS, FEATURE_INPUTS, encoded_snapshot, feature_table_snapshot, scoring_rows
+from bizlens.plans.features import (
+    FEATURE_COLUMNS,
+    FEATURE_INPUTS,
+    ROLLUP_COLUMNS,
+    encoded_snapshot,
+    feature_table_snapshot,
+    scoring_rows,
+)
+from bizlens.plans.profiles import hours_features
 from bizlens.session import run_folder, write_result
 from bizlens.sources.tables import input_version, load_inputs
 
@@ -37,6 +46,7 @@ TOP_K = 50
 MODEL_NAMES = ("decision_tree", "random_forest", "boosted_trees")
 # The separate boosted model whose importances are reported: default settings.
 IMPORTANCE_ROUNDS = 20
+HOURS_COLUMNS = ("days_open", "full_days", "weekly_hours")
 
 
 @dataclass
@@ -283,6 +293,60 @@ def model_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def _feature_sets(data: ModelingData, hours: DataFrame) -> tuple[DataFrame, list[dict], dict[str, list[int]]]:
+    """Rows with the opening hours appended, the scores of all slots, and the slots of each set."""
+    values = F.array(*[F.col(c).cast("double") for c in HOURS_COLUMNS])
+    rows = data.assembled.join(hours, "business_id", "left").select(
+        "business_id", "features", "label", F.coalesce(values, F.array_repeat(F.lit(0.0), len(HOURS_COLUMNS))).alias("hours"))
+    width = len(data.names)
+    added = chi_square_scores(rows.select("business_id", F.col("hours").alias("features"), "label"))
+    scores = data.scores + [dict(s, position=width + s["position"], feature=HOURS_COLUMNS[s["position"]]) for s in added]
+    known = range(width)
+    first_indicator = len(FEATURE_COLUMNS)
+
+    def without(columns: Sequence[str], last: int = width) -> list[int]:
+        return [i for i in known if i < last and (i >= first_indicator or data.names[i] not in columns)]
+
+    sets = {
+        "all": list(known),
+        "no_events": without(ROLLUP_COLUMNS),
+        "no_status": without(STATUS_FLAGS),
+        "no_attributes": without(["num_of_categories"], first_indicator),
+        "plus_hours": list(range(width + len(HOURS_COLUMNS))),
+    }
+    return rows.withColumn("features", F.concat("features", "hours")).drop("hours"), scores, sets
+
+
+def feature_block_ablation_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Test error and ROC area of the boosted model without each block of features, and with hours.
+
+    Each set keeps the slots most dependent on the label, so a block that is left out makes
+    room for others.
+    """
+    data = modeling_data(spark, base_dir)
+    hours = hours_features(load_inputs(spark, base_dir, names=("business",)).business)
+    rows, scores, sets = _feature_sets(data, hours)
+    out = []
+    for name, slots in sets.items():
+        chosen = set(slots)
+        kept = [s["position"] for s in top_k_slots([s for s in scores if s["position"] in chosen], TOP_K)]
+        if name == "all":
+            scored = predictions(data, "boosted_trees")
+        else:
+            reduced = write_result(rows.select(
+                "business_id", reduce_vector(F.col("features"), kept).alias("features"),
+                F.col("label").cast("double").alias("label"), in_train(F.col("business_id")).alias("in_train"),
+            ), "feature_block_ablation", name)
+            model = models.fit(models.slot_indexer(reduced), models.boosted_trees(), reduced.where("in_train"))
+            scored = models.score(model, reduced.where("NOT in_train"))
+        scored = write_result(scored, "feature_block_ablation", "scored")
+        hard = metrics.hard_areas(**metrics.confusion(scored))
+        area = metrics.curve_areas(scored, "probability")["area_roc"]
+        out.append((name, len(slots), len(kept), hard["test_error"], area))
+    return spark.createDataFrame(
+        out, "feature_set string, n_slots int, n_selected int, test_error double, area_roc double")
+
+
 def _importance_model(data: ModelingData):
     with data.lock:
         if "importance_gbt" not in data.fitted:

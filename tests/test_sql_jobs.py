@@ -6,11 +6,16 @@ from sqlcheck import assert_same_rows, duck
 from bizlens.plans import (
     activity,
     activity_sql,
+    cohort,
+    cohort_sql,
     encoding,
     encoding_sql,
     features,
     modeling,
     modeling_sql,
+    nearby,
+    patterns,
+    patterns_sql,
     profiles,
     profiles_sql,
     quality,
@@ -51,6 +56,9 @@ CASES = [
     (modeling.binary_curve_areas_job, modeling_sql.BINARY_CURVE_AREAS_SQL),
     (quality.null_profile_job, quality_sql.NULL_PROFILE_SQL),
     (profiles.hours_features_job, profiles_sql.HOURS_FEATURES_SQL),
+    (cohort.flat_business_job, cohort_sql.FLAT_BUSINESS_SQL),
+    (patterns.adoption_effect_job, patterns_sql.ADOPTION_EFFECT_SQL),
+    (nearby.nearby_adoption_job, patterns_sql.NEARBY_ADOPTION_SQL),
     (reports.state_adoption_trend_job, reports_sql.STATE_ADOPTION_TREND_SQL),
 ]
 
