@@ -4,8 +4,8 @@ A seed is a fixed mask over a window of words that ignores some positions.  Wind
 test items and of documents that agree at the mask's other positions meet in an equality
 join, also when a word in between was changed.  Texts shorter than a mask meet windows of
 their own length that agree in all words.  Around each hit the two texts are then
-compared word by word, and substitutions are tolerated as long as matches prevail.  A first
-comparison of the nearby words sorts out chance hits; the others are followed to their end.
+compared word by word, and substitutions are tolerated as long as matches prevail.  Each
+hit is followed to the end of the passage.
 """
 
 from __future__ import annotations
@@ -20,8 +20,10 @@ from bizlens.session import write_result
 
 #: Windows of ten words, of which seven count; no two masks ignore the same places.
 MASKS = ("1101100111", "1011011011", "1110111001")
-#: How far a hit is followed to either side at first, in words.
-REACH = 50
+#: Of equal windows that lie closer than so many words, one stands for all.
+STRETCH = 16
+#: The largest Bloom filter; it holds the seeds of about three million words of test items well.
+FILTER_BYTES = 16 << 20
 #: Matching words that outweigh one substitution.
 MATCHES_PER_SUBSTITUTION = 4
 
@@ -49,14 +51,23 @@ def _context(words: Column, at: Column, reach: Column) -> tuple[Column, Column]:
 
 
 def _windows(texts: DataFrame, masks: Sequence[str]) -> DataFrame:
-    """A row for each word of each text and each mask: id, key, words, at, mask and the seed hash.
+    """A row for each word of each text and each mask: key, size, at, mask and the seed hash.
 
     The outer form keeps Spark from splitting each text again to see whether it has words.
     """
-    words = texts.select("id", F.xxhash64("text").alias("key"), _words(F.col("text")).alias("words"))
-    each = words.select("id", "key", "words", F.posexplode_outer("words").alias("at", "word"))
+    words = texts.select(F.xxhash64("text").alias("key"), _words(F.col("text")).alias("words"))
+    each = words.select("key", "words", F.posexplode_outer("words").alias("at", "word"))
     seeds = F.array(*[_seed(F.col("words"), F.col("at"), m, i) for i, m in enumerate(masks)])
-    return each.select("id", "key", "words", "at", F.posexplode(seeds).alias("mask", "seed"))
+    return each.select("key", F.size("words").alias("size"), "at", F.posexplode(seeds).alias("mask", "seed"))
+
+
+def _one_per_stretch(windows: DataFrame) -> DataFrame:
+    """The first of equal seeds in each stretch of ``STRETCH`` words of a text: key, seed and at.
+
+    Copies of a text count once, and a word repeated on and on gives few windows.
+    """
+    stretch = F.floor(F.col("at") / STRETCH)
+    return windows.groupBy("key", "seed", stretch.alias("stretch")).agg(F.min("at").alias("at")).drop("stretch")
 
 
 def _extent(a: Column | str, b: Column | str) -> Column:
@@ -77,7 +88,7 @@ def _extent(a: Column | str, b: Column | str) -> Column:
 
 
 def _passages(hits: DataFrame, docs: DataFrame, items: DataFrame) -> DataFrame:
-    """doc_text, item_text and matching_words of the longest passage around their hits.
+    """doc_text, item_text, item_size and matching_words of the longest passage around their hits.
 
     ``hits`` has doc_text and item_text, the hashes of two texts, and doc_at and item_at.
     Neighbouring hits of one alignment lie in the same passage, so the first stands for all.
@@ -98,9 +109,9 @@ def _passages(hits: DataFrame, docs: DataFrame, items: DataFrame) -> DataFrame:
     doc_after, doc_before = _context(F.col("doc_words"), F.col("doc_at"), reach)
     item_after, item_before = _context(F.col("item_words"), F.col("item_at"), reach)
     return both.select(
-        "doc_text", "item_text",
+        "doc_text", "item_text", reach.alias("item_size"),
         (_extent(doc_after, item_after) + _extent(doc_before, item_before)).alias("matching_words"),
-    ).groupBy("doc_text", "item_text").agg(F.max("matching_words").alias("matching_words"))
+    ).groupBy("doc_text", "item_text", "item_size").agg(F.max("matching_words").alias("matching_words"))
 
 
 def find_overlaps(docs: DataFrame, tests: DataFrame, id_column: str = "doc_id",
@@ -117,44 +128,45 @@ def find_overlaps(docs: DataFrame, tests: DataFrame, id_column: str = "doc_id",
     Other columns are ignored.
 
     A Bloom filter of the test items' seeds, of bounded size, discards nearly all windows
-    of the documents before any shuffle.
+    of the documents before any shuffle, and only seeds and positions are joined.  Whole
+    texts move only where a seed was met.
     """
-    after, before = _context(F.col("words"), F.col("at"), F.lit(REACH))
-    tests = tests.select(F.col("item_id").alias("id"), "text")
-    shortest, size = min(map(len, masks)), F.size("words")
+    tests = tests.select("item_id", "text", F.xxhash64("text").alias("item_text"))
+    shortest, size = min(map(len, masks)), F.col("size")
     lengths = [n for n, in tests.select(F.size(_words(F.col("text")))).distinct().collect() if n and n < shortest]
     spaced, masks = len(masks), [*masks, *("1" * n for n in lengths)]
     mask_length = F.get(F.array(*[F.lit(len(m)) for m in masks]), F.col("mask"))
     items = _windows(tests, masks).where((F.col("mask") < spaced) | (size == mask_length))
     wanted = write_result(
-        items.where("seed IS NOT NULL").select(
-            F.col("id").alias("item_id"), F.col("key").alias("item_text"), F.col("at").alias("item_at"), after.alias("item_after"), before.alias("item_before"),
-            F.least(F.lit(min_words), F.when(size < shortest, size).otherwise(size - 1)).alias("needed"), "seed"),
-        "decontaminate", "seeds")
-    bloom = BlockedBloomFilter.of(wanted, "seed")
-    source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    hits = _windows(source, masks).where(bloom.may_contain(F.col("seed"))).select(
-        F.col("id").alias("doc_id"), F.col("key").alias("doc_text"), F.col("at").alias("doc_at"),
-        after.alias("doc_after"), before.alias("doc_before"), "seed")
-    near = _extent("doc_after", "item_after") + _extent("doc_before", "item_before")
-    met = write_result(
-        hits.join(wanted, "seed").where(near >= F.least("needed", F.lit(REACH // 2))).select(
-            "doc_id", "doc_text", "doc_at", "item_id", "item_text", "item_at", "needed"),
-        "decontaminate", "met")
-    pairs = met.select("doc_id", "doc_text", "item_id", "item_text", "needed").distinct()
-    return pairs.join(_passages(met, source, tests), ["doc_text", "item_text"]).where(
-        "matching_words >= needed").groupBy("doc_id", "item_id").agg(F.max("matching_words").alias("matching_words"))
+        _one_per_stretch(items.where("seed IS NOT NULL")).select(
+            F.col("key").alias("item_text"), F.col("at").alias("item_at"), "seed"), "decontaminate", "seeds")
+    bloom = BlockedBloomFilter.of(wanted, "seed", max_bytes=FILTER_BYTES)
+    source = docs.select(
+        F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"), F.xxhash64(text_column).alias("doc_text"))
+    hits = _one_per_stretch(_windows(source, masks).where(bloom.may_contain(F.col("seed")))).select(
+        F.col("key").alias("doc_text"), F.col("at").alias("doc_at"), "seed")
+    met = write_result(hits.join(wanted, "seed").drop("seed"), "decontaminate", "met")
+    words = F.col("item_size")
+    needed = F.least(F.lit(min_words), F.when(words < shortest, words).otherwise(words - 1))
+    found = write_result(
+        _passages(met, source, tests).where(F.col("matching_words") >= needed), "decontaminate", "passages")
+    return found.join(source.select("doc_id", "doc_text"), "doc_text").join(
+        tests.select("item_id", "item_text"), "item_text").groupBy("doc_id", "item_id").agg(
+        F.max("matching_words").alias("matching_words"))
 
 
 def drop_contaminated(docs: DataFrame, tests: DataFrame, text_column: str = "text",
-                      min_words: int = 13) -> DataFrame:
+                      min_words: int = 13, min_item_words: int = 6) -> DataFrame:
     """The documents that hold no passage of a test item.
 
-    Texts are judged, not ids, so repeated or null ids do no harm.
+    Items of fewer than ``min_item_words`` words are left out: "Yes" may be an answer of a
+    test, but a text that says so has not leaked it.  Texts are judged, not ids, so repeated
+    or null ids do no harm.
     """
+    long_enough = tests.where(F.size(_words(F.col("text"))) >= min_item_words)
     keyed = docs.select(F.xxhash64(text_column).alias("doc_id"), F.col(text_column).alias("text"))
     found = write_result(
-        find_overlaps(keyed, tests, min_words=min_words)
+        find_overlaps(keyed, long_enough, min_words=min_words)
         .select(F.col("doc_id").alias("contaminated_text")).distinct(),
         "decontaminate", "contaminated")
     return docs.join(

@@ -101,8 +101,8 @@ def benchmark_leaks_job(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def line_dedup_job(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every document without the lines that are common within its source."""
-    cleaned = line_dedup.drop_boilerplate_lines(table(spark, input_dir, "documents"))
-    return cleaned.select("doc_id", "source", "text", "line_dedup.n_lines", "line_dedup.n_dropped")
+    cleaned = line_dedup.clean_pages(table(spark, input_dir, "documents"))
+    return cleaned.select("page.doc_id", "page.source", "page.text", "n_lines", "n_dropped")
 
 
 def document_shards_job(spark: SparkSession, input_dir: str) -> DataFrame:

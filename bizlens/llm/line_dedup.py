@@ -2,6 +2,7 @@
 
 For each site, the share of its pages that hold a line decides: menus, notices and
 footers recur on many of a site's pages, often on those of one section only; prose does not.
+A line of a few words may recur in prose, too, so it has to recur at the same place.
 """
 
 from __future__ import annotations
@@ -12,17 +13,28 @@ from pyspark.sql import functions as F
 from bizlens.session import write_result
 
 
-def _line_key(line: Column) -> Column:
-    """Lines count as equal up to surrounding white space."""
-    return F.xxhash64(F.trim(F.regexp_replace(line, r"\s+$", "")))
+#: Lines of fewer words count as short.
+SHORT_WORDS = 4
 
 
-def _lines(text: Column) -> Column:
-    return F.split(text, "\n")
+def _keyed_lines(text: Column) -> Column:
+    """The lines of a page, each with a hash; blank lines have none.
 
+    Lines are equal up to surrounding white space; short ones only at the same distance from
+    the nearer end of the page.
+    """
+    lines = F.split(F.coalesce(text, F.lit("")), "\n")
+    n = F.size(lines)
+    placed = F.arrays_zip(
+        lines.alias("line"), F.sequence(F.lit(0), n - 1).alias("before"), F.sequence(n, F.lit(1), F.lit(-1)).alias("left"))
+
+    def keyed(x: Column) -> Column:
+        bare = F.trim(F.regexp_replace(x["line"], r"\s+$", ""))
+        place = F.when(x["before"] < x["left"], x["before"]).otherwise(-x["left"])
+        key = F.xxhash64(bare, F.when(F.size(F.split(bare, r"\s+")) < SHORT_WORDS, place))
+        return F.struct(x["line"].alias("line"), F.when(x["line"].rlike(r"\S"), key).alias("key"))
 
-def _is_blank(line: Column) -> Column:
-    return ~line.rlike(r"\S")
+    return F.transform(placed, keyed)
 
 
 def boilerplate_lines(pages: DataFrame, site_column: str, text_column: str,
@@ -39,9 +51,8 @@ def boilerplate_lines(pages: DataFrame, site_column: str, text_column: str,
     totals = page.select("site", "page").distinct().groupBy("site").agg(
         F.count("*").alias("site_pages"))
     held = (
-        page.select("site", "page", F.explode_outer(F.array_distinct(_lines(F.col("text")))).alias("line"))
-        .where(F.col("line").isNotNull() & ~_is_blank(F.col("line")))
-        .select("site", "page", _line_key(F.col("line")).alias("line_key"))
+        page.select("site", "page", F.explode_outer(F.array_distinct(_keyed_lines(F.col("text"))["key"])).alias("line_key"))
+        .where("line_key IS NOT NULL")
         .distinct()
         .groupBy("site", "line_key").agg(F.count("*").alias("pages"))
         .where(F.col("pages") >= min_pages)
@@ -51,13 +62,12 @@ def boilerplate_lines(pages: DataFrame, site_column: str, text_column: str,
     ).where(F.col("ratio") > max_ratio)
 
 
-def drop_boilerplate_lines(pages: DataFrame, site_column: str = "source",
-                           text_column: str = "text", max_ratio: float = 0.01,
-                           min_pages: int = 5) -> DataFrame:
+def clean_pages(pages: DataFrame, site_column: str = "source", text_column: str = "text",
+                max_ratio: float = 0.01, min_pages: int = 5) -> DataFrame:
     """Every page without the lines found on over ``max_ratio`` of its site's pages.
 
-    Returns the columns of ``pages`` with the text replaced; the columns ``n_lines`` and
-    ``n_dropped`` in a struct ``line_dedup`` follow.  Blank lines stay.  Pages with a null
+    Returns ``page``, a struct of the page's columns with the text replaced, so that no name
+    can clash, ``n_lines`` and ``n_dropped``.  Blank lines stay.  Pages with a null
     site or text are returned unchanged, repeated rows stay repeated, and a page of
     nothing but boilerplate keeps an empty text.
 
@@ -72,20 +82,17 @@ def drop_boilerplate_lines(pages: DataFrame, site_column: str = "source",
         F.col(site_column).alias("site"), F.col(text_column).alias("text"),
         F.struct(*[pages[f"`{c}`"] for c in pages.columns]).alias("page"))
     joined = rows.join(dropped, "site", "left")
-    lines = _lines(F.col("text"))
-    kept = F.filter(lines, lambda x: _is_blank(x) | ~F.array_contains("keys", _line_key(x)))
-    cleaned = joined.select(
-        "page", F.size(lines).alias("n_lines"),
-        F.when(F.col("keys").isNotNull(), kept).alias("kept"), "text")
+    lines = joined.select("page", "text", "keys", _keyed_lines(F.col("text")).alias("lines"))
+    kept = F.filter("lines", lambda x: x["key"].isNull() | ~F.array_contains("keys", x["key"]))["line"]
+    cleaned = lines.select(
+        "page", "text", F.when(F.col("text").isNotNull(), F.size("lines")).otherwise(0).alias("n_lines"),
+        F.when(F.col("text").isNotNull() & F.col("keys").isNotNull(), kept).alias("kept"))
+    text = F.when(F.col("kept").isNotNull(), F.array_join("kept", "\n")).otherwise(F.col("text"))
     return cleaned.select(
-        *[
-            F.when(F.col("kept").isNotNull(), F.array_join("kept", "\n"))
-            .otherwise(F.col("text")).alias(c) if c == text_column else F.col(f"page.`{c}`")
-            for c in pages.columns
-        ],
-        F.struct(
-            F.when(F.col("text").isNotNull(), F.col("n_lines")).otherwise(0).alias("n_lines"),
-            F.when(F.col("kept").isNotNull(), F.col("n_lines") - F.size("kept"))
-            .otherwise(0).alias("n_dropped"),
-        ).alias("line_dedup"),
-    )
+        F.struct(*[(text if c == text_column else F.col(f"page.`{c}`")).alias(c) for c in pages.columns]).alias("page"),
+        "n_lines", F.when(F.col("kept").isNotNull(), F.col("n_lines") - F.size("kept")).otherwise(0).alias("n_dropped"))
+
+
+def drop_boilerplate_lines(pages: DataFrame, **options) -> DataFrame:
+    """The pages as ``clean_pages`` leaves them, with their own columns only."""
+    return clean_pages(pages, **options).select("page.*")

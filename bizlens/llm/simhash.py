@@ -110,8 +110,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     named = roots.join(classes, roots["node"] == classes["fingerprint"])
     merged = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
     linked = roots.join(merged, "root").select(F.col("node").alias("fingerprint"), "component_id")
-    components = classes.join(linked, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("component_id", "first_id").alias("component_id"))
+    # Stored, so that the join below is a plain one, in which Spark splits common fingerprints.
+    components = write_result(classes.join(linked, "fingerprint", "left").select(
+        "fingerprint", F.coalesce("component_id", "first_id").alias("component_id")), "simhash", "components")
     return prints.join(components, "fingerprint", "left").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 

@@ -1,11 +1,12 @@
 import itertools
 import random
+from collections import Counter
 
 import xxhash
 from pyspark.sql import functions as F
 
 from bizlens.llm.components import connected_components
-from bizlens.llm.line_dedup import drop_boilerplate_lines
+from bizlens.llm.line_dedup import clean_pages, drop_boilerplate_lines
 from bizlens.llm.simhash import keep_one_of_each, linked_fingerprints, near_duplicates
 
 
@@ -89,12 +90,13 @@ def test_lines_go_where_a_site_repeats_them(spark):
     rows += [(20 + i, "b", f"story {i}" + ("\nMenu" if i == 0 else "")) for i in range(20)]
     rows += [(50, "b", "copied page\nof two lines")] * 10  # one page, stored often
     rows += [(60, None, "Menu"), (61, "a", None), (62, "a", ""), (63, "a", "Menu")]
-    pages = spark.createDataFrame(rows, "doc_id long, source string, text string").withColumn("site", F.lit(1))
+    pages = spark.createDataFrame(rows, "doc_id long, source string, text string").withColumn("site", F.lit(1)).withColumn("line_dedup", F.lit(2)).withColumn("page", F.lit(3))
     got = drop_boilerplate_lines(pages)
-    assert got.columns == [*pages.columns, "line_dedup"]
+    assert got.columns == pages.columns
     found = {r.doc_id: r for r in got.collect()}
     assert found[3].text == "story 3\n"
-    assert tuple(found[3].line_dedup) == (4, 2)
+    counts = {r.page.doc_id: (r.n_lines, r.n_dropped) for r in clean_pages(pages).collect()}
+    assert (counts[3], counts[60], counts[61], counts[62], counts[63]) == ((4, 2), (1, 0), (0, 0), (1, 0), (1, 1))
     assert found[20].text == "story 0\nMenu"
     assert found[50].text == "copied page\nof two lines"
     assert [found[i].text for i in (60, 61, 62, 63)] == ["Menu", None, "", ""]
@@ -112,3 +114,34 @@ def test_a_footer_of_one_section_goes_and_prose_stays(spark):
     pages = spark.createDataFrame(rows, "doc_id long, source string, text string")
     got = {r.doc_id: r.text for r in drop_boilerplate_lines(pages).collect()}
     assert got == {i: text.replace("\nAll rights reserved.", "") for i, _, text in rows}
+
+
+def test_cleaned_pages_match_a_count_of_every_line(spark):
+    rng = random.Random(21)
+    common = [f"this line is rather common {i}" for i in range(30)] + ["And.", "To the top"]
+    rows = []
+    for i in range(400):
+        lines = [rng.choice(common) if rng.random() < .3 else f"some words of page {i} {j}" for j in range(rng.randrange(1, 9))]
+        rows.append((i, f"site {rng.randrange(3)}", "\n".join(["Home", *lines, " Imprint "])))
+    rows += [(1000, "site 0", "long page\n" * 30_000)]
+
+    def keys(text):
+        lines = text.split("\n")
+        for at, line in enumerate(lines):
+            place = at if 2 * at < len(lines) else at - len(lines)
+            yield line.strip(), place if len(line.split()) < 4 else None
+
+    held, sites = Counter(), Counter()
+    for _, site, text in rows:
+        sites[site] += 1
+        held.update((site, key) for key in set(keys(text)))
+    want = {}
+    for i, site, text in rows:
+        kept = [line for line, key in zip(text.split("\n"), keys(text), strict=True)
+                if not line.strip() or held[site, key] < 5 or held[site, key] / sites[site] <= .04]
+        want[i] = "\n".join(kept)
+    pages = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    got = {r.doc_id: r.text for r in drop_boilerplate_lines(pages, max_ratio=.04).collect()}
+    assert got == want
+    assert not any("Home" in text or "Imprint" in text for text in got.values())
+    assert sum("And." in text for text in got.values()) > 20

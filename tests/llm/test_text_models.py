@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from bizlens.llm import ngram_lm
 from bizlens.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, decode_documents, encode_documents
-from bizlens.llm.decontaminate import drop_contaminated, find_overlaps
+from bizlens.llm.decontaminate import MASKS, _one_per_stretch, _windows, drop_contaminated, find_overlaps
 from bizlens.llm.jobs import rank_file, table, token_ids_job
 from bizlens.llm.ngram_lm import LEVEL_COUNTS, PAIR_WEIGHT, NgramFilter, score_texts
 from bizlens.llm.quality_rules import fit_rules, keep_above, score_quality
@@ -167,7 +167,49 @@ def test_short_items_are_found_when_copied_whole(spark):
         (4, "one two three four five six seven eight nine ten"), (5, "?")], "item_id long, text string")
     found = {tuple(r) for r in find_overlaps(docs, tests).collect()}
     assert found == {(1, 1, 6), (4, 2, 9), (5, 3, 1)}
-    assert {r.doc_id for r in drop_contaminated(docs, tests).collect()} == {2, 3, 6}
+    # The item of one word is reported, but no reason to drop a document.
+    assert {r.doc_id for r in drop_contaminated(docs, tests).collect()} == {2, 3, 5, 6}
+
+
+def test_long_runs_of_one_word_meet_in_few_places(spark):
+    docs = spark.createDataFrame([(1, "yes " * 4000 + "that is all"), (2, "yes " * 9)], "doc_id long, text string")
+    tests = spark.createDataFrame([(1, "Yes " * 600), (2, "Yes")], "item_id long, text string")
+    assert {tuple(r) for r in find_overlaps(docs, tests).collect()} == {(1, 1, 600), (1, 2, 1), (2, 2, 1)}
+    assert _one_per_stretch(_windows(docs, MASKS).where("seed IS NOT NULL")).count() < 3 * 4000 / 10
+    assert {r.doc_id for r in drop_contaminated(docs, tests).collect()} == {2}
+
+
+def test_overlaps_match_a_search_for_common_passages(spark):
+    rng = random.Random(13)
+    words = [f"w{i}" for i in range(60)]
+    docs = [[rng.choice(words) for _ in range(rng.randrange(1, 120))] for _ in range(60)]
+    items = [[rng.choice(words) for _ in range(rng.randrange(14, 40))] for _ in range(12)]
+    for doc in docs[::2]:
+        item = rng.choice(items)
+        start = rng.randrange(len(item) - 8)
+        at = rng.randrange(len(doc))
+        doc[at:at] = item[start:start + rng.randrange(8, 30)]
+
+    def longest(a, b):
+        best = 0
+        for shift in range(-len(b), len(a)):
+            run = 0
+            for i in range(max(shift, 0), min(len(a), len(b) + shift)):
+                run = run + 1 if a[i] == b[i - shift] else 0
+                best = max(best, run)
+        return best
+
+    def rows(texts):
+        return spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "id long, text string")
+
+    # A passage without substitutions; those found beyond that join two passages over one.
+    got = {(r.doc_id, r.item_id): r.matching_words for r in find_overlaps(
+        rows(docs).withColumnRenamed("id", "doc_id"), rows(items).withColumnRenamed("id", "item_id")).collect()}
+    for i, doc in enumerate(docs):
+        for j, item in enumerate(items):
+            length = longest(doc, item)
+            if length >= 13 or (i, j) in got:
+                assert got[i, j] >= max(length, 13), (i, j)
 
 
 def test_quality_rules_separate_held_out_texts(spark):
