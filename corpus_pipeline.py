@@ -20,7 +20,7 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, input_dir: str) -> Data
 
 def drop_site_boilerplate(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
     """Take out the lines that are common within a source; all documents stay."""
-    cleaned = line_dedup.drop_boilerplate_lines(docs).select(*docs.columns)
+    cleaned = line_dedup.drop_boilerplate_lines(docs)
     if "n_chars" not in docs.columns:
         return cleaned
     return cleaned.withColumn(
