@@ -29,10 +29,10 @@ def _keyed_lines(text: Column) -> Column:
         lines.alias("line"), F.sequence(F.lit(0), n - 1).alias("before"), F.sequence(n, F.lit(1), F.lit(-1)).alias("left"))
 
     def keyed(x: Column) -> Column:
-        bare = F.trim(F.regexp_replace(x["line"], r"\s+$", ""))
+        bare = F.btrim(x["line"], F.lit(" \t\r\f\v"))
         place = F.when(x["before"] < x["left"], x["before"]).otherwise(-x["left"])
-        key = F.xxhash64(bare, F.when(F.size(F.split(bare, r"\s+")) < SHORT_WORDS, place))
-        return F.struct(x["line"].alias("line"), F.when(x["line"].rlike(r"\S"), key).alias("key"))
+        key = F.xxhash64(bare, F.when(F.substring_index(bare, " ", SHORT_WORDS - 1) == bare, place))
+        return F.struct(x["line"].alias("line"), F.when(bare != "", key).alias("key"))
 
     return F.transform(placed, keyed)
 
