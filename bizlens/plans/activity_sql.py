@@ -91,6 +91,22 @@ SELECT strftime(ts, '%Y-%m') AS month, label, count(DISTINCT business_id) AS n_a
 FROM events JOIN members USING (business_id) WHERE ts IS NOT NULL GROUP BY ALL
 """
 
+SILENCE_ALERTS_SQL = f"""
+WITH days AS (
+  SELECT DISTINCT business_id, CAST(ts AS DATE) AS day FROM ({DATED_EVENTS_SQL})
+  WHERE business_id IS NOT NULL AND CAST(ts AS DATE) <= DATE '2021-04-15'
+),
+silences AS (
+  SELECT business_id, day, lead(day) OVER (PARTITION BY business_id ORDER BY day) AS resumed,
+         CAST(count(*) OVER (PARTITION BY business_id ORDER BY day
+                             RANGE BETWEEN INTERVAL 364 DAYS PRECEDING AND CURRENT ROW) AS INTEGER) AS n_active_days
+  FROM days
+)
+SELECT business_id, day AS last_active, resumed,
+       CAST(coalesce(resumed, DATE '2021-04-15') - day AS INTEGER) AS days_silent, n_active_days
+FROM silences WHERE coalesce(resumed, DATE '2021-04-15') - day >= 60 AND n_active_days >= 10
+"""
+
 REVIEW_WORD_ADOPTION_SQL = f"""
 WITH members AS ({LABELLED_COHORT_SQL}),
 used AS (

@@ -23,6 +23,7 @@ from bizlens.plans import (
     reports,
     reports_sql,
 )
+from bizlens.streaming import alerts
 
 CASES = [
     (reports.adoption_by_category_job, reports_sql.ADOPTION_BY_CATEGORY_SQL),
@@ -59,6 +60,7 @@ CASES = [
     (cohort.flat_business_job, cohort_sql.FLAT_BUSINESS_SQL),
     (patterns.adoption_effect_job, patterns_sql.ADOPTION_EFFECT_SQL),
     (nearby.nearby_adoption_job, patterns_sql.NEARBY_ADOPTION_SQL),
+    (alerts.silence_alerts_stream_job, activity_sql.SILENCE_ALERTS_SQL),
     (reports.state_adoption_trend_job, reports_sql.STATE_ADOPTION_TREND_SQL),
 ]
 

@@ -4,8 +4,9 @@ import tempfile
 
 from bizlens.plans import features, reports
 from bizlens.plans.cohort import covid_status_clean
+from bizlens.sources.schemas import SCHEMAS
 from bizlens.sources.tables import load_inputs, read_table
-from bizlens.streaming import events, rollups
+from bizlens.streaming import alerts, events, rollups
 from bizlens.streaming import features as stream_features
 
 
@@ -183,3 +184,24 @@ def test_feature_table_stream_with_compaction_every_batch(spark, odd, monkeypatc
     business = load_inputs(spark, odd, names=("business",)).business
     got = stream_features.feature_table_stream(spark, sources, business, f"{folder}/o", f"{folder}/c", 1)
     assert _same(got, features.feature_table_job(spark, odd))
+
+
+def test_a_late_event_withdraws_an_alert(spark, tmp_path):
+    sources = {name: f"{tmp_path}/{name}" for name in alerts.EVENT_TABLES}
+    for name, path in sources.items():
+        spark.createDataFrame([], SCHEMAS[name]).write.parquet(path)
+
+    def run():
+        found = alerts.silence_alerts_stream(spark, sources, f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+        return {(str(r.last_active), str(r.resumed), r.days_silent, r.n_active_days) for r in found.collect()}
+
+    def arrive(*dates):
+        rows = [("b", f"{d} 10:00:00") for d in dates]
+        spark.createDataFrame(rows, SCHEMAS["checkin"]).coalesce(1).write.mode("append").parquet(sources["checkin"])
+
+    arrive(*[f"2020-12-{d:02}" for d in range(1, 13)])
+    assert run() == {("2020-12-12", "None", 124, 12)}
+    arrive("2021-04-01", "2020-12-12")
+    assert run() == {("2020-12-12", "2021-04-01", 110, 12)}
+    arrive("2021-02-05")
+    assert run() == set()
