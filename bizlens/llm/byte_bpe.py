@@ -26,8 +26,8 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 #: Bytes of text that are encoded at a time, and chunks whose ids are remembered.
-_SLICE_BYTES = 2 << 20
-_REMEMBERED = 250_000
+_SLICE_BYTES = 1 << 20
+_REMEMBERED = 100_000
 
 
 def byte_characters() -> dict[int, str]:
@@ -182,6 +182,8 @@ def encode_documents(docs: DataFrame, rank_file: str, id_column: str = "doc_id",
                 if offsets:
                     columns.append(pa.array([coder.char_starts(x).tobytes() for x in ids], pa.binary()))
                 yield pa.RecordBatch.from_arrays(columns, names[:len(columns)])
+            # Arrow keeps freed memory for later, of which an executor with several tasks has little.
+            pa.default_memory_pool().release_unused()
 
     names = ["doc_id", "token_ids", "char_starts"]
     source = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
