@@ -3,8 +3,6 @@
 import pytest
 from sqlcheck import data_dir
 from pyspark.ml.feature import VectorIndexerModel
-from pyspark.sql import Observation
-from pyspark.sql import functions as F
 
 from bizlens.plans import features, modeling
 
@@ -59,11 +57,10 @@ def test_compare_models_matches_model_rows(spark, sf001):
     assert all(r.max_depth <= 5 and r.total_nodes >= r.num_trees for r in summary.values())
 
 
-def test_models_score_in_a_session_that_has_observed_metrics(spark, sf001):
-    seen = Observation()
-    spark.range(3).observe(seen, F.count("*").alias("n")).collect()
-    assert seen.get["n"] == 3
-    assert modeling.random_forest_eval_job(spark, sf001).count() > 0
+def test_models_do_not_hold_their_session(spark, sf001):
+    # A training summary would, and such a session cannot always be sent to tasks.
+    data = modeling.modeling_data(spark, sf001)
+    assert not modeling.fitted_model(data, "random_forest").stages[-1].hasSummary
 
 
 def test_importances(spark, sf001):
