@@ -21,11 +21,11 @@ _AXES = ("x", "y", "z")
 def on_unit_sphere(latitude: Column, longitude: Column) -> list[Column]:
     """A place as a point in space, where neither poles nor the 180th meridian are special.
 
-    Rounded to less than a thousandth of a millimetre, so that one place is one point.
+    A place that has several longitudes is given one of them, so that it is one point.
     """
-    lat, lon = F.radians(latitude), F.radians(longitude)
-    point = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
-    return [F.round(value, 15).alias(axis) for axis, value in point.items()]
+    one = F.when(F.abs(latitude) == 90, 0.0).when(longitude == 180, -180.0).otherwise(longitude)
+    lat, lon = F.radians(latitude), F.radians(one)
+    return [(F.cos(lat) * F.cos(lon)).alias("x"), (F.cos(lat) * F.sin(lon)).alias("y"), F.sin(lat).alias("z")]
 
 
 def nearest_neighbours(places: DataFrame, k: int = 10) -> DataFrame:
