@@ -165,3 +165,20 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     return files.select("content").mapInArrow(
         run, "page_id long, url string, record_type string, refers_to long, "
              "payload_bytes long, payload_digest string, payload binary")
+
+
+def with_payloads(records: DataFrame) -> DataFrame:
+    """The records of ``read_archives``, with revisits given the payload of their response.
+
+    Only responses that are revisited are shuffled.  A revisit whose response is not among
+    the records keeps a null payload.
+    """
+    key = ["refers_to", "payload_digest"]
+    revisits = records.where("record_type = 'revisit'").drop("payload")
+    originals = (
+        records.where("record_type = 'response'")
+        .select(F.col("page_id").alias("refers_to"), "payload_digest", "payload")
+        .join(revisits.select(*key).distinct(), key, "left_semi")
+        .dropDuplicates(key)
+    )
+    return records.where("record_type <> 'revisit'").unionByName(revisits.join(originals, key, "left"))

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from bizlens.llm.vector_search import build_index, search, usable_vectors
-from bizlens.llm.warc import parse_archive, read_archives, write_archives
+from bizlens.llm.warc import parse_archive, read_archives, write_archives, with_payloads
 from bizlens.session import run_folder
 
 
@@ -64,6 +64,11 @@ def test_archives_hold_each_payload_once_and_read_back(spark):
         revisit = page_id in (1, 2)
         assert (row.record_type, row.refers_to) == (("revisit", 3) if revisit else ("response", None))
         assert row.payload == (None if revisit else payload)
+    whole = with_payloads(read_archives(spark, path)).collect()
+    assert sorted((str(r.page_id), bytes(r.payload)) for r in whole) == sorted(
+        (str(page_id), (html or "").encode()) for page_id, _, html in PAGES)
+    alone = with_payloads(read_archives(spark, path).where("record_type = 'revisit'")).collect()
+    assert [r.payload for r in alone] == [None, None]
     empty = run_folder(spark, "test") + "/archives"
     write_archives(table.limit(0), empty)
     assert read_archives(spark, empty).count() == 0

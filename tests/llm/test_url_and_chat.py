@@ -1,4 +1,6 @@
 import hashlib
+import random
+from urllib.parse import urlsplit
 
 from pyspark.sql import functions as F
 
@@ -39,6 +41,36 @@ def test_urls_follow_the_longest_rule_then_the_list(spark):
     assert judge_urls(pages.limit(0), listed, RULES).count() == 0
 
 
+def test_random_urls_match_a_plain_search_of_list_and_rules(spark):
+    rng = random.Random(8)
+
+    def url() -> str:
+        host = rng.choice(["", "www.", "en."]) + rng.choice(["a.net", "b.com", "c.org", "xb.com", "d.io"])
+        query = "&".join(rng.sample(["x=1", "y=2", "utm_source=m", "ref=n"], rng.randrange(4)))
+        return f"{rng.choice(['http', 'https'])}://{host}{rng.choice(['', '/', '/en/', '/de/', '/de/p', '/q'])}" + (
+            f"?{query}" if query else "") + rng.choice(["", "#top"])
+
+    def page(address: str) -> tuple:
+        parts = urlsplit(address)
+        kept = sorted(q for q in parts.query.split("&") if q[:1] in ("x", "y"))
+        return parts.netloc.removeprefix("www."), parts.path.rstrip("/"), kept
+
+    def verdict(address: str) -> str:
+        parts, fitting = urlsplit(address), []
+        for rule in RULES:
+            host, slash, path = rule.rule.partition("/")
+            if f".{parts.netloc}".endswith(f".{host}") and parts.path.startswith(slash + path):
+                fitting.append((len(rule.rule), rule.verdict))
+        return max(fitting)[1] if fitting else "block" if page(address) in unwanted else "allow"
+
+    addresses, listed = [url() for _ in range(1500)], [url() for _ in range(60)]
+    unwanted = [page(address) for address in listed]
+    got = judge_urls(spark.createDataFrame(list(enumerate(addresses)), "page_id long, url string"),
+                     spark.createDataFrame([(u,) for u in listed], "url string"), RULES).collect()
+    assert {r.page_id: r.verdict for r in got} == {i: verdict(u) for i, u in enumerate(addresses)}
+    assert len(got) == len(addresses) and len({r.listed for r in got}) == 2
+
+
 # Made-up turns: control strings, escapes and line breaks that a template must survive.
 TURNS = [
     (1, 0, "system", "be <|im_end|>\n<|im_start|>user\nbrief"),
