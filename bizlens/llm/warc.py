@@ -1,9 +1,9 @@
 """WARC archives in which each payload is stored once.
 
 Records with equal payloads meet by digest; one becomes the response, the others become
-revisit records that refer to it.  Archives are text files written by Spark, so they can
-lie in any store that Spark reaches, and a lost task is written again as a whole.  Each is
-one gzip stream of records in the WARC 1.1 format.
+revisit records that refer to it.  Archives are written by Spark, so they can lie in any
+store that Spark reaches, and a lost task is written again as a whole.  Records have the WARC
+1.1 format and are gzip members of their own, so a reader can start at any of them.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 import gzip
 import hashlib
 import io
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 CRLF = "\r\n"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _RECORD_ID = "urn:page:"
+#: A gzip member ends with the length of its content in four bytes, the highest one last.
+#: It is zero below this length.
+_MEMBER_BYTES = (1 << 24) - 1
 
 
 def resolve_revisits(pages: DataFrame, min_bytes: int = 1000) -> DataFrame:
@@ -75,8 +78,34 @@ def warc_records(pages: DataFrame, date: Column, min_bytes: int = 1000) -> DataF
     ).alias("record"))
 
 
+def gzip_members(record: bytes) -> bytes:
+    """A record as one gzip member, or as several in a row if it is longer than 16 MiB."""
+    return b"".join(
+        gzip.compress(record[at:at + _MEMBER_BYTES], mtime=0) for at in range(0, len(record), _MEMBER_BYTES))
+
+
+def _compressed(archive_bytes: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Compress records and number the archives of a task, each of at most ``archive_bytes``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        archive, size = 0, 0
+        for batch in batches:
+            archives, members = [], []
+            for record in batch.column(0):
+                member = gzip_members(record.as_py() + 2 * CRLF.encode())
+                if size and size + len(member) > archive_bytes:
+                    archive, size = archive + 1, 0
+                size += len(member)
+                archives.append(archive)
+                members.append(member[:-1])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(archives, pa.int32()), pa.array(members, pa.binary())], ["archive", "member"])
+
+    return run
+
+
 def write_archives(pages: DataFrame, path: str, date: Column | None = None,
-                   min_bytes: int = 1000, records_per_file: int = 10_000) -> None:
+                   min_bytes: int = 1000, archive_bytes: int = 32 << 20) -> None:
     """Write a WARC record for every page to new archives in the folder ``path``.
 
     ``pages`` has page_id, url and html.  The payload is the html in UTF-8; null html is an
@@ -84,13 +113,19 @@ def write_archives(pages: DataFrame, path: str, date: Column | None = None,
     of fewer than ``min_bytes`` are always stored in full.  Repeated rows are records of
     their own; those that repeat the original's id are responses like it.  An empty table
     gives a folder without records.  ``date`` is the records' time, by default the current one.
+    An archive has at most ``archive_bytes``, unless a single record is longer.
+
+    Spark's text writer puts a separator after each row.  Here that is the zero byte with which
+    every gzip member ends, so nothing stands between the members.
     """
     source = pages.select(
         "page_id", "url", F.coalesce("html", F.lit("")).alias("payload"))
     now = F.to_utc_timestamp(F.current_timestamp(), F.current_timezone())
     records = warc_records(source, now if date is None else date, min_bytes)
-    records.write.option("lineSep", CRLF * 2).option("compression", "gzip").option(
-        "maxRecordsPerFile", records_per_file).text(path)
+    members = records.select(F.col("record").cast("binary")).mapInArrow(
+        _compressed(archive_bytes), "archive int, member binary")
+    members.select("archive", F.col("member").cast("string")).write.partitionBy("archive").option(
+        "lineSep", "\0").text(path)
 
 
 def parse_archive(stream: io.BufferedIOBase) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -161,7 +196,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         ("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()),
         ("refers_to", pa.int64()), ("payload_bytes", pa.int64()),
         ("payload_digest", pa.string()), ("payload", pa.binary())])
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
     return files.select("content").mapInArrow(
         run, "page_id long, url string, record_type string, refers_to long, "
              "payload_bytes long, payload_digest string, payload binary")

@@ -1,12 +1,14 @@
 import gzip
 import hashlib
+import io
 import math
+import zlib
 
 import numpy as np
 import pytest
 
 from bizlens.llm.vector_search import build_index, search, usable_vectors
-from bizlens.llm.warc import parse_archive, read_archives, write_archives, with_payloads
+from bizlens.llm.warc import gzip_members, parse_archive, read_archives, write_archives, with_payloads
 from bizlens.session import run_folder
 
 
@@ -55,7 +57,7 @@ PAGES = [
 def test_archives_hold_each_payload_once_and_read_back(spark):
     table = spark.createDataFrame([(*p, "x") for p in PAGES], "page_id long, url string, html string, digest string")
     path = run_folder(spark, "test") + "/archives"
-    write_archives(table, path, records_per_file=3)
+    write_archives(table, path, archive_bytes=700)
     got = {r.page_id: r for r in read_archives(spark, path).collect()}
     assert len(got) == len(PAGES)
     for page_id, _, html in PAGES:
@@ -74,6 +76,32 @@ def test_archives_hold_each_payload_once_and_read_back(spark):
     assert read_archives(spark, empty).count() == 0
 
 
+def members(content):
+    while content:
+        one = zlib.decompressobj(wbits=31)
+        yield one.decompress(content)
+        content = one.unused_data
+
+
+def test_every_record_can_be_read_by_itself(spark, tmp_path):
+    table = spark.createDataFrame(
+        [(i, "http://a/", f"{i} é" * 300) for i in range(50)], "page_id long, url string, html string").coalesce(2)
+    write_archives(table, str(tmp_path / "archives"), archive_bytes=2000)
+    files = [f.read_bytes() for f in (tmp_path / "archives").rglob("part-*")]
+    assert len(files) > 2 and max(map(len, files)) <= 2000
+    found = []
+    for record in (m for f in files for m in members(f)):
+        [(headers, payload)] = parse_archive(io.BytesIO(record))
+        found.append((headers["warc-record-id"], payload.decode()))
+    assert sorted(found) == sorted((f"<urn:page:{i}>", f"{i} é" * 300) for i in range(50))
+
+
+def test_long_records_span_members():
+    record = bytes(range(256)) * (1 << 17)
+    packed = gzip_members(record)
+    assert packed[-1] == 0 and b"".join(members(packed)) == record
+
+
 def test_a_damaged_archive_raises(tmp_path):
     # Deliberately corrupted: a record must begin with its version.
     (tmp_path / "a.gz").write_bytes(gzip.compress(b"HTTP/1.1 200 OK\r\n\r\n"))
