@@ -84,7 +84,9 @@ def linked_fingerprints(distinct: DataFrame, max_distance: int = 4) -> DataFrame
     here = F.call_function("shiftrightunsigned", differing, F.col("a.bit").cast("int")).bitwiseAND(F.lit(1))
     # Segments that are equal meet under each of their bits; the lowest stands for all.
     once = (here == 1) | F.col("a.bit").isin(bounds[:-1])
-    return a.join(
+    # The variants are many times the fingerprints that Spark estimates their size from, so
+    # it must not gather them on the driver to broadcast them.
+    return a.hint("merge").join(
         b,
         (F.col("a.bit") == F.col("b.bit")) & (F.col("a.rest") == F.col("b.rest"))
         & (F.col("a.fingerprint") < F.col("b.fingerprint"))

@@ -69,6 +69,12 @@ def test_all_pairs_within_four_bits_are_linked(spark):
     assert got == want
 
 
+def test_fingerprint_variants_are_not_broadcast(spark, capsys):
+    linked_fingerprints(spark.range(9).select(F.col("id").alias("fingerprint"))).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_near_duplicates_of_odd_tables(spark):
     table = spark.createDataFrame(
         [(7, "a b c d e"), (7, "a b c d e"), (None, "a b c d e"), (None, "only here")], "doc_id long, text string")
