@@ -105,7 +105,8 @@ class ChangeLog:
         floor = latest.where(F.col("attempt").endswith(_SNAPSHOT)).agg(F.max("batch")).first()[0]
         if floor is not None:
             latest = latest.where(F.col("batch") >= floor)
-        return df.join(latest, ["batch", "attempt"], "left_semi").drop("attempt")
+        # One row per batch.  Joined by key, all rows of a batch would meet in a single task.
+        return df.join(F.broadcast(latest), ["batch", "attempt"], "left_semi").drop("attempt")
 
     def batch_rows(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """The rows written by one batch (its latest attempt)."""

@@ -8,6 +8,7 @@ from bizlens.sources.schemas import SCHEMAS
 from bizlens.sources.tables import load_inputs, read_table
 from bizlens.streaming import alerts, events, rollups
 from bizlens.streaming import features as stream_features
+from bizlens.streaming.tables import ChangeLog
 
 
 def _split(spark, base, name, parts, folder, only=None):
@@ -95,6 +96,23 @@ def test_change_log_compaction_keeps_the_current_table(spark, odd):
     assert _same(result, features.tip_features_job(spark, odd))
 
 
+def _log_plan(spark, tmp_path, capsys, read):
+    """The plan of reading a log that is too large to be broadcast."""
+    log = ChangeLog(f"{tmp_path}/log", ["id"])
+    log.append(spark.range(9).selectExpr("id", "id AS n"), 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        read(log).explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    return capsys.readouterr().out
+
+
+def test_rows_of_a_batch_do_not_meet_in_one_task(spark, tmp_path, capsys):
+    plan = _log_plan(spark, tmp_path, capsys, lambda log: log.all_rows(spark))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_stream_jobs_match_sql(spark, odd):
     from sqlcheck import assert_same_rows, duck
 
