@@ -90,8 +90,9 @@ def parse_export(spark: SparkSession, path: str, name: str) -> DataFrame:
     types; numbers, booleans and objects are not text.
     """
     schema = parsing_schema(name)
-    parsed = _lines(spark, path).select("line", F.from_json(
-        "line", schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}).alias("row"))
+    parsed_line = F.from_json("line", schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    # Generated, not selected: Spark would parse a line again wherever a selected row is used.
+    parsed = _lines(spark, path).select("line", F.explode(F.array(parsed_line)).alias("row"))
     row = F.col("row")
     not_text = F.exists(
         F.array(*_variants(row, schema)), lambda v: ~F.schema_of_variant(v).isin("STRING", "VOID"))

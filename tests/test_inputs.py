@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bizlens.ml.prepare import assemble
 from bizlens.plans import features, modeling
-from bizlens.sources.json_ingest import ingest_exports
+from bizlens.sources.json_ingest import ingest_exports, parse_export
 from bizlens.sources.schemas import CHECKIN, REVIEWS
 from bizlens.sources.tables import SchemaMismatch, load_inputs, read_table
 from bizlens.streaming.events import review_windows_with_watermark
@@ -54,6 +54,12 @@ def test_exports_keep_text_and_reject_other_types(spark, tmp_path):
     assert kept == set(bad)
 
 
+def test_each_line_is_parsed_once(spark, tmp_path, capsys):
+    (tmp_path / "business.json").write_text('{"business_id": "a", "attributes": {"WiFi": "no"}}')
+    parse_export(spark, f"{tmp_path}/business.json", "business").where("fits").select("row.*").explain()
+    assert capsys.readouterr().out.count("from_json") == 1
+
+
 def test_inputs_are_read_by_any_address_that_spark_knows(spark, sf0001):
     # A view of the local disk: only Spark's readers resolve this kind of address.
     spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.tests.link./data", f"file://{sf0001}")
