@@ -113,6 +113,11 @@ def test_rows_of_a_batch_do_not_meet_in_one_task(spark, tmp_path, capsys):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_latest_rows_of_a_log_do_not_meet_in_one_task(spark, tmp_path, capsys):
+    plan = _log_plan(spark, tmp_path, capsys, lambda log: log.current(spark, before=1))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_stream_jobs_match_sql(spark, odd):
     from sqlcheck import assert_same_rows, duck
 
