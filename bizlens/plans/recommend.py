@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlens.functions.dates import parse_event_time
@@ -23,6 +21,12 @@ TASTES = 3
 VISIT_WEIGHT = 10.0
 #: Visits held by one block of the factorization.
 VISITS_PER_BLOCK = 2_000_000
+#: Users of like taste share candidates until there are this many for each business asked for,
+ENOUGH = 3
+#: or this many in all,
+FEW_CANDIDATES = 1_000_000
+#: or tastes have been halved this many times.
+FINEST = 12
 
 
 def visits_of(reviews: DataFrame) -> DataFrame:
@@ -67,26 +71,73 @@ def suggest(visits: DataFrame, users: DataFrame | None = None, count: int = PER_
     model = ALSModel.load(folder)
 
     asked = people if users is None else people.join(users.select("user_id"), "user_id", "left_semi")
-    band = F.ceil(F.log2("n_own") / 2).cast("int").alias("band")
-    banded = write_result(
-        known.groupBy("user").agg(F.count("*").alias("n_own")).join(asked, "user").select("user", band), JOB, "bands")
-    served = [
-        model.recommendForUserSubset(banded.where(F.col("band") == b.band), count + 4 ** b.band)
-        for b in banded.select("band").distinct().collect()
-    ]
-    if not served:
-        return spark.createDataFrame([], SUGGESTION_SCHEMA)
+    band = F.ceil(F.log2("n_own") / 2)
+    wanted = known.groupBy("user").agg(F.count("*").alias("n_own")).join(asked, "user").select(
+        "user", (count + F.pow(F.lit(4), band)).cast("int").alias("asked"))
     best_first = Window.partitionBy("user").orderBy(F.desc("score"), "business")
     return (
-        reduce(DataFrame.unionAll, served).select("user", F.inline("recommendations"))
+        candidates(wanted.join(model.userFactors.withColumnRenamed("id", "user"), "user"),
+                   model.itemFactors.withColumnRenamed("id", "business"))
         .join(known, ["user", "business"], "left_anti")
-        .select("user", "business", F.col("rating").cast("double").alias("score"))
         .withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= count)
         .join(people, "user").join(places, "business")
         .select("user_id", "rank", "business_id", "score")
     )
 
 
+def candidates(users: DataFrame, places: DataFrame) -> DataFrame:
+    """``(user, business, score)``: for each user at least the ``asked`` businesses that score best.
+
+    ``users`` has user, asked and features, ``places`` business and features; a score is the
+    product of the two features.  How a user ranks the businesses depends only on the
+    direction of their features.  Users of like direction form a cell, and a business stays a
+    candidate of a cell while it can be among the best of any user there.  Cells are halved
+    until few candidates are left, so no user is compared with all businesses.
+    """
+    axes = range(TASTES)
+    largest = F.greatest(*[F.abs(F.col("features")[i]).cast("double") for i in axes])
+    # Without any taste all scores are equal, and any direction will do.
+    users = write_result(users.select("user", "asked", "features", *[
+        F.coalesce(F.try_divide(F.col("features")[i].cast("double"), largest), F.lit(1.0)).alias(f"to_{i}")
+        for i in axes]), JOB, "tastes")
+
+    def cell(depth: int) -> Column:
+        """The number of a user's cell after ``depth`` halvings of each axis."""
+        steps = [F.least(F.floor((F.col(f"to_{i}") + 1) * 2 ** depth / 2), F.lit(2 ** depth - 1)) for i in axes]
+        return sum((step * 2 ** (FINEST * i) for i, step in enumerate(steps)), F.lit(0)).cast("long")
+
+    found = users.select("asked").distinct().select("asked", F.lit(0).cast("long").alias("cell")).join(places)
+    for depth in range(1, FINEST + 1):
+        # The margin covers the rounding of scores.
+        cells = users.groupBy("asked", cell(depth - 1).alias("cell"), cell(depth).alias("part")).agg(
+            F.count("*").alias("n_users"),
+            *[(F.min(f"to_{i}") - 1e-6).alias(f"from_{i}") for i in axes],
+            *[(F.max(f"to_{i}") + 1e-6).alias(f"till_{i}") for i in axes])
+        cells = write_result(cells, JOB, "cells")
+        ends = [(F.col(f"from_{i}") * F.col("features")[i], F.col(f"till_{i}") * F.col("features")[i]) for i in axes]
+        least, most = (sum((pick(*pair) for pair in ends), F.lit(0.0)) for pick in (F.least, F.greatest))
+        # The best of each of many groups: as many as asked for score at least the bar with every user.
+        bars = (
+            found.join(F.broadcast(cells) if depth == 1 else cells, ["asked", "cell"])
+            .groupBy("asked", "part", F.pmod(F.hash("business"), 8 * F.col("asked"))).agg(F.max(least).alias("least"))
+            .groupBy("asked", "part").agg(F.sort_array(F.collect_list("least"), asc=False).alias("bests"))
+            .select("asked", "part", F.get("bests", F.col("asked") - 1).alias("bar")))
+        barred = write_result(cells.join(bars, ["asked", "part"]), JOB, "bars")
+        found = write_result(
+            found.join(F.broadcast(barred) if depth == 1 else barred, ["asked", "cell"])
+            .where(F.col("bar").isNull() | (most >= F.col("bar")))
+            .select("asked", F.col("part").alias("cell"), "business", "features", "n_users"), JOB, "candidates",
+        )
+        n_found = found.agg(F.sum("n_users")).first()[0] or 0
+        if n_found <= max(FEW_CANDIDATES, ENOUGH * (users.agg(F.sum("asked")).first()[0] or 0)):
+            break
+        found = found.drop("n_users")
+    own, other = F.col("own.features"), F.col("found.features")
+    score = sum((own[i] * other[i] for i in axes[1:]), own[0] * other[0])
+    return users.withColumn("cell", cell(depth)).alias("own").join(found.alias("found"), ["asked", "cell"]).select(
+        "user", "business", score.cast("double").alias("score"))
+
+
 def hit_share(suggestions: DataFrame, held_out: DataFrame) -> DataFrame:
     """Users with a held-out visit, those whose suggestions hold it, and their share."""
     hits = suggestions.select("user_id", "business_id", F.lit(1).alias("hit"))

@@ -3,8 +3,10 @@
 import random
 from collections import Counter, defaultdict
 
+import pytest
 from sqlcheck import data_dir
 
+from bizlens.plans import recommend
 from bizlens.plans.recommend import latest_visits, recommend_businesses, suggest, visits_of
 from bizlens.sources.tables import load_inputs
 
@@ -39,6 +41,24 @@ def test_suggestions_are_new_and_follow_taste(spark):
     assert sum(alike) > .9 * len(alike)
 
 
+def test_candidates_hold_the_best_of_all(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "FEW_CANDIDATES", 0)
+    rng = random.Random(5)
+    taste = lambda: [rng.gauss(0, 1) for _ in range(recommend.TASTES)]
+    own = {u: (rng.choice([2, 11]), taste()) for u in range(300)} | {300: (2, [0.0] * recommend.TASTES)}
+    places = {b: taste() for b in range(1500)}
+    got = defaultdict(dict)
+    for r in recommend.candidates(
+            spark.createDataFrame([(u, n, t) for u, (n, t) in own.items()], "user int, asked int, features array<float>"),
+            spark.createDataFrame(list(places.items()), "business int, features array<float>")).collect():
+        got[r.user][r.business] = r.score
+    for user, (asked, mine) in own.items():
+        scores = {b: sum(x * y for x, y in zip(mine, t)) for b, t in places.items()}
+        best = sorted(scores.values(), reverse=True)[:asked]
+        assert sorted(got[user].values(), reverse=True)[:asked] == pytest.approx(best, abs=1e-5)
+    assert sum(map(len, got.values())) < .1 * len(own) * len(places)
+
+
 def test_no_visits_no_suggestions(spark):
     tried, share, final = recommend_businesses(spark.createDataFrame([("a", "x", "oops")], REVIEWS))
     assert tried.count() == final.count() == 0 and tuple(share.first()) == (0, 0, None)
