@@ -109,13 +109,14 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     links = linked_fingerprints(classes.select("fingerprint"), max_distance)
     roots = connected_components(links, "simhash")
-    named = roots.join(classes, roots["node"] == classes["fingerprint"])
+    # Sorted joins: there are as many fingerprints as different texts, too many for a broadcast.
+    named = roots.join(classes.hint("merge"), roots["node"] == classes["fingerprint"])
     merged = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
     linked = roots.join(merged, "root").select(F.col("node").alias("fingerprint"), "component_id")
     # Stored, so that the join below is a plain one, in which Spark splits common fingerprints.
-    components = write_result(classes.join(linked, "fingerprint", "left").select(
+    components = write_result(classes.hint("merge").join(linked, "fingerprint", "left").select(
         "fingerprint", F.coalesce("component_id", "first_id").alias("component_id")), "simhash", "components")
-    return prints.join(components, "fingerprint", "left").select(
+    return prints.join(components.hint("merge"), "fingerprint", "left").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 

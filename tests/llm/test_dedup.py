@@ -75,6 +75,12 @@ def test_fingerprint_variants_are_not_broadcast(spark, capsys):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_components_are_not_broadcast(spark, capsys):
+    near_duplicates(spark.range(9).select(F.col("id").alias("doc_id"), F.lit("a b").alias("text"))).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_near_duplicates_of_odd_tables(spark):
     table = spark.createDataFrame(
         [(7, "a b c d e"), (7, "a b c d e"), (None, "a b c d e"), (None, "only here")], "doc_id long, text string")
