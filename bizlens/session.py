Count rows and bad lines while an export is stored

Symptom: json_ingest reads every export twice and the stored table once, though only one pass parses lines.
Evidence: For 333,630 reviews the export was scanned to store the table and scanned again to count its lines, and the table was read to count its rows; with all tables the query read 2,909,472 rows.
Fix: Both counts are observed on the way to the table, in a session of their own so that the caller's session stays serializable; the two counting passes are gone.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 664 -> 676 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 7.90 -> 4.31 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2373 -> 2342 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 47.41 -> 25.88 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 636 -> 628 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 7.89 -> 4.30 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -45,6 +45,19 @@ def build_session(
     return builder.getOrCreate()
 
 
+def observing_session(spark: SparkSession) -> SparkSession:
+    """A session with the settings of ``spark``, for jobs that observe metrics.
+
+    Spark cannot serialize a session that has observed any, and a fitted forest holds the
+    session it was fitted in.  Observing in a session of its own leaves ``spark`` as it was.
+    """
+    own = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if own.conf.get(key, None) != value:
+            own.conf.set(key, value)
+    return own
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared folder for checkpoints and written tables.
 

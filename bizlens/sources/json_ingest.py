@@ -13,10 +13,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType, VariantType
 
+from bizlens.session import observing_session
 from bizlens.sources.schemas import SCHEMAS
 from bizlens.sources.tables import table_path
 
@@ -108,15 +109,15 @@ def ingest_exports(spark: SparkSession, exports: dict[str, str], out_dir: str) -
     tables yet: nothing is overwritten.  Returns one row per table: stored rows,
     quarantined lines, declared width.
     """
-    rows = []
+    rows, observing = [], observing_session(spark)
     for name, path in exports.items():
         declared = SCHEMAS[name].fields
-        parsed = parse_export(spark, path, name)
-        table = table_path(out_dir, name)
-        parsed.where("fits").select(*[_declared_column(F.col("row"), f) for f in declared]).write.parquet(table)
-        n_rows = spark.read.parquet(table).count()
-        n_bad = _lines(spark, path).count() - n_rows
-        if n_bad:
+        parsed, seen = parse_export(observing, path, name), Observation()
+        # Counted on the way to the table, so that neither the export nor the table is read again for it.
+        parsed.observe(seen, F.count_if("fits").alias("good"), F.count_if(~F.col("fits")).alias("bad")).where("fits").select(
+            *[_declared_column(F.col("row"), f) for f in declared]).write.parquet(table_path(out_dir, name))
+        counts = seen.get
+        if counts["bad"]:
             parsed.where("NOT fits").select("line").write.text(f"{out_dir.rstrip('/')}/_quarantine/{name}")
-        rows.append((name, n_rows, n_bad, len(declared)))
+        rows.append((name, counts["good"], counts["bad"], len(declared)))
     return spark.createDataFrame(rows, "table string, n_rows bigint, n_bad bigint, n_columns int")

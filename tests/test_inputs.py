@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bizlens.ml.prepare import assemble
 from bizlens.plans import features, modeling
+from bizlens.session import observing_session
 from bizlens.sources.json_ingest import ingest_exports, parse_export
 from bizlens.sources.schemas import CHECKIN, REVIEWS
 from bizlens.sources.tables import SchemaMismatch, load_inputs, read_table
@@ -60,6 +61,39 @@ def test_each_line_is_parsed_once(spark, tmp_path, capsys):
     assert capsys.readouterr().out.count("from_json") == 1
 
 
+def test_an_export_without_bad_lines_is_read_once(spark, tmp_path):
+    (tmp_path / "checkin.json").write_text('{"business_id": "a"}\n\n{"business_id": "b"}\n')
+    (tmp_path / "tip.json").write_text("")
+    spark.sparkContext.setJobGroup(str(tmp_path), "ingest")
+    try:
+        report = ingest_exports(
+            spark, {n: f"{tmp_path}/{n}.json" for n in ("checkin", "tip")}, f"{tmp_path}/out")
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup(str(tmp_path))
+    finally:
+        spark.sparkContext._jsc.clearJobGroup()
+    assert len(jobs) <= 2
+    assert [(r.table, r.n_rows, r.n_bad) for r in report.collect()] == [("checkin", 2, 0), ("tip", 0, 0)]
+
+
+def test_an_ingest_leaves_the_session_serializable(spark, tmp_path):
+    # Fitted forests hold their session and are sent to the executors with it.
+    (tmp_path / "checkin.json").write_text('{"business_id": "a"}')
+    ingest_exports(spark, {"checkin": f"{tmp_path}/checkin.json"}, f"{tmp_path}/out")
+    java = spark.sparkContext._jvm.java.io
+    java.ObjectOutputStream(java.ByteArrayOutputStream()).writeObject(spark._jsparkSession)
+
+
+def test_observing_keeps_the_settings_of_the_session(spark):
+    spark.conf.set("spark.sql.parquet.compression.codec", "gzip")
+    try:
+        own = observing_session(spark)
+        assert own.conf.getAll == spark.conf.getAll
+        own.conf.set("spark.sql.parquet.compression.codec", "zstd")
+        assert spark.conf.get("spark.sql.parquet.compression.codec") == "gzip"
+    finally:
+        spark.conf.unset("spark.sql.parquet.compression.codec")
+
+
 def test_inputs_are_read_by_any_address_that_spark_knows(spark, sf0001):
     # A view of the local disk: only Spark's readers resolve this kind of address.
     spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.tests.link./data", f"file://{sf0001}")
