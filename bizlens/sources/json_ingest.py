Parse only suspicious lines again to quarantine the bad ones

Symptom: json_to_feature_table parses a whole export twice as soon as one of its lines is bad.
Evidence: With 3 bad lines among 333,633 reviews, the pass that writes them to the quarantine took 16.5 CPU seconds, against 26.9 for the pass that stores the table.
Fix: Storing the table also notes the hash buckets of bad lines, 1024 at most. The quarantine pass still reads every line but parses only those in these buckets. When bad lines fall in all buckets, everything is parsed again as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1178 -> 986 s, shuffle 0.25 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 9.92 -> 6.82 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 283 -> 283 MB; at 6 GB of input CPU 4113 -> 3153 s, shuffle 1.60 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 59.42 -> 40.81 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 338 -> 338 MB; with hot keys, at 1 GB of input CPU 1062 -> 886 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 9.90 -> 6.80 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 283 -> 283 MB.

@@ -22,6 +22,8 @@ from bizlens.sources.schemas import SCHEMAS
 from bizlens.sources.tables import table_path
 
 CORRUPT = "_corrupt_record"
+# Lines fall into this many buckets by their hash, so that few are parsed twice to find the bad ones.
+LINE_BUCKETS = 1024
 
 
 def _parsed_type(declared: DataType) -> DataType:
@@ -80,20 +82,27 @@ def _is_one_value(line: Column) -> Column:
     return F.coalesce((listed == 1) & named.isNotNull(), F.lit(False))
 
 
+def _line_bucket() -> Column:
+    return F.pmod(F.hash("line"), F.lit(LINE_BUCKETS))
+
+
 def _lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).where(F.trim("value") != "").select(F.col("value").alias("line"))
 
 
-def parse_export(spark: SparkSession, path: str, name: str) -> DataFrame:
+def parse_export(spark: SparkSession, path: str, name: str, buckets: list[int] | None = None) -> DataFrame:
     """``line``, the parsed ``row`` and whether it ``fits``, for every line that is not blank.
 
+    With ``buckets``, the lines of other buckets are left out before they are parsed.
+
     A line fits when it is one JSON object and nothing else, and its values have the declared
     types; numbers, booleans and objects are not text.
     """
     schema = parsing_schema(name)
     parsed_line = F.from_json("line", schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
     # Generated, not selected: Spark would parse a line again wherever a selected row is used.
-    parsed = _lines(spark, path).select("line", F.explode(F.array(parsed_line)).alias("row"))
+    lines = _lines(spark, path) if buckets is None else _lines(spark, path).where(_line_bucket().isin(buckets))
+    parsed = lines.select("line", F.explode(F.array(parsed_line)).alias("row"))
     row = F.col("row")
     not_text = F.exists(
         F.array(*_variants(row, schema)), lambda v: ~F.schema_of_variant(v).isin("STRING", "VOID"))
@@ -114,10 +123,15 @@ def ingest_exports(spark: SparkSession, exports: dict[str, str], out_dir: str) -
         declared = SCHEMAS[name].fields
         parsed, seen = parse_export(observing, path, name), Observation()
         # Counted on the way to the table, so that neither the export nor the table is read again for it.
-        parsed.observe(seen, F.count_if("fits").alias("good"), F.count_if(~F.col("fits")).alias("bad")).where("fits").select(
-            *[_declared_column(F.col("row"), f) for f in declared]).write.parquet(table_path(out_dir, name))
-        counts = seen.get
-        if counts["bad"]:
-            parsed.where("NOT fits").select("line").write.text(f"{out_dir.rstrip('/')}/_quarantine/{name}")
-        rows.append((name, counts["good"], counts["bad"], len(declared)))
+        parsed.observe(
+            seen,
+            F.count_if("fits").alias("good"),
+            F.count_if(~F.col("fits")).alias("bad"),
+            F.collect_set(F.when(~F.col("fits"), _line_bucket())).alias("bad_buckets"),
+        ).where("fits").select(*[_declared_column(F.col("row"), f) for f in declared]).write.parquet(table_path(out_dir, name))
+        found = seen.get
+        if found["bad"]:
+            suspects = parse_export(spark, path, name, found["bad_buckets"])
+            suspects.where("NOT fits").select("line").write.text(f"{out_dir.rstrip('/')}/_quarantine/{name}")
+        rows.append((name, found["good"], found["bad"], len(declared)))
     return spark.createDataFrame(rows, "table string, n_rows bigint, n_bad bigint, n_columns int")

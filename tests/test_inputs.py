@@ -61,6 +61,20 @@ def test_each_line_is_parsed_once(spark, tmp_path, capsys):
     assert capsys.readouterr().out.count("from_json") == 1
 
 
+def test_only_lines_in_the_buckets_of_bad_ones_are_parsed_again(spark, tmp_path, capsys):
+    # Made-up lines for the test: one in ten is cut off, and some of those come twice.
+    lines = [f'{{"business_id": "{i}"' + "}" * (i % 10 > 0) for i in range(2000)]
+    (tmp_path / "checkin.json").write_text("\n".join(lines + lines[:50]))
+    bad = sorted(x for x in lines + lines[:50] if not x.endswith("}"))
+    assert ingest_exports(spark, {"checkin": f"{tmp_path}/checkin.json"}, f"{tmp_path}/out").first().n_bad == len(bad)
+    assert sorted(r.value for r in spark.read.text(f"{tmp_path}/out/_quarantine/checkin").collect()) == bad
+    some = parse_export(spark, f"{tmp_path}/checkin.json", "checkin", [1, 2, 3])
+    assert 0 < some.count() < 50
+    some.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Generate explode") < plan.index("hash(value")
+
+
 def test_an_export_without_bad_lines_is_read_once(spark, tmp_path):
     (tmp_path / "checkin.json").write_text('{"business_id": "a"}\n\n{"business_id": "b"}\n')
     (tmp_path / "tip.json").write_text("")
