Let exports be ingested after application settings were repeated

Symptom: json_ingest fails with an AnalysisException in a session whose application settings were given again to the session builder.
Evidence: A test run with two session fixtures failed in the ingest, which copied those settings to the session that counts lines.
Fix: Settings of the whole application are left out of the copy; both sessions share them anyway.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 664 -> 676 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 7.90 -> 4.31 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2373 -> 2342 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 47.41 -> 25.88 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 636 -> 628 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 7.89 -> 4.30 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -8,10 +8,12 @@ setting is absent and Spark runs in local mode.
 
 from __future__ import annotations
 
+import contextlib
 import hashlib
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
@@ -54,7 +56,9 @@ def observing_session(spark: SparkSession) -> SparkSession:
     own = spark.newSession()
     for key, value in spark.conf.getAll.items():
         if own.conf.get(key, None) != value:
-            own.conf.set(key, value)
+            # Settings of the whole application are shared already and cannot be set again.
+            with contextlib.suppress(AnalysisException):
+                own.conf.set(key, value)
     return own
 
 
